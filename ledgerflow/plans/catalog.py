@@ -12,6 +12,7 @@ from ledgerflow.operators.records import format_records
 from ledgerflow.plans import credit, history, landing, reconcile, transit, words
 from ledgerflow.sources.tables import read_table
 from ledgerflow.sources.text_files import write_key_values
+from ledgerflow.streaming import jobs as streaming
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "word_count": words.word_count_from_tables,
@@ -58,6 +59,25 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+STREAMING_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    "ingest_landed_lines": streaming.ingest_landed_lines_from_tables,
+    "stream_word_count": streaming.stream_word_count_from_tables,
+    "stream_unpaired_records": streaming.stream_unpaired_records_from_tables,
+    "stream_card_history": streaming.stream_card_history_from_tables,
+    "stream_credit_terminal_rank": streaming.stream_credit_terminal_rank_from_tables,
+    "stream_card_sequence": streaming.stream_card_sequence_from_tables,
+    "stream_transit_terminal_rank": streaming.stream_transit_terminal_rank_from_tables,
+    "stream_malformed_amounts": streaming.stream_malformed_amounts_from_tables,
+    "stream_hourly_card_activity": streaming.stream_hourly_card_activity_from_tables,
+}
+
+FILE_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    "staged_card_sequence": history.staged_card_sequence_from_tables,
+    "read_lines": landing.read_lines_from_tables,
+    "write_key_values": landing.write_key_values_from_tables,
+}
+
+
 def _ranking_lines(columns: list[str]):
     def write(result: DataFrame, out: str) -> None:
         rows = result.withColumn("__rec", format_records(columns))

@@ -1 +1,304 @@
-"""Streaming jobs."""
+"""Incremental jobs on Structured Streaming.
+
+Every job reads a landing table as a stream of new files and keeps a result
+table current. Progress lives in a checkpoint folder, so a stopped job resumes
+where it stopped; sinks are written per micro-batch and idempotently (see
+:mod:`ledgerflow.streaming.versioned`), so no row is lost or counted twice.
+
+Two patterns are used:
+
+* Spark's own streaming operators where they state the job: a stateless
+  filter into a file sink (``stream_malformed_amounts``), and stateful
+  aggregations (``stream_word_count``, ``stream_hourly_card_activity``) whose
+  state Spark checkpoints.
+* Re-computation of touched keys where a key's whole result changes when one
+  row arrives (sequencing, ranking, histories, pairing): each batch appends
+  its rows to a row table, then recomputes the batch job for the keys it
+  touched only, by a semi-join of the row table with those keys, and writes a
+  new version of those keys.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerflow.functions.fields import first_field, split_fields
+from ledgerflow.functions.text import java_trim, tokens
+from ledgerflow.operators.filters import amount_at_least
+from ledgerflow.operators.records import tag_and_key, transaction_fields
+from ledgerflow.plans import credit, transit
+from ledgerflow.plans.reconcile import BANK, EXPECTED_ROWS, LEDGER
+from ledgerflow.session import new_work_path
+from ledgerflow.sources.tables import stream_table
+from ledgerflow.streaming.versioned import (
+    current_rows,
+    read_batches,
+    with_tombstones,
+    write_batch,
+)
+
+LINE_SCHEMA = "card_id STRING, line STRING"
+
+
+def _run(stream_writer, checkpoint: str, once: bool = True):
+    """Start a query with its checkpoint; with ``once``, process what is there and stop."""
+    writer = stream_writer.option("checkpointLocation", checkpoint)
+    if once:
+        writer = writer.trigger(availableNow=True)
+    query = writer.start()
+    if once:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+    return query
+
+
+# ------------------------------------------------------------ ingest
+
+
+def ingest_landed_lines(spark: SparkSession, source: DataFrame, target: str, checkpoint: str, once: bool = True):
+    """Append newly landed lines to ``target``, one row per (src_file, byte_offset).
+
+    A batch drops its own repeats, then an anti-join against the rows already
+    loaded from the same files (earlier batches only, so a replay is exact)
+    removes places seen before.
+    """
+    schema = "src_file STRING, byte_offset BIGINT, line STRING, landed_at TIMESTAMP_NTZ"
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        new = batch.select("src_file", "byte_offset", "line", "landed_at").dropDuplicates(["src_file", "byte_offset"])
+        loaded = read_batches(spark, target, schema).where(F.col("batch_id") < batch_id)
+        files = new.select("src_file").distinct()
+        seen = loaded.join(files, "src_file", "left_semi").select("src_file", "byte_offset")
+        write_batch(new.join(seen, ["src_file", "byte_offset"], "left_anti"), target, batch_id)
+
+    return _run(source.writeStream.foreachBatch(load), checkpoint, once)
+
+
+def loaded_lines(spark: SparkSession, target: str) -> DataFrame:
+    schema = "src_file STRING, byte_offset BIGINT, line STRING, landed_at TIMESTAMP_NTZ"
+    return read_batches(spark, target, schema).drop("batch_id")
+
+
+# ------------------------------------------------------------ stateless
+
+
+def stream_malformed_amounts(spark: SparkSession, source: DataFrame, target: str, checkpoint: str, once: bool = True):
+    """Append each transit row with an unparsable amount to the ``target`` Parquet table.
+
+    The file sink commits each batch's files in its metadata log, so readers
+    never see a half-written or repeated batch.
+    """
+    return _run(transit.malformed_amounts(source).writeStream.format("parquet").option("path", target), checkpoint, once)
+
+
+# ------------------------------------------------------------ stateful aggregates
+
+
+def _changelog_sink(root: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.withColumn("present", F.lit(True)), root, batch_id)
+
+    return write
+
+
+def stream_word_count(spark: SparkSession, source: DataFrame, target: str, checkpoint: str, once: bool = True):
+    """Token counts kept in Spark's streaming state; each batch publishes the words it changed."""
+    counts = source.select(F.explode(tokens("line")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return _run(counts.writeStream.outputMode("update").foreachBatch(_changelog_sink(target)), checkpoint, once)
+
+
+def word_counts(spark: SparkSession, target: str) -> DataFrame:
+    return current_rows(read_batches(spark, target, "word STRING, n BIGINT, present BOOLEAN"), ["word"])
+
+
+EVENT_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+
+
+def stream_hourly_card_activity(
+    spark: SparkSession, source: DataFrame, target: str, checkpoint: str, lateness: str = "14 days", once: bool = True
+):
+    """Payments per card and event hour; hourly state stays open for ``lateness`` past the
+    latest event time seen, so lines landing up to that late still count in their hour."""
+    txns = transaction_fields(source).withColumn("__time", java_trim(F.get(split_fields("line"), 4)))
+    timed = txns.where(F.col("__time").rlike(EVENT_TIME)).withColumn(
+        "event_time", F.try_to_timestamp(F.col("__time"), F.lit("yyyy-MM-dd HH:mm:ss"))
+    )
+    timed = timed.where(F.col("event_time").isNotNull())
+    qualifying = F.coalesce(amount_at_least(), F.lit(False))
+    hourly = (
+        timed.withWatermark("event_time", lateness)
+        .groupBy("card_id", F.window("event_time", "1 hour").alias("w"))
+        .agg(F.count(F.lit(1)).alias("n_txn"), F.sum(qualifying.cast("bigint")).alias("n_qualifying"))
+        .select("card_id", F.col("w.start").cast("timestamp_ntz").alias("hour"), "n_txn", "n_qualifying")
+    )
+    return _run(hourly.writeStream.outputMode("update").foreachBatch(_changelog_sink(target)), checkpoint, once)
+
+
+def hourly_card_activity(spark: SparkSession, target: str) -> DataFrame:
+    schema = "card_id STRING, hour TIMESTAMP_NTZ, n_txn BIGINT, n_qualifying BIGINT, present BOOLEAN"
+    return current_rows(read_batches(spark, target, schema), ["card_id", "hour"])
+
+
+# ------------------------------------------------------------ touched-key recomputation
+
+
+def _recompute_touched(
+    spark: SparkSession,
+    source: DataFrame,
+    rows_root: str,
+    target: str,
+    checkpoint: str,
+    key: str,
+    key_column,
+    compute: Callable[[DataFrame], DataFrame],
+    once: bool,
+):
+    """Append each batch's lines under ``key``; recompute ``compute`` for the keys it touched."""
+    schema = f"{key} STRING, line STRING"
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select(key_column.alias(key), "line"), rows_root, batch_id)
+        so_far = read_batches(spark, rows_root, schema, through=batch_id)
+        touched = so_far.where(F.col("batch_id") == batch_id).select(key).distinct()
+        lines = so_far.join(touched, key, "left_semi").drop("batch_id")
+        write_batch(with_tombstones(compute(lines), touched, [key]), target, batch_id)
+
+    return _run(source.writeStream.foreachBatch(update), checkpoint, once)
+
+
+def _versions(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    return read_batches(spark, target, f"{schema}, present BOOLEAN")
+
+
+def stream_card_history(spark, source, rows_root, target, checkpoint, once=True):
+    """Keep each card's sorted history of qualifying payments current."""
+    return _recompute_touched(
+        spark, source, rows_root, target, checkpoint, "card_id", first_field("line"), credit.card_history_arrays, once
+    )
+
+
+def card_histories(spark, target):
+    schema = "card_id STRING, lines ARRAY<STRING>, n_lines BIGINT, total_chars BIGINT"
+    return current_rows(_versions(spark, target, schema), ["card_id"])
+
+
+def stream_card_sequence(spark, source, rows_root, target, checkpoint, once=True):
+    """Keep card_sequence current: a card gaining a row is renumbered as a whole."""
+    return _recompute_touched(
+        spark, source, rows_root, target, checkpoint, "card_id", first_field("line"), credit.card_sequence, once
+    )
+
+
+def card_sequences(spark, target):
+    schema = "txn_id STRING, card_id STRING, seq INT, terminal_id STRING, amount DOUBLE"
+    return current_rows(_versions(spark, target, schema), ["card_id"])
+
+
+def stream_credit_terminal_rank(spark, source, rows_root, target, checkpoint, once=True):
+    """Keep the credit terminal ranking current: a card gaining a row is re-ranked."""
+    return _recompute_touched(
+        spark, source, rows_root, target, checkpoint, "card_id", first_field("line"), credit.credit_terminal_rank, once
+    )
+
+
+def stream_transit_terminal_rank(spark, source, rows_root, target, checkpoint, once=True):
+    """Keep the transit terminal ranking current: a card gaining a row is re-ranked."""
+    return _recompute_touched(
+        spark, source, rows_root, target, checkpoint, "card_id", first_field("line"), transit.transit_terminal_rank, once
+    )
+
+
+def terminal_ranks(spark, target):
+    schema = "txn_id STRING, terminal_id STRING, card_id STRING, seq INT, amount DOUBLE"
+    return current_rows(_versions(spark, target, schema), ["card_id"])
+
+
+def _unpaired_for_keys(lines: DataFrame) -> DataFrame:
+    tag, key_col, _ = tag_and_key("line")
+    rows = lines.select(tag.alias("tag"), "key", "line").where(F.col("tag").isin(BANK, LEDGER))
+    counts = rows.groupBy("key").agg(F.count(F.lit(1)).alias("__n"))
+    return rows.join(counts, "key").where(F.col("__n") != EXPECTED_ROWS).select("key", "tag", "line")
+
+
+def stream_unpaired_records(spark, source, rows_root, target, checkpoint, once=True):
+    """Keep the unpaired set current; a key that reaches two rows is withdrawn, and
+    comes back when a further row arrives."""
+    _, key_col, _ = tag_and_key("line")
+    taking_part = source.where(F.substr("line", F.lit(1), F.lit(1)).isin(BANK, LEDGER))
+    return _recompute_touched(spark, taking_part, rows_root, target, checkpoint, "key", key_col, _unpaired_for_keys, once)
+
+
+def unpaired(spark, target):
+    versions = _versions(spark, target, "key STRING, tag STRING, line STRING")
+    return current_rows(versions, ["key"]).select("tag", "key", "line")
+
+
+# ------------------------------------------------------------ runs over the landing tables
+
+
+def _fresh(spark: SparkSession, name: str) -> dict[str, str]:
+    base = new_work_path(spark, name)
+    return {k: os.path.join(base, k) for k in ("rows", "out", "checkpoint")}
+
+
+def ingest_landed_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = _fresh(spark, "ingest")
+    ingest_landed_lines(spark, stream_table(spark, tables_dir, "credit_txn_log"), p["out"], p["checkpoint"])
+    return loaded_lines(spark, p["out"])
+
+
+def stream_malformed_amounts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = _fresh(spark, "malformed")
+    stream_malformed_amounts(spark, stream_table(spark, tables_dir, "transit_tap_log"), p["out"], p["checkpoint"])
+    return spark.read.parquet(p["out"])
+
+
+def stream_word_count_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = _fresh(spark, "word-count")
+    stream_word_count(spark, stream_table(spark, tables_dir, "text_corpus"), p["out"], p["checkpoint"])
+    return word_counts(spark, p["out"])
+
+
+def stream_hourly_card_activity_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = _fresh(spark, "hourly")
+    stream_hourly_card_activity(spark, stream_table(spark, tables_dir, "credit_txn_log"), p["out"], p["checkpoint"])
+    return hourly_card_activity(spark, p["out"])
+
+
+def stream_card_history_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = _fresh(spark, "card-history")
+    stream_card_history(spark, stream_table(spark, tables_dir, "credit_txn_log"), p["rows"], p["out"], p["checkpoint"])
+    return card_histories(spark, p["out"])
+
+
+def stream_card_sequence_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = _fresh(spark, "card-sequence")
+    stream_card_sequence(spark, stream_table(spark, tables_dir, "credit_txn_log"), p["rows"], p["out"], p["checkpoint"])
+    return card_sequences(spark, p["out"])
+
+
+def stream_credit_terminal_rank_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = _fresh(spark, "credit-rank")
+    stream_credit_terminal_rank(
+        spark, stream_table(spark, tables_dir, "credit_txn_log"), p["rows"], p["out"], p["checkpoint"]
+    )
+    return terminal_ranks(spark, p["out"])
+
+
+def stream_transit_terminal_rank_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = _fresh(spark, "transit-rank")
+    stream_transit_terminal_rank(
+        spark, stream_table(spark, tables_dir, "transit_tap_log"), p["rows"], p["out"], p["checkpoint"]
+    )
+    return terminal_ranks(spark, p["out"])
+
+
+def stream_unpaired_records_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = _fresh(spark, "unpaired")
+    stream_unpaired_records(spark, stream_table(spark, tables_dir, "feed_records"), p["rows"], p["out"], p["checkpoint"])
+    return unpaired(spark, p["out"])
