@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import java_trim
 
-# A decimal amount: optional sign, digits with an optional point (or a point
-# and digits), an optional exponent, and characters up to U+0020 around it.
-DECIMAL_PATTERN = r"^[\x00-\x20]*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[\x00-\x20]*\z"
-# Not-a-number, optionally signed and padded.
-NAN_PATTERN = r"^[\x00-\x20]*[+-]?NaN[\x00-\x20]*\z"
+# An amount: optional sign, then either digits with an optional point (or a
+# point and digits) and an optional exponent, or NaN; characters up to U+0020
+# may surround it.
+AMOUNT_PATTERN = r"^[\x00-\x20]*[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)[\x00-\x20]*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -23,7 +22,7 @@ def split_fields(line: Column | str) -> Column:
 
     An empty line, or a line of commas only, keeps a single empty field.
     """
-    return F.split(F.regexp_replace(_col(line), r",+\z", ""), ",", -1)
+    return F.split(F.rtrim(_col(line), F.lit(",")), ",", -1)
 
 
 def field(fields: Column, index: int) -> Column:
@@ -37,9 +36,9 @@ def first_field(line: Column | str) -> Column:
 
 
 def parse_amount(raw: Column | str) -> Column:
-    """The amount text as a double; NaN for 'NaN'; null when it does not parse."""
+    """The amount text as a double; NaN for 'NaN'; null when it does not parse.
+
+    The pattern decides what parses; the cast only converts text it accepted.
+    """
     raw = _col(raw)
-    return (
-        F.when(raw.rlike(DECIMAL_PATTERN), java_trim(raw).try_cast("double"))
-        .when(raw.rlike(NAN_PATTERN), F.lit(float("nan")))
-    )
+    return F.when(raw.rlike(AMOUNT_PATTERN), java_trim(raw).try_cast("double"))

@@ -20,10 +20,32 @@ CREDIT_MIN_RECORD_LENGTH = 10
 TRANSIT_MIN_RECORD_LENGTH = 5
 
 
-def amount_at_least(minimum: float = MIN_AMOUNT, amount: str = "amount") -> Column:
-    """amount >= minimum; NaN does not pass."""
-    a = F.col(amount)
-    return (a >= F.lit(minimum)) & ~F.isnan(a)
+def _as_col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def amount_at_least(minimum: float = MIN_AMOUNT, amount: Column | str = "amount") -> Column:
+    """amount >= minimum; NaN does not pass; null when the amount is null.
+
+    NaN is mapped below any minimum, which keeps a single reference to the
+    amount in the expression: Catalyst inlines the parsing expression at every
+    reference when it pushes a filter below the parse.
+    """
+    return F.nanvl(_as_col(amount), F.lit(float("-inf"))) >= F.lit(minimum)
+
+
+def checked_amount(on_malformed: str = "fail") -> Column:
+    """The parsed amount; a missing or unparsable one fails the job naming the line
+    (``"fail"``) or stays null, so that no amount predicate passes (``"drop"``)."""
+    if on_malformed == "drop":
+        return F.col("amount")
+    if on_malformed != "fail":
+        raise ValueError("on_malformed must be 'fail' or 'drop'")
+    message = F.concat(
+        F.when(amount_missing(), F.lit("missing amount field in line: ")).otherwise(F.lit("unparsable amount in line: ")),
+        F.col("line"),
+    )
+    return F.coalesce(F.col("amount"), F.raise_error(message).cast("double"))
 
 
 def longer_than(length: int, line: str = "line") -> Column:
@@ -50,9 +72,15 @@ def malformed_amount() -> Column:
     return F.col("amount").isNull()
 
 
-def qualifies_credit(minimum: float = MIN_AMOUNT, record_length: int | None = CREDIT_MIN_RECORD_LENGTH) -> Column:
-    """amount >= 10 (not NaN) and, if given, a trimmed line longer than ``record_length``."""
-    pred = amount_at_least(minimum)
+def qualifies_credit(
+    minimum: float = MIN_AMOUNT, record_length: int | None = CREDIT_MIN_RECORD_LENGTH, amount: Column | str = "amount"
+) -> Column:
+    """amount >= 10 (not NaN) and, if given, a trimmed line longer than ``record_length``.
+
+    The amount test comes first, so a checked amount fails the job before the
+    length test can exclude the row.
+    """
+    pred = amount_at_least(minimum, amount)
     if record_length is not None:
         pred = pred & longer_than(record_length)
     return pred
@@ -68,14 +96,16 @@ def guarded_amount(predicate: Column, on_malformed: str = "fail") -> Column:
         return F.when(malformed_amount(), F.lit(False)).otherwise(predicate)
     if on_malformed != "fail":
         raise ValueError("on_malformed must be 'fail' or 'drop'")
-    return F.when(amount_missing(), F.raise_error(F.concat(F.lit("missing amount field in line: "), F.col("line")))).when(
-        amount_unparsable(), F.raise_error(F.concat(F.lit("unparsable amount in line: "), F.col("line")))
-    ).otherwise(predicate)
+    message = F.concat(
+        F.when(amount_missing(), F.lit("missing amount field in line: ")).otherwise(F.lit("unparsable amount in line: ")),
+        F.col("line"),
+    )
+    return F.when(malformed_amount(), F.raise_error(message)).otherwise(predicate)
 
 
 def filter_min_amount(txns: DataFrame, minimum: float = MIN_AMOUNT, on_malformed: str = "fail") -> DataFrame:
     """Keep rows with amount >= minimum (NaN out); fail or drop on a malformed amount."""
-    return txns.where(guarded_amount(amount_at_least(minimum), on_malformed))
+    return txns.where(amount_at_least(minimum, checked_amount(on_malformed)))
 
 
 def filter_record_length(df: DataFrame, longer_than_chars: int) -> DataFrame:
@@ -115,6 +145,7 @@ __all__ = [
     "valid_terminal",
     "qualifies_credit",
     "guarded_amount",
+    "checked_amount",
     "filter_min_amount",
     "filter_record_length",
     "filter_source_tags",

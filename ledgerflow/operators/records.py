@@ -25,18 +25,25 @@ def parse_transactions(df: DataFrame, line: str = "line") -> DataFrame:
     as written, null when the line has fewer fields after trailing empty fields
     are dropped. ``amount`` is the parsed amount (NaN for 'NaN', null when the
     text does not parse). ``n_fields`` counts the fields. Never fails.
+
+    The line is split once, and the typed row is produced by a one-row
+    ``inline`` generator: filters on the parsed columns then stay above the
+    parse, instead of being pushed below it with the split and the amount
+    pattern copied into every reference.
     """
-    with_fields = df.withColumn("__fields", split_fields(line))
+    carried = [c for c in df.columns if c not in TRANSACTION_COLUMNS]
+    split = df.select(*carried, split_fields(line).alias("__fields"))
     fields = F.col("__fields")
-    return (
-        with_fields.withColumn("card_id", field(fields, 0))
-        .withColumn("txn_id", field(fields, 1))
-        .withColumn("amount_raw", field(fields, 2))
-        .withColumn("terminal_id", field(fields, 3))
-        .withColumn("n_fields", F.size(fields))
-        .withColumn("amount", parse_amount(F.col("amount_raw")))
-        .drop("__fields")
+    typed = F.struct(
+        *[F.col(c) for c in carried],
+        field(fields, 0).alias("card_id"),
+        field(fields, 1).alias("txn_id"),
+        field(fields, 2).alias("amount_raw"),
+        parse_amount(field(fields, 2)).alias("amount"),
+        field(fields, 3).alias("terminal_id"),
+        F.size(fields).alias("n_fields"),
     )
+    return split.select(F.inline(F.array(typed)))
 
 
 def transaction_fields(df: DataFrame, line: str = "line", extra: Sequence[str] = ()) -> DataFrame:

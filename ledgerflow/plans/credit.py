@@ -24,7 +24,7 @@ from ledgerflow.operators.filters import (
     MIN_AMOUNT,
     MIN_TERMINAL_LENGTH,
     amount_at_least,
-    guarded_amount,
+    checked_amount,
     malformed_amount,
     qualifies_credit,
     valid_terminal,
@@ -48,7 +48,7 @@ def _credit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def qualifying_payments(raw: DataFrame, on_malformed: str = "fail") -> DataFrame:
     """Payments of amount >= 10 (NaN out), any line length; malformed amounts fail or drop."""
-    return transaction_fields(raw).where(guarded_amount(amount_at_least(MIN_AMOUNT), on_malformed))
+    return transaction_fields(raw).where(amount_at_least(MIN_AMOUNT, checked_amount(on_malformed)))
 
 
 def card_history(raw: DataFrame, on_malformed: str = "fail") -> DataFrame:
@@ -118,7 +118,7 @@ def card_history_sizes_from_tables(spark: SparkSession, tables_dir: str) -> Data
 
 def _gated(raw: DataFrame, on_malformed: str) -> DataFrame:
     """Qualifying rows with ``__card_rows``, their card's qualifying count."""
-    qualifying = transaction_fields(raw).where(guarded_amount(qualifies_credit(), on_malformed))
+    qualifying = transaction_fields(raw).where(qualifies_credit(amount=checked_amount(on_malformed)))
     counts = qualifying.groupBy("card_id").agg(F.count(F.lit(1)).alias("__card_rows"))
     return qualifying.join(counts, "card_id")
 
@@ -199,7 +199,7 @@ def lenient_drops(raw: DataFrame) -> DataFrame:
     terminal field are dropped once their card passes the gate.
     """
     malformed = dropped_payments(raw).select("line", "reason")
-    qualifying = transaction_fields(raw).where(guarded_amount(qualifies_credit(), "drop"))
+    qualifying = transaction_fields(raw).where(qualifies_credit(amount=checked_amount("drop")))
     counts = qualifying.groupBy("card_id").agg(F.count(F.lit(1)).alias("__card_rows"))
     missing_terminal = (
         qualifying.join(counts, "card_id")
@@ -235,7 +235,7 @@ def credit_cheapest_per_terminal_from_tables(spark: SparkSession, tables_dir: st
 def card_terminal_counts(raw: DataFrame) -> DataFrame:
     """Per (card, terminal) as written: all rows and the qualifying ones."""
     txns = transaction_fields(raw)
-    qualifies = guarded_amount(qualifies_credit(), "fail")
+    qualifies = qualifies_credit(amount=checked_amount("fail"))
     return txns.groupBy("card_id", "terminal_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(qualifies.cast("bigint")).alias("n_qualifying"),
@@ -248,8 +248,8 @@ def card_terminal_counts_from_tables(spark: SparkSession, tables_dir: str) -> Da
 
 def card_gate_status(raw: DataFrame) -> DataFrame:
     """Per card: rows, qualifying rows, whether it passes the gate, and the rows it ranks."""
-    txns = transaction_fields(raw)
-    qualifies = guarded_amount(qualifies_credit(), "fail")
+    txns = transaction_fields(raw).withColumn("__amount", checked_amount("fail"))
+    qualifies = qualifies_credit(amount="__amount")
     ranked = qualifies & F.coalesce(valid_terminal(MIN_TERMINAL_LENGTH), F.lit(False))
     per_card = txns.groupBy("card_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -276,7 +276,7 @@ def card_gate_status_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
 def sort_within_card(raw: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Every payment with ``pos``, its place in its card by terminal as text,
     then numeric amount (NaN after every number). No filter applies."""
-    txns = transaction_fields(raw).where(guarded_amount(F.lit(True), "fail"))
+    txns = transaction_fields(raw).where(checked_amount("fail").isNotNull())
     numbered = sequence_rows(
         txns,
         keys=["card_id"],

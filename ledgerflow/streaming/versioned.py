@@ -40,7 +40,7 @@ def read_batches(spark: SparkSession, root: str, schema: str, through: int | Non
 def current_rows(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of each key's latest version, tombstones removed, without the bookkeeping columns."""
     latest = versions.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-    current = versions.join(latest, [*keys, "batch_id"], "left_semi")
+    current = versions.join(latest, [*keys, "batch_id"], "left_semi").select(*versions.columns)
     return current.where(F.col("present")).drop("batch_id", "present")
 
 
