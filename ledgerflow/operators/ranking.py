@@ -1,15 +1,18 @@
-"""Row numbering within groups, safe for very large groups.
+"""Row numbering and group counts within groups, safe for very large groups.
 
 ``row_number()`` over ``Window.partitionBy(keys)`` sends every row of a group
-to one task. When one card holds a large share of all rows, that task sorts the
-share alone. :func:`sequence_rows` therefore routes each group by its size:
-
-* groups of at most ``hot_rows`` rows use the window, one task per group;
-* larger groups are range-partitioned on ``keys + order``, which splits them
+to one task. When one card holds a large share of all rows, that task sorts
+the share alone. The operators here therefore route each group by its size:
+
+* :func:`find_hot_groups` runs one aggregate (combined map-side) and keeps the
+  groups above ``hot_rows`` rows - at most ``max_groups`` of them, the largest
+  - as a small table: its size is bounded, so it is broadcast.
+* Other groups are bounded by ``hot_rows``: a window per group is fine, and
+  counting and numbering windows on the same keys share one shuffle.
+* Hot groups are range-partitioned on ``keys + order``, which splits a group
   over many tasks at sort-key boundaries. Each task numbers its slice locally;
-  a small table of slice sizes per (task, group) gives each slice the number of
-  rows before it. That table has at most one row per task and hot group, so it
-  is broadcast.
+  a table of slice sizes per (task, group) - at most one row per task and hot
+  group, so it is broadcast - gives each slice the number of rows before it.
 """
 
 from __future__ import annotations
@@ -19,51 +22,69 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Groups above this many rows are numbered by the range-partitioned path.
+# Groups above this many rows are split over several tasks.
 DEFAULT_HOT_ROWS = 1_000_000
+# At most this many of the largest groups are treated as hot.
+DEFAULT_MAX_HOT_GROUPS = 10_000
+
+_DETECT = "detect"
 
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _null_safe_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    broadcast_right: bool = False,
-    null_safe: bool = True,
-) -> DataFrame:
-    """Join on ``keys``, keeping one copy of each key.
-
-    With ``null_safe`` null keys match each other; without it the join is a
-    plain equi-join, whose hash partitioning on the keys later steps can reuse.
-    """
-    if not null_safe:
-        return left.join(F.broadcast(right) if broadcast_right else right, list(keys), how)
-    renamed = right
-    for k in keys:
-        renamed = renamed.withColumnRenamed(k, f"__r_{k}")
-    if broadcast_right:
-        renamed = F.broadcast(renamed)
+def _key_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     condition = None
     for k in keys:
-        term = left[k].eqNullSafe(renamed[f"__r_{k}"])
+        term = left[k].eqNullSafe(right[f"__hot_{k}"])
         condition = term if condition is None else condition & term
-    joined = left.join(renamed, condition, how)
-    return joined.drop(*[f"__r_{k}" for k in keys])
+    return condition
+
 
+def _prefixed(hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return hot.select(*[F.col(k).alias(f"__hot_{k}") for k in keys], *[c for c in hot.columns if c not in keys])
 
-def group_sizes(df: DataFrame, keys: Sequence[str], name: str = "__group_rows", null_safe: bool = True) -> DataFrame:
-    """Attach each row's group size, from a partial-then-final aggregate joined back.
 
-    The aggregate combines map-side, so a hot group costs one counter per task.
-    The join is left to adaptive execution: a small size table is broadcast at
-    run time, a large one sort-merge joined with skewed partitions split.
+def find_hot_groups(
+    df: DataFrame, keys: Sequence[str], hot_rows: int = DEFAULT_HOT_ROWS, max_groups: int = DEFAULT_MAX_HOT_GROUPS
+) -> DataFrame | None:
+    """The groups with more than ``hot_rows`` rows and their sizes (``__group_rows``),
+    or None when there are none. Runs one job.
+
+    The result holds at most ``max_groups`` rows (the largest groups), so it is
+    safe to collect and broadcast. Groups beyond that stay on the window path,
+    which is slower for them but still correct.
     """
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-    return _null_safe_join(df, sizes, keys, null_safe=null_safe)
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__group_rows")).where(F.col("__group_rows") > hot_rows)
+    rows = sizes.orderBy(F.col("__group_rows").desc()).limit(max_groups).collect()
+    if not rows:
+        return None
+    return df.sparkSession.createDataFrame(rows, sizes.schema)
+
+
+def split_by_hot(df: DataFrame, hot: DataFrame | None, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Rows of ordinary groups, and rows of hot groups with their ``__group_rows``."""
+    if hot is None:
+        return df, None
+    small = F.broadcast(_prefixed(hot, keys))
+    cold = df.join(small, _key_condition(df, small, keys), "left_anti")
+    hot_rows = df.join(small, _key_condition(df, small, keys), "inner").drop(*[f"__hot_{k}" for k in keys])
+    return cold, hot_rows
+
+
+def with_group_rows(df: DataFrame, keys: Sequence[str], name: str, hot: DataFrame | None) -> DataFrame:
+    """Attach each row's group size as ``name``.
+
+    Ordinary groups count with a window (bounded groups, and the shuffle is
+    shared with a later numbering window on the same keys); hot groups take
+    their size from the hot table.
+    """
+    cold, hot_part = split_by_hot(df, hot, keys)
+    counted = cold.withColumn(name, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    if hot_part is None:
+        return counted
+    return counted.unionByName(hot_part.withColumnRenamed("__group_rows", name))
 
 
 def sequence_rows(
@@ -71,32 +92,29 @@ def sequence_rows(
     keys: Sequence[str],
     order: Sequence[Column | str],
     name: str = "seq",
-    group_size: str | None = None,
     hot_rows: int = DEFAULT_HOT_ROWS,
-    null_safe_keys: bool = True,
+    hot: DataFrame | None | str = _DETECT,
+    hot_keys: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``name``: 1..n within each ``keys`` group in ``order``, without gaps.
 
-    ``group_size`` names a column holding an upper bound of each row's group
-    size (equal within a group), when the caller has one already; otherwise it
-    is computed. Rows equal in ``order`` are numbered among themselves in an
-    unspecified order. ``null_safe_keys=False`` declares that no key is null.
+    ``hot`` is a table of hot groups from :func:`find_hot_groups`, keyed by
+    ``hot_keys`` (a prefix of ``keys``, default all of them); by default it is
+    found here. Rows equal in ``order`` are numbered among themselves in an
+    unspecified order.
     """
     keys = list(keys)
+    hot_keys = list(hot_keys) if hot_keys is not None else keys
     order = [_as_col(o) for o in order]
     original = df.columns
-    if group_size is None:
-        df = group_sizes(df, keys, null_safe=null_safe_keys)
-        group_size = "__group_rows"
-
-    cold = df.where(F.col(group_size) <= hot_rows)
-    cold = cold.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-
-    hot = df.where(F.col(group_size) > hot_rows)
-    hot = _number_large_groups(hot, keys, order, name)
-
-    out_cols = original + [name]
-    return cold.select(*out_cols).unionByName(hot.select(*out_cols))
+    if isinstance(hot, str):
+        hot = find_hot_groups(df, hot_keys, hot_rows)
+    cold, hot_part = split_by_hot(df, hot, hot_keys)
+    numbered = cold.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    if hot_part is None:
+        return numbered
+    hot_numbered = _number_large_groups(hot_part.select(*original), keys, order, name)
+    return numbered.select(*original, name).unionByName(hot_numbered.select(*original, name))
 
 
 def _number_large_groups(hot: DataFrame, keys: list[str], order: list[Column], name: str) -> DataFrame:
@@ -104,7 +122,8 @@ def _number_large_groups(hot: DataFrame, keys: list[str], order: list[Column], n
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_cols = [F.col(k) for k in keys]
     # Range partitioning on the full sort key lets a single group span several
-    # tasks; inside a task, rows are sorted by group, then by the order.
+    # tasks; inside a task, rows are sorted by group, then by the order. Both
+    # uses of ``tagged`` below read the same (reused) range exchange.
     ranged = hot.repartitionByRange(partitions, *key_cols, *order).sortWithinPartitions(*key_cols, *order)
     tagged = ranged.withColumn("__task", F.spark_partition_id()).withColumn("__pos", F.monotonically_increasing_id())
     slices = tagged.groupBy("__task", *keys).agg(
@@ -112,8 +131,12 @@ def _number_large_groups(hot: DataFrame, keys: list[str], order: list[Column], n
     )
     earlier = Window.partitionBy(*keys).orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("__before", F.coalesce(F.sum("__slice_rows").over(earlier), F.lit(0)))
-    slices = slices.select("__task", *keys, "__before", "__slice_first")
-    joined = _null_safe_join(tagged, slices, ["__task", *keys], broadcast_right=True)
+    small = F.broadcast(
+        slices.select(
+            F.col("__task").alias("__hot___task"), *[F.col(k).alias(f"__hot_{k}") for k in keys], "__before", "__slice_first"
+        )
+    )
+    joined = tagged.join(small, _key_condition(tagged, small, ["__task", *keys]), "inner")
     return joined.withColumn(
         name, (F.col("__before") + F.col("__pos") - F.col("__slice_first") + F.lit(1)).cast("int")
     )

@@ -30,7 +30,7 @@ from ledgerflow.operators.filters import (
     valid_terminal,
 )
 from ledgerflow.operators.groups import concat_by_key
-from ledgerflow.operators.ranking import DEFAULT_HOT_ROWS, sequence_rows
+from ledgerflow.operators.ranking import DEFAULT_HOT_ROWS, find_hot_groups, sequence_rows, with_group_rows
 from ledgerflow.operators.records import transaction_fields
 from ledgerflow.operators.sketches import frequent_items
 from ledgerflow.sources.tables import read_table
@@ -116,11 +116,12 @@ def card_history_sizes_from_tables(spark: SparkSession, tables_dir: str) -> Data
 # ---------------------------------------------------------------- gate
 
 
-def _gated(raw: DataFrame, on_malformed: str) -> DataFrame:
-    """Qualifying rows with ``__card_rows``, their card's qualifying count."""
+def _gated(raw: DataFrame, on_malformed: str, hot_rows: int = DEFAULT_HOT_ROWS) -> tuple[DataFrame, DataFrame | None]:
+    """Qualifying rows with ``__card_rows``, their card's qualifying count, and
+    the table of hot cards (None when no card is hot)."""
     qualifying = transaction_fields(raw).where(qualifies_credit(amount=checked_amount(on_malformed)))
-    counts = qualifying.groupBy("card_id").agg(F.count(F.lit(1)).alias("__card_rows"))
-    return qualifying.join(counts, "card_id")
+    hot = find_hot_groups(qualifying, ["card_id"], hot_rows)
+    return with_group_rows(qualifying, ["card_id"], "__card_rows", hot), hot
 
 
 def _after_gate(terminal_rule, on_malformed: str):
@@ -143,14 +144,12 @@ def card_sequence(raw: DataFrame, on_malformed: str = "fail", hot_rows: int = DE
 
     Columns: txn_id, card_id, seq, terminal_id, amount.
     """
-    gated = _gated(raw, on_malformed).where(_after_gate(F.lit(True), on_malformed))
+    counted, hot = _gated(raw, on_malformed, hot_rows)
     numbered = sequence_rows(
-        gated,
+        counted.where(_after_gate(F.lit(True), on_malformed)),
         keys=["card_id"],
         order=[F.col("terminal_id").asc(), F.col("amount").desc(), F.col("txn_id"), F.col("line")],
-        group_size="__card_rows",
-        hot_rows=hot_rows,
-        null_safe_keys=False,
+        hot=hot,
     )
     return numbered.select("txn_id", "card_id", "seq", "terminal_id", "amount")
 
@@ -163,9 +162,13 @@ def card_sequence_lenient_from_tables(spark: SparkSession, tables_dir: str) -> D
     return card_sequence(_credit(spark, tables_dir), on_malformed="drop")
 
 
-def credit_ranked_rows(raw: DataFrame, on_malformed: str = "fail") -> DataFrame:
-    """The rows the credit terminal ranking numbers: gated, then valid terminals only."""
-    return _gated(raw, on_malformed).where(_after_gate(valid_terminal(MIN_TERMINAL_LENGTH), on_malformed))
+def credit_ranked_rows(
+    raw: DataFrame, on_malformed: str = "fail", hot_rows: int = DEFAULT_HOT_ROWS
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows the credit terminal ranking numbers (gated, then valid terminals
+    only), and the table of hot cards."""
+    counted, hot = _gated(raw, on_malformed, hot_rows)
+    return counted.where(_after_gate(valid_terminal(MIN_TERMINAL_LENGTH), on_malformed)), hot
 
 
 def credit_terminal_rank(raw: DataFrame, on_malformed: str = "fail", hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
@@ -173,13 +176,13 @@ def credit_terminal_rank(raw: DataFrame, on_malformed: str = "fail", hot_rows: i
 
     Columns: txn_id, terminal_id, card_id, seq, amount.
     """
+    ranked, hot = credit_ranked_rows(raw, on_malformed, hot_rows)
     numbered = sequence_rows(
-        credit_ranked_rows(raw, on_malformed),
+        ranked,
         keys=["card_id", "terminal_id"],
         order=[F.col("amount").asc(), F.col("txn_id"), F.col("line")],
-        group_size="__card_rows",
-        hot_rows=hot_rows,
-        null_safe_keys=False,
+        hot=hot,
+        hot_keys=["card_id"],
     )
     return numbered.select("txn_id", "terminal_id", "card_id", "seq", "amount")
 
@@ -214,9 +217,9 @@ def credit_cheapest_per_terminal(raw: DataFrame) -> DataFrame:
 
     The first place of the credit ranking, without numbering the rest.
     """
+    ranked, _ = credit_ranked_rows(raw)
     return (
-        credit_ranked_rows(raw)
-        .groupBy("card_id", "terminal_id")
+        ranked.groupBy("card_id", "terminal_id")
         .agg(
             F.min("amount").alias("amount"),
             F.count(F.lit(1)).alias("n_rows"),
@@ -283,7 +286,6 @@ def sort_within_card(raw: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFr
         order=[F.col("terminal_id").asc(), F.col("amount").asc(), F.col("txn_id"), F.col("line")],
         name="pos",
         hot_rows=hot_rows,
-        null_safe_keys=False,
     )
     return numbered.select("card_id", "pos", "terminal_id", "amount", "txn_id", "line")
 
