@@ -4,9 +4,11 @@
 to one task. When one card holds a large share of all rows, that task sorts
 the share alone. The operators here therefore route each group by its size:
 
-* :func:`find_hot_groups` runs one aggregate (combined map-side) and keeps the
-  groups above ``hot_rows`` rows - at most ``max_groups`` of them, the largest
-  - as a small table: its size is bounded, so it is broadcast.
+* :func:`find_hot_groups` runs one aggregate over a row sample and keeps the
+  groups whose share of the sample says they exceed ``hot_rows`` rows - at
+  most ``max_groups`` of them, the largest - as a small table: its size is
+  bounded, so it is broadcast. Routing only decides which path numbers a
+  group; both paths are exact, so a sampling miss costs time, never rows.
 * Other groups are bounded by ``hot_rows``: a window per group is fine, and
   counting and numbering windows on the same keys share one shuffle.
 * Hot groups are range-partitioned on ``keys + order``, which splits a group
@@ -26,6 +28,8 @@ from pyspark.sql import functions as F
 DEFAULT_HOT_ROWS = 1_000_000
 # At most this many of the largest groups are treated as hot.
 DEFAULT_MAX_HOT_GROUPS = 10_000
+# Sampled rows expected from a group of ``hot_rows`` rows.
+SAMPLED_ROWS_PER_HOT_GROUP = 1_000
 
 _DETECT = "detect"
 
@@ -46,30 +50,54 @@ def _prefixed(hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     return hot.select(*[F.col(k).alias(f"__hot_{k}") for k in keys], *[c for c in hot.columns if c not in keys])
 
 
+def hot_sample_fraction(hot_rows: int) -> float:
+    """Fraction of rows to sample so a group of ``hot_rows`` rows shows about
+    ``SAMPLED_ROWS_PER_HOT_GROUP`` of them."""
+    return min(1.0, SAMPLED_ROWS_PER_HOT_GROUP / max(hot_rows, 1))
+
+
 def find_hot_groups(
-    df: DataFrame, keys: Sequence[str], hot_rows: int = DEFAULT_HOT_ROWS, max_groups: int = DEFAULT_MAX_HOT_GROUPS
+    df: DataFrame,
+    keys: Sequence[str],
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    max_groups: int = DEFAULT_MAX_HOT_GROUPS,
+    sampled: bool = False,
 ) -> DataFrame | None:
-    """The groups with more than ``hot_rows`` rows and their sizes (``__group_rows``),
+    """The groups of ``df`` with more than ``hot_rows`` rows, as a table of keys,
     or None when there are none. Runs one job.
 
-    The result holds at most ``max_groups`` rows (the largest groups), so it is
-    safe to collect and broadcast. Groups beyond that stay on the window path,
-    which is slower for them but still correct.
+    With ``sampled``, ``df`` is a row sample drawn with
+    :func:`hot_sample_fraction`, and a group counts as hot from half the
+    expected sample of a group of ``hot_rows`` rows, so that true hot groups
+    are not missed. The result holds at most ``max_groups`` rows (the largest
+    groups), so it is safe to collect and broadcast. Groups beyond that stay on
+    the window path, which is slower for them but still correct.
     """
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__group_rows")).where(F.col("__group_rows") > hot_rows)
-    rows = sizes.orderBy(F.col("__group_rows").desc()).limit(max_groups).collect()
+    threshold = hot_rows
+    if sampled:
+        threshold = max(0.0, hot_sample_fraction(hot_rows) * hot_rows / 2.0)
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__sampled_rows")).where(F.col("__sampled_rows") > threshold)
+    rows = sizes.orderBy(F.col("__sampled_rows").desc()).limit(max_groups).select(*keys).collect()
     if not rows:
         return None
-    return df.sparkSession.createDataFrame(rows, sizes.schema)
+    return df.sparkSession.createDataFrame(rows, df.select(*keys).schema)
+
+
+def sample_for_hot_groups(df: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, seed: int = 17) -> tuple[DataFrame, bool]:
+    """A row sample of ``df`` for :func:`find_hot_groups`, and whether it is sampled."""
+    fraction = hot_sample_fraction(hot_rows)
+    if fraction >= 1.0:
+        return df, False
+    return df.sample(withReplacement=False, fraction=fraction, seed=seed), True
 
 
 def split_by_hot(df: DataFrame, hot: DataFrame | None, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Rows of ordinary groups, and rows of hot groups with their ``__group_rows``."""
+    """Rows of ordinary groups, and rows of hot groups (None when there are none)."""
     if hot is None:
         return df, None
     small = F.broadcast(_prefixed(hot, keys))
     cold = df.join(small, _key_condition(df, small, keys), "left_anti")
-    hot_rows = df.join(small, _key_condition(df, small, keys), "inner").drop(*[f"__hot_{k}" for k in keys])
+    hot_rows = df.join(small, _key_condition(df, small, keys), "left_semi")
     return cold, hot_rows
 
 
@@ -77,14 +105,18 @@ def with_group_rows(df: DataFrame, keys: Sequence[str], name: str, hot: DataFram
     """Attach each row's group size as ``name``.
 
     Ordinary groups count with a window (bounded groups, and the shuffle is
-    shared with a later numbering window on the same keys); hot groups take
-    their size from the hot table.
+    shared with a later numbering window on the same keys). Hot groups are
+    counted by an aggregate that combines map-side; its result has one row per
+    hot group and is broadcast back.
     """
     cold, hot_part = split_by_hot(df, hot, keys)
     counted = cold.withColumn(name, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
     if hot_part is None:
         return counted
-    return counted.unionByName(hot_part.withColumnRenamed("__group_rows", name))
+    sizes = hot_part.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    small = F.broadcast(_prefixed(sizes, keys))
+    hot_counted = hot_part.join(small, _key_condition(hot_part, small, keys), "inner").drop(*[f"__hot_{k}" for k in keys])
+    return counted.unionByName(hot_counted)
 
 
 def sequence_rows(
@@ -108,7 +140,8 @@ def sequence_rows(
     order = [_as_col(o) for o in order]
     original = df.columns
     if isinstance(hot, str):
-        hot = find_hot_groups(df, hot_keys, hot_rows)
+        sample, sampled = sample_for_hot_groups(df, hot_rows)
+        hot = find_hot_groups(sample, hot_keys, hot_rows, sampled=sampled)
     cold, hot_part = split_by_hot(df, hot, hot_keys)
     numbered = cold.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     if hot_part is None:

@@ -30,7 +30,7 @@ from ledgerflow.operators.filters import (
     valid_terminal,
 )
 from ledgerflow.operators.groups import concat_by_key
-from ledgerflow.operators.ranking import DEFAULT_HOT_ROWS, find_hot_groups, sequence_rows, with_group_rows
+from ledgerflow.operators.ranking import DEFAULT_HOT_ROWS, find_hot_groups, sample_for_hot_groups, sequence_rows, with_group_rows
 from ledgerflow.operators.records import transaction_fields
 from ledgerflow.operators.sketches import frequent_items
 from ledgerflow.sources.tables import read_table
@@ -119,9 +119,12 @@ def card_history_sizes_from_tables(spark: SparkSession, tables_dir: str) -> Data
 def _gated(raw: DataFrame, on_malformed: str, hot_rows: int = DEFAULT_HOT_ROWS) -> tuple[DataFrame, DataFrame | None]:
     """Qualifying rows with ``__card_rows``, their card's qualifying count, and
     the table of hot cards (None when no card is hot)."""
-    qualifying = transaction_fields(raw).where(qualifies_credit(amount=checked_amount(on_malformed)))
-    hot = find_hot_groups(qualifying, ["card_id"], hot_rows)
-    return with_group_rows(qualifying, ["card_id"], "__card_rows", hot), hot
+    def qualify(lines: DataFrame) -> DataFrame:
+        return transaction_fields(lines).where(qualifies_credit(amount=checked_amount(on_malformed)))
+
+    sample, sampled = sample_for_hot_groups(raw.select("line"), hot_rows)
+    hot = find_hot_groups(qualify(sample), ["card_id"], hot_rows, sampled=sampled)
+    return with_group_rows(qualify(raw), ["card_id"], "__card_rows", hot), hot
 
 
 def _after_gate(terminal_rule, on_malformed: str):
