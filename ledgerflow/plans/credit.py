@@ -30,7 +30,8 @@ from ledgerflow.operators.filters import (
     valid_terminal,
 )
 from ledgerflow.operators.groups import concat_by_key
-from ledgerflow.operators.ranking import DEFAULT_HOT_ROWS, find_hot_groups, sample_for_hot_groups, sequence_rows, with_group_rows
+from ledgerflow.operators.card_order import number_within_card, position_within_card, rank_smallest_first
+from ledgerflow.operators.ranking import DEFAULT_HOT_ROWS, find_hot_groups, sample_for_hot_groups, with_group_rows
 from ledgerflow.operators.records import transaction_fields
 from ledgerflow.operators.sketches import frequent_items
 from ledgerflow.sources.tables import read_table
@@ -148,12 +149,7 @@ def card_sequence(raw: DataFrame, on_malformed: str = "fail", hot_rows: int = DE
     Columns: txn_id, card_id, seq, terminal_id, amount.
     """
     counted, hot = _gated(raw, on_malformed, hot_rows)
-    numbered = sequence_rows(
-        counted.where(_after_gate(F.lit(True), on_malformed)),
-        keys=["card_id"],
-        order=[F.col("terminal_id").asc(), F.col("amount").desc(), F.col("txn_id"), F.col("line")],
-        hot=hot,
-    )
+    numbered = number_within_card(counted.where(_after_gate(F.lit(True), on_malformed)), hot=hot)
     return numbered.select("txn_id", "card_id", "seq", "terminal_id", "amount")
 
 
@@ -180,13 +176,7 @@ def credit_terminal_rank(raw: DataFrame, on_malformed: str = "fail", hot_rows: i
     Columns: txn_id, terminal_id, card_id, seq, amount.
     """
     ranked, hot = credit_ranked_rows(raw, on_malformed, hot_rows)
-    numbered = sequence_rows(
-        ranked,
-        keys=["card_id", "terminal_id"],
-        order=[F.col("amount").asc(), F.col("txn_id"), F.col("line")],
-        hot=hot,
-        hot_keys=["card_id"],
-    )
+    numbered = rank_smallest_first(ranked, hot=hot)
     return numbered.select("txn_id", "terminal_id", "card_id", "seq", "amount")
 
 
@@ -283,13 +273,7 @@ def sort_within_card(raw: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFr
     """Every payment with ``pos``, its place in its card by terminal as text,
     then numeric amount (NaN after every number). No filter applies."""
     txns = transaction_fields(raw).where(checked_amount("fail").isNotNull())
-    numbered = sequence_rows(
-        txns,
-        keys=["card_id"],
-        order=[F.col("terminal_id").asc(), F.col("amount").asc(), F.col("txn_id"), F.col("line")],
-        name="pos",
-        hot_rows=hot_rows,
-    )
+    numbered = position_within_card(txns, hot_rows=hot_rows)
     return numbered.select("card_id", "pos", "terminal_id", "amount", "txn_id", "line")
 
 
