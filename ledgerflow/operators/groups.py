@@ -1,9 +1,9 @@
 """Group-level steps: counts, packed concatenation, size gates and pairing.
 
-Gates attach a group's size to its rows through an aggregate joined back,
-never through a count window: the aggregate combines map-side, and adaptive
-execution splits a hot key across tasks in the join, where a window would send
-a hot group's rows to one task.
+Gates attach a group's size to its rows. Groups that are large (found from a
+row sample, see :mod:`ledgerflow.operators.ranking`) are counted by an
+aggregate that combines map-side and is broadcast back; all other groups are
+bounded in size and counted with a window, one shuffle on the keys.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.ranking import DEFAULT_HOT_ROWS, find_hot_groups, sample_for_hot_groups, with_group_rows
+
 
 def count_by_key(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
     """Rows per key, counted in a partial and a final aggregation."""
@@ -34,19 +36,18 @@ def concat_by_key(
     )
 
 
-def with_group_count(df: DataFrame, keys: Sequence[str], name: str, where: Column | None = None) -> DataFrame:
-    """Attach, to every row, the number of rows of its group (of those meeting
-    ``where``, when given). Keys must not be null."""
-    counted = df if where is None else df.where(where)
-    counts = counted.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-    return df.join(counts, list(keys), "inner" if where is None else "left").fillna({name: 0})
+def with_group_count(df: DataFrame, keys: Sequence[str], name: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Attach, to every row, the number of rows of its group."""
+    sample, sampled = sample_for_hot_groups(df, hot_rows)
+    hot = find_hot_groups(sample, keys, hot_rows, sampled=sampled)
+    return with_group_rows(df, keys, name, hot)
 
 
-def filter_group_size(df: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame:
+def filter_group_size(df: DataFrame, keys: Sequence[str], more_than: int, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Keep every row of the groups with more than ``more_than`` rows."""
-    return with_group_count(df, keys, "__n").where(F.col("__n") > more_than).drop("__n")
+    return with_group_count(df, keys, "__n", hot_rows).where(F.col("__n") > more_than).drop("__n")
 
 
-def filter_unpaired(df: DataFrame, keys: Sequence[str], expected: int = 2) -> DataFrame:
+def filter_unpaired(df: DataFrame, keys: Sequence[str], expected: int = 2, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Keep every row, repeats included, of the groups whose size is not ``expected``."""
-    return with_group_count(df, keys, "__n").where(F.col("__n") != expected).drop("__n")
+    return with_group_count(df, keys, "__n", hot_rows).where(F.col("__n") != expected).drop("__n")

@@ -56,11 +56,12 @@ def landed_file_summary_from_tables(spark: SparkSession, tables_dir: str) -> Dat
 def duplicate_txn_lines(raw: DataFrame) -> DataFrame:
     """Lines occurring in more than one row: rows, distinct places, distinct files.
 
-    One shuffle on the line; the three nested aggregation levels (place, file,
-    line) all reuse that partitioning.
+    Three aggregation levels - place, file, line - each combining map-side, so
+    exact copies of one place collapse before any shuffle however many there
+    are, and a line re-sent in many files is reduced to one row per file before
+    it is grouped by line.
     """
-    by_line = raw.select("line", "src_file", "byte_offset").repartition("line")
-    places = by_line.groupBy("line", "src_file", "byte_offset").agg(F.count(F.lit(1)).alias("__rows"))
+    places = raw.groupBy("line", "src_file", "byte_offset").agg(F.count(F.lit(1)).alias("__rows"))
     files = places.groupBy("line", "src_file").agg(F.sum("__rows").alias("__rows"), F.count(F.lit(1)).alias("__places"))
     lines = files.groupBy("line").agg(
         F.sum("__rows").cast("bigint").alias("n_rows"),

@@ -2,9 +2,8 @@
 
 Lines are ``<tag><key>[,<payload>]``: tag '1' is the bank feed, '2' the
 ledger. A key should occur exactly twice across both feeds; the jobs here find
-the keys that do not, and show the ones that do. Counts per key come from a
-map-side combined aggregate joined back to the rows (never a count window), so
-a placeholder key recurring in both feeds is split by adaptive execution.
+the keys that do not, and show the ones that do. A placeholder key recurring
+in both feeds must not send its rows to one task: see :func:`unpaired_records`.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.filters import filter_source_tags
 from ledgerflow.operators.groups import filter_unpaired
+from ledgerflow.operators.ranking import DEFAULT_HOT_ROWS
 from ledgerflow.operators.records import parse_tagged, tag_and_key
 from ledgerflow.sources.tables import read_table
 
@@ -42,9 +42,13 @@ def taking_part(raw: DataFrame) -> DataFrame:
     return filter_source_tags(parse_tagged(raw.select("line")), (BANK, LEDGER))
 
 
-def unpaired_records(raw: DataFrame) -> DataFrame:
-    """Every bank or ledger row whose key does not occur exactly twice. Columns: tag, key, line."""
-    return filter_unpaired(taking_part(raw), ["key"], EXPECTED_ROWS).select("tag", "key", "line")
+def unpaired_records(raw: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Every bank or ledger row whose key does not occur exactly twice. Columns: tag, key, line.
+
+    Keys recurring very often (a placeholder key, say) are counted by a
+    map-side combined aggregate; all others by a window on the key.
+    """
+    return filter_unpaired(taking_part(raw), ["key"], EXPECTED_ROWS, hot_rows).select("tag", "key", "line")
 
 
 def unpaired_records_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
-"""With a low hot-group threshold, the busiest cards take the range-partitioned
-numbering path; results still equal the SQL statements of the jobs."""
+"""With a low hot-group threshold, the busiest cards (and the busiest
+reconciliation keys) take the paths for large groups; results still equal the
+SQL statements of the jobs."""
 
 import pytest
 
 from compare import diff, rows_of_duckdb, rows_of_spark
-from ledgerflow.plans import credit, transit
+from ledgerflow.plans import credit, reconcile, transit
 from ledgerflow.plans.reference_sql import reference_sql
 from ledgerflow.sources.tables import read_table
 
@@ -13,6 +14,7 @@ JOBS = {
     "credit_terminal_rank": (credit.credit_terminal_rank, "credit_txn_log"),
     "transit_terminal_rank": (transit.transit_terminal_rank, "transit_tap_log"),
     "sort_within_card": (credit.sort_within_card, "credit_txn_log"),
+    "unpaired_records": (reconcile.unpaired_records, "feed_records"),
 }
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark
+from ledgerflow.operators.groups import with_group_count
 from ledgerflow.operators.ranking import sequence_rows
 
 
@@ -38,3 +39,11 @@ def test_hot_groups_reuse_one_range_exchange(spark):
     assert "rangepartitioning" in plan
     assert "ReusedExchange" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+@pytest.mark.parametrize("hot_rows", [10**9, 50])
+def test_group_count_equals_count_window(spark, hot_rows):
+    df = spark.createDataFrame(_rows(5), "card string, term string, amount double, id string")
+    got = with_group_count(df, ["card"], "n", hot_rows=hot_rows)
+    want = df.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("card")))
+    assert rows_of_spark(got) == rows_of_spark(want)
