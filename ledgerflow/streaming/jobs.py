@@ -35,13 +35,13 @@ from ledgerflow.plans.reconcile import BANK, EXPECTED_ROWS, LEDGER
 from ledgerflow.session import new_work_path
 from ledgerflow.sources.tables import stream_table
 from ledgerflow.streaming.versioned import (
+    batch_path,
     current_rows,
     read_batches,
     with_tombstones,
     write_batch,
 )
 
-LINE_SCHEMA = "card_id STRING, line STRING"
 
 
 def _run(stream_writer, checkpoint: str, once: bool = True):
@@ -147,6 +147,9 @@ def hourly_card_activity(spark: SparkSession, target: str) -> DataFrame:
 # ------------------------------------------------------------ touched-key recomputation
 
 
+ROW_BUCKETS = 64
+
+
 def _recompute_touched(
     spark: SparkSession,
     source: DataFrame,
@@ -157,15 +160,26 @@ def _recompute_touched(
     key_column,
     compute: Callable[[DataFrame], DataFrame],
     once: bool,
+    buckets: int = ROW_BUCKETS,
 ):
-    """Append each batch's lines under ``key``; recompute ``compute`` for the keys it touched."""
-    schema = f"{key} STRING, line STRING"
+    """Append each batch's lines under ``key``; recompute ``compute`` for the keys it touched.
+
+    The row table is partitioned by batch and by a hash bucket of the key, so
+    a batch reads back only the buckets holding the keys it touched (the bucket
+    list has at most ``buckets`` entries).
+    """
+    schema = f"{key} STRING, line STRING, bucket INT"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(key_column.alias(key), "line"), rows_root, batch_id)
-        so_far = read_batches(spark, rows_root, schema, through=batch_id)
-        touched = so_far.where(F.col("batch_id") == batch_id).select(key).distinct()
-        lines = so_far.join(touched, key, "left_semi").drop("batch_id")
+        keyed = batch.select(key_column.alias(key), "line").withColumn(
+            "bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+        )
+        keyed.write.mode("overwrite").partitionBy("bucket").parquet(batch_path(rows_root, batch_id))
+        this_batch = spark.read.schema(schema).parquet(batch_path(rows_root, batch_id))
+        touched_buckets = [r.bucket for r in this_batch.select("bucket").distinct().collect()]
+        so_far = read_batches(spark, rows_root, schema, through=batch_id).where(F.col("bucket").isin(touched_buckets))
+        touched = this_batch.select(key).distinct()
+        lines = so_far.join(touched, key, "left_semi").drop("batch_id", "bucket")
         write_batch(with_tombstones(compute(lines), touched, [key]), target, batch_id)
 
     return _run(source.writeStream.foreachBatch(update), checkpoint, once)
