@@ -28,14 +28,15 @@ def ranked_amount() -> Column:
 
 
 def number_within_card(txns: DataFrame, name: str = "seq", hot=_DETECT, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """1..n per card, by terminal ascending, then amount from largest."""
+    """1..n per card, by terminal ascending, then amount from largest (NaN first, as the
+    largest value; unparsable amounts last)."""
     order = [F.col("terminal_id").asc(), F.col("amount").desc(), *ties()]
     return sequence_rows(txns, ["card_id"], order, name, hot_rows=hot_rows, hot=hot, hot_keys=["card_id"])
 
 
 def rank_smallest_first(txns: DataFrame, name: str = "seq", hot=_DETECT, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """1..n per card and terminal, smallest amount first."""
-    order = [F.col("amount").asc(), *ties()]
+    """1..n per card and terminal, smallest amount first; NaN after numbers, unparsable amounts last."""
+    order = [F.col("amount").asc_nulls_last(), *ties()]
     return sequence_rows(txns, ["card_id", "terminal_id"], order, name, hot_rows=hot_rows, hot=hot, hot_keys=["card_id"])
 
 
@@ -46,8 +47,9 @@ def rank_largest_first(txns: DataFrame, name: str = "seq", hot=_DETECT, hot_rows
 
 
 def position_within_card(txns: DataFrame, name: str = "pos", hot=_DETECT, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """1..n per card, by terminal ascending, then amount ascending (NaN after every number)."""
-    order = [F.col("terminal_id").asc(), F.col("amount").asc(), *ties()]
+    """1..n per card, by terminal ascending, then amount ascending (NaN after every number,
+    unparsable amounts last)."""
+    order = [F.col("terminal_id").asc(), F.col("amount").asc_nulls_last(), *ties()]
     return sequence_rows(txns, ["card_id"], order, name, hot_rows=hot_rows, hot=hot, hot_keys=["card_id"])
 
 

@@ -25,6 +25,7 @@ from ledgerflow.operators.filters import (
     MIN_TERMINAL_LENGTH,
     amount_at_least,
     checked_amount,
+    filter_min_amount,
     malformed_amount,
     qualifies_credit,
     valid_terminal,
@@ -49,7 +50,7 @@ def _credit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def qualifying_payments(raw: DataFrame, on_malformed: str = "fail") -> DataFrame:
     """Payments of amount >= 10 (NaN out), any line length; malformed amounts fail or drop."""
-    return transaction_fields(raw).where(amount_at_least(MIN_AMOUNT, checked_amount(on_malformed)))
+    return filter_min_amount(transaction_fields(raw), MIN_AMOUNT, on_malformed)
 
 
 def card_history(raw: DataFrame, on_malformed: str = "fail") -> DataFrame:

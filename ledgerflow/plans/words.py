@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import tokens
+from ledgerflow.operators.groups import count_by_key
 from ledgerflow.operators.records import tokenize
 from ledgerflow.operators.sketches import distinct_estimate, frequent_items
 from ledgerflow.sources.tables import read_table
@@ -25,7 +26,7 @@ def _text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_count(lines: DataFrame) -> DataFrame:
     """Occurrences of every token over all lines. Columns: word, n."""
-    return tokenize(lines.select("line")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return count_by_key(tokenize(lines.select("line")), ["word"])
 
 
 def word_count_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

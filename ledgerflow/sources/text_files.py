@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.card_order import sort_by_key
 from ledgerflow.operators.ranking import sequence_rows
 
 
@@ -43,7 +44,7 @@ def write_lines(lines: DataFrame, path: str, column: str = "line", order_by: Seq
     """
     out = lines.select(F.col(column).alias("value"), *(list(order_by) if order_by else []))
     if order_by:
-        out = out.orderBy(*order_by)
+        out = sort_by_key(out, order_by)
     out.select("value").write.mode("errorifexists").text(path)
 
 
