@@ -38,8 +38,8 @@ def concat_by_key(
 
 def with_group_count(df: DataFrame, keys: Sequence[str], name: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Attach, to every row, the number of rows of its group."""
-    sample, sampled = sample_for_hot_groups(df, hot_rows)
-    hot = find_hot_groups(sample, keys, hot_rows, sampled=sampled)
+    sample, fraction = sample_for_hot_groups(df, hot_rows)
+    hot = find_hot_groups(sample, keys, hot_rows, fraction)
     return with_group_rows(df, keys, name, hot)
 
 

@@ -23,6 +23,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 # Groups above this many rows are split over several tasks.
 DEFAULT_HOT_ROWS = 1_000_000
@@ -57,38 +58,41 @@ def hot_sample_fraction(hot_rows: int) -> float:
 
 
 def find_hot_groups(
-    df: DataFrame,
+    sample: DataFrame,
     keys: Sequence[str],
     hot_rows: int = DEFAULT_HOT_ROWS,
+    fraction: float = 1.0,
     max_groups: int = DEFAULT_MAX_HOT_GROUPS,
-    sampled: bool = False,
 ) -> DataFrame | None:
-    """The groups of ``df`` with more than ``hot_rows`` rows, as a table of keys,
-    or None when there are none. Runs one job.
-
-    With ``sampled``, ``df`` is a row sample drawn with
-    :func:`hot_sample_fraction`, and a group counts as hot from half the
-    expected sample of a group of ``hot_rows`` rows, so that true hot groups
-    are not missed. The result holds at most ``max_groups`` rows (the largest
-    groups), so it is safe to collect and broadcast. Groups beyond that stay on
-    the window path, which is slower for them but still correct.
+    """The groups with more than ``hot_rows`` rows, as a table of keys with an
+    estimate of their rows (``__est_rows``), or None when there are none.
+    Runs one job.
+
+    ``sample`` holds about ``fraction`` of the rows (all of them by default).
+    Below 1, a group counts as hot from half the sample expected of a group of
+    ``hot_rows`` rows, so that true hot groups are not missed. The result holds
+    at most ``max_groups`` rows (the largest groups), so it is safe to collect
+    and broadcast. Groups beyond that stay on the window path, which is slower
+    for them but still correct.
     """
-    threshold = hot_rows
-    if sampled:
-        threshold = max(0.0, hot_sample_fraction(hot_rows) * hot_rows / 2.0)
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__sampled_rows")).where(F.col("__sampled_rows") > threshold)
-    rows = sizes.orderBy(F.col("__sampled_rows").desc()).limit(max_groups).select(*keys).collect()
+    threshold = hot_rows * fraction / 2.0 if fraction < 1.0 else hot_rows
+    sizes = sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("__sampled_rows")).where(
+        F.col("__sampled_rows") > threshold
+    )
+    top = sizes.orderBy(F.col("__sampled_rows").desc()).limit(max_groups)
+    rows = top.select(*keys, (F.col("__sampled_rows") / F.lit(fraction)).cast("bigint").alias("__est_rows")).collect()
     if not rows:
         return None
-    return df.sparkSession.createDataFrame(rows, df.select(*keys).schema)
+    schema = sample.select(*keys).schema.add("__est_rows", LongType())
+    return sample.sparkSession.createDataFrame(rows, schema)
 
 
-def sample_for_hot_groups(df: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, seed: int = 17) -> tuple[DataFrame, bool]:
-    """A row sample of ``df`` for :func:`find_hot_groups`, and whether it is sampled."""
+def sample_for_hot_groups(df: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, seed: int = 17) -> tuple[DataFrame, float]:
+    """A row sample of ``df`` for :func:`find_hot_groups`, and its fraction."""
     fraction = hot_sample_fraction(hot_rows)
     if fraction >= 1.0:
-        return df, False
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed), True
+        return df, 1.0
+    return df.sample(withReplacement=False, fraction=fraction, seed=seed), fraction
 
 
 def split_by_hot(df: DataFrame, hot: DataFrame | None, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -140,19 +144,32 @@ def sequence_rows(
     order = [_as_col(o) for o in order]
     original = df.columns
     if isinstance(hot, str):
-        sample, sampled = sample_for_hot_groups(df, hot_rows)
-        hot = find_hot_groups(sample, hot_keys, hot_rows, sampled=sampled)
+        sample, fraction = sample_for_hot_groups(df, hot_rows)
+        hot = find_hot_groups(sample, hot_keys, hot_rows, fraction)
     cold, hot_part = split_by_hot(df, hot, hot_keys)
     numbered = cold.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     if hot_part is None:
         return numbered
-    hot_numbered = _number_large_groups(hot_part.select(*original), keys, order, name)
+    estimated = hot.agg(F.sum("__est_rows")).first()[0] if "__est_rows" in hot.columns else None
+    hot_numbered = _number_large_groups(hot_part.select(*original), keys, order, name, estimated, hot_rows)
     return numbered.select(*original, name).unionByName(hot_numbered.select(*original, name))
 
 
-def _number_large_groups(hot: DataFrame, keys: list[str], order: list[Column], name: str) -> DataFrame:
+def range_partitions(spark, estimated_rows: int | None, rows_per_task: int) -> int:
+    """Tasks for the hot rows: about ``rows_per_task`` rows each, at least the
+    session's shuffle partitions, at most sixteen times as many."""
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if not estimated_rows:
+        return base
+    wanted = -(-int(estimated_rows) // max(rows_per_task, 1))
+    return max(base, min(wanted, 16 * base))
+
+
+def _number_large_groups(
+    hot: DataFrame, keys: list[str], order: list[Column], name: str, estimated_rows: int | None, rows_per_task: int
+) -> DataFrame:
     spark = hot.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = range_partitions(spark, estimated_rows, rows_per_task)
     key_cols = [F.col(k) for k in keys]
     # Range partitioning on the full sort key lets a single group span several
     # tasks; inside a task, rows are sorted by group, then by the order. Both

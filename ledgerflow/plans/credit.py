@@ -32,13 +32,21 @@ from ledgerflow.operators.filters import (
 )
 from ledgerflow.operators.groups import concat_by_key
 from ledgerflow.operators.card_order import number_within_card, position_within_card, rank_smallest_first
-from ledgerflow.operators.ranking import DEFAULT_HOT_ROWS, find_hot_groups, sample_for_hot_groups, with_group_rows
+from ledgerflow.operators.ranking import (
+    DEFAULT_HOT_ROWS,
+    find_hot_groups,
+    hot_sample_fraction,
+    sample_for_hot_groups,
+    with_group_rows,
+)
 from ledgerflow.operators.records import transaction_fields
 from ledgerflow.operators.sketches import frequent_items
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.tables import read_table, sample_table
 
 GATE_MORE_THAN = 3
 TABLE = "credit_txn_log"
+# Lines to look for hot cards in, and the fraction of the table they are.
+HotSample = tuple[DataFrame, float]
 
 
 def _credit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,15 +126,21 @@ def card_history_sizes_from_tables(spark: SparkSession, tables_dir: str) -> Data
 # ---------------------------------------------------------------- gate
 
 
-def _gated(raw: DataFrame, on_malformed: str, hot_rows: int = DEFAULT_HOT_ROWS) -> tuple[DataFrame, DataFrame | None]:
+def _gated(
+    raw: DataFrame, on_malformed: str, hot_rows: int = DEFAULT_HOT_ROWS, hot_sample: HotSample | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """Qualifying rows with ``__card_rows``, their card's qualifying count, and
-    the table of hot cards (None when no card is hot)."""
-    def qualify(lines: DataFrame) -> DataFrame:
-        return transaction_fields(lines).where(qualifies_credit(amount=checked_amount(on_malformed)))
+    the table of hot cards (None when no card is hot).
 
-    sample, sampled = sample_for_hot_groups(raw.select("line"), hot_rows)
-    hot = find_hot_groups(qualify(sample), ["card_id"], hot_rows, sampled=sampled)
-    return with_group_rows(qualify(raw), ["card_id"], "__card_rows", hot), hot
+    Hot cards are looked for in ``hot_sample`` (lines and the fraction of the
+    table they are), by default a row sample of ``raw``. Its rows are only
+    counted, never checked, so a malformed amount in the sample fails nothing.
+    """
+    sample, fraction = hot_sample or sample_for_hot_groups(raw.select("line"), hot_rows)
+    sample_cards = transaction_fields(sample.select("line")).where(qualifies_credit(amount=checked_amount("drop")))
+    hot = find_hot_groups(sample_cards, ["card_id"], hot_rows, fraction)
+    qualifying = transaction_fields(raw).where(qualifies_credit(amount=checked_amount(on_malformed)))
+    return with_group_rows(qualifying, ["card_id"], "__card_rows", hot), hot
 
 
 def _after_gate(terminal_rule, on_malformed: str):
@@ -144,49 +158,59 @@ def _after_gate(terminal_rule, on_malformed: str):
     return F.when(below, F.lit(False)).when(no_terminal, on_missing).otherwise(terminal_rule)
 
 
-def card_sequence(raw: DataFrame, on_malformed: str = "fail", hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def card_sequence(
+    raw: DataFrame, on_malformed: str = "fail", hot_rows: int = DEFAULT_HOT_ROWS, hot_sample: HotSample | None = None
+) -> DataFrame:
     """Number every qualifying payment of a passing card, by terminal, then amount from largest.
 
     Columns: txn_id, card_id, seq, terminal_id, amount.
     """
-    counted, hot = _gated(raw, on_malformed, hot_rows)
+    counted, hot = _gated(raw, on_malformed, hot_rows, hot_sample)
     numbered = number_within_card(counted.where(_after_gate(F.lit(True), on_malformed)), hot=hot)
     return numbered.select("txn_id", "card_id", "seq", "terminal_id", "amount")
 
 
+def _file_sample(spark: SparkSession, tables_dir: str) -> HotSample | None:
+    return sample_table(spark, tables_dir, TABLE, hot_sample_fraction(DEFAULT_HOT_ROWS))
+
+
 def card_sequence_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return card_sequence(_credit(spark, tables_dir))
+    return card_sequence(_credit(spark, tables_dir), hot_sample=_file_sample(spark, tables_dir))
 
 
 def card_sequence_lenient_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return card_sequence(_credit(spark, tables_dir), on_malformed="drop")
+    return card_sequence(_credit(spark, tables_dir), on_malformed="drop", hot_sample=_file_sample(spark, tables_dir))
 
 
 def credit_ranked_rows(
-    raw: DataFrame, on_malformed: str = "fail", hot_rows: int = DEFAULT_HOT_ROWS
+    raw: DataFrame, on_malformed: str = "fail", hot_rows: int = DEFAULT_HOT_ROWS, hot_sample: HotSample | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows the credit terminal ranking numbers (gated, then valid terminals
     only), and the table of hot cards."""
-    counted, hot = _gated(raw, on_malformed, hot_rows)
+    counted, hot = _gated(raw, on_malformed, hot_rows, hot_sample)
     return counted.where(_after_gate(valid_terminal(MIN_TERMINAL_LENGTH), on_malformed)), hot
 
 
-def credit_terminal_rank(raw: DataFrame, on_malformed: str = "fail", hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def credit_terminal_rank(
+    raw: DataFrame, on_malformed: str = "fail", hot_rows: int = DEFAULT_HOT_ROWS, hot_sample: HotSample | None = None
+) -> DataFrame:
     """Per passing card and valid terminal, payments numbered smallest amount first.
 
     Columns: txn_id, terminal_id, card_id, seq, amount.
     """
-    ranked, hot = credit_ranked_rows(raw, on_malformed, hot_rows)
+    ranked, hot = credit_ranked_rows(raw, on_malformed, hot_rows, hot_sample)
     numbered = rank_smallest_first(ranked, hot=hot)
     return numbered.select("txn_id", "terminal_id", "card_id", "seq", "amount")
 
 
 def credit_terminal_rank_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return credit_terminal_rank(_credit(spark, tables_dir))
+    return credit_terminal_rank(_credit(spark, tables_dir), hot_sample=_file_sample(spark, tables_dir))
 
 
 def credit_terminal_rank_lenient_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return credit_terminal_rank(_credit(spark, tables_dir), on_malformed="drop")
+    return credit_terminal_rank(
+        _credit(spark, tables_dir), on_malformed="drop", hot_sample=_file_sample(spark, tables_dir)
+    )
 
 
 def lenient_drops(raw: DataFrame) -> DataFrame:

@@ -45,3 +45,26 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     if os.path.isdir(path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+
+
+# Tables with fewer files than this are sampled by rows, not by files.
+MIN_FILES_FOR_FILE_SAMPLE = 64
+
+
+def sample_table(spark: SparkSession, tables_dir: str, name: str, fraction: float) -> tuple[DataFrame, float] | None:
+    """About ``fraction`` of a table's rows, read from a subset of its files,
+    and the fraction of files read; None when the table has too few files.
+
+    Landing files each hold a mix of keys, so a spread of whole files serves
+    to estimate how many rows a key has while reading a fraction of the bytes.
+    Only the file listing is used to choose; no data is read for it.
+    """
+    files = sorted(read_table(spark, tables_dir, name).inputFiles())
+    if len(files) < MIN_FILES_FOR_FILE_SAMPLE or fraction >= 1.0:
+        return None
+    count = max(MIN_FILES_FOR_FILE_SAMPLE // 2, int(len(files) * fraction) + 1)
+    if count >= len(files):
+        return None
+    step = len(files) / count
+    picked = [files[int(i * step)] for i in range(count)]
+    return spark.read.parquet(*picked), count / len(files)

@@ -25,3 +25,22 @@ def test_hot_cards_numbered_like_the_sql(spark, data_dir, name):
     got = rows_of_spark(job(read_table(spark, tables, table), hot_rows=100))
     want = rows_of_duckdb(tables, reference_sql(name))
     assert got == want, diff(got, want)
+
+
+def test_hot_cards_found_from_a_file_sample(spark, data_dir, scratch):
+    from ledgerflow.operators.ranking import find_hot_groups
+    from ledgerflow.sources.tables import MIN_FILES_FOR_FILE_SAMPLE, sample_table
+
+    raw = read_table(spark, f"{data_dir}/sf0.01", "credit_txn_log")
+    raw.repartition(2 * MIN_FILES_FOR_FILE_SAMPLE).write.parquet(f"{scratch}/credit_txn_log.parquet")
+    sample = sample_table(spark, scratch, "credit_txn_log", 0.25)
+    assert sample is not None
+    rows, fraction = sample
+    assert 0 < fraction < 1 and rows.inputFiles() and len(rows.inputFiles()) < 2 * MIN_FILES_FOR_FILE_SAMPLE
+    from ledgerflow.functions.fields import first_field
+
+    hot = find_hot_groups(rows.select(first_field("line").alias("card_id")), ["card_id"], 500, fraction)
+    assert hot is not None and "6299000000000001" in [r.card_id for r in hot.collect()]
+    stored = read_table(spark, scratch, "credit_txn_log")
+    got = rows_of_spark(credit.card_sequence(stored, hot_rows=500, hot_sample=sample))
+    assert got == rows_of_duckdb(f"{data_dir}/sf0.01", reference_sql("card_sequence"))
