@@ -36,6 +36,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "credit_terminal_rank": credit.credit_terminal_rank_from_tables,
     "credit_terminal_rank_lenient": credit.credit_terminal_rank_lenient_from_tables,
     "credit_cheapest_per_terminal": credit.credit_cheapest_per_terminal_from_tables,
+    "credit_lenient_drops": credit.lenient_drops_from_tables,
     "card_terminal_counts": credit.card_terminal_counts_from_tables,
     "card_gate_status": credit.card_gate_status_from_tables,
     "sort_within_card": credit.sort_within_card_from_tables,
@@ -43,6 +44,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "parse_transactions": transit.parse_transactions_from_tables,
     "transit_terminal_rank": transit.transit_terminal_rank_from_tables,
     "transit_three_largest_per_terminal": transit.transit_three_largest_per_terminal_from_tables,
+    "transit_rank_report": transit.transit_rank_report_from_tables,
     "malformed_amounts": transit.malformed_amounts_from_tables,
     "quarantine_transit_lines": transit.quarantine_transit_lines_from_tables,
     "terminal_tap_counts": transit.terminal_tap_counts_from_tables,

@@ -230,6 +230,10 @@ def lenient_drops(raw: DataFrame) -> DataFrame:
     return malformed.unionByName(missing_terminal)
 
 
+def lenient_drops_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lenient_drops(_credit(spark, tables_dir))
+
+
 def credit_cheapest_per_terminal(raw: DataFrame) -> DataFrame:
     """Per passing card and valid terminal: smallest amount, row count, and a txn_id at that amount.
 
