@@ -13,7 +13,7 @@ from ledgerflow.functions.fields import (
     parse_amount,
     split_fields,
 )
-from ledgerflow.functions.guards import fail_if
+from ledgerflow.functions.guards import fail_if, fail_with
 
 __all__ = [
     "CONTROL_AND_SPACE",
@@ -26,4 +26,5 @@ __all__ = [
     "parse_amount",
     "split_fields",
     "fail_if",
+    "fail_with",
 ]

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.guards import fail_if
+from ledgerflow.functions.guards import fail_if, fail_with
 from ledgerflow.functions.text import trimmed_length
 
 MIN_AMOUNT = 10.0
@@ -41,11 +41,11 @@ def checked_amount(on_malformed: str = "fail") -> Column:
         return F.col("amount")
     if on_malformed != "fail":
         raise ValueError("on_malformed must be 'fail' or 'drop'")
-    message = F.concat(
-        F.when(amount_missing(), F.lit("missing amount field in line: ")).otherwise(F.lit("unparsable amount in line: ")),
-        F.col("line"),
-    )
-    return F.coalesce(F.col("amount"), F.raise_error(message).cast("double"))
+    return F.coalesce(F.col("amount"), fail_with(_malformed_message()).cast("double"))
+
+
+def _malformed_message() -> Column:
+    return F.when(amount_missing(), F.lit("missing amount field in line")).otherwise(F.lit("unparsable amount in line"))
 
 
 def longer_than(length: int, line: str = "line") -> Column:
@@ -96,11 +96,7 @@ def guarded_amount(predicate: Column, on_malformed: str = "fail") -> Column:
         return F.when(malformed_amount(), F.lit(False)).otherwise(predicate)
     if on_malformed != "fail":
         raise ValueError("on_malformed must be 'fail' or 'drop'")
-    message = F.concat(
-        F.when(amount_missing(), F.lit("missing amount field in line: ")).otherwise(F.lit("unparsable amount in line: ")),
-        F.col("line"),
-    )
-    return F.when(malformed_amount(), F.raise_error(message)).otherwise(predicate)
+    return fail_if(malformed_amount(), _malformed_message(), predicate)
 
 
 def filter_min_amount(txns: DataFrame, minimum: float = MIN_AMOUNT, on_malformed: str = "fail") -> DataFrame:

@@ -6,10 +6,13 @@ is longer than 10 characters; a card *passes the gate* with more than three
 qualifying payments. The order of the steps matters: rows removed after the
 gate still counted towards it, and the gate is not checked again.
 
-Plan shape of the ranking jobs: scan -> parse -> guarded filter -> per-card
-count (partial aggregate) joined back -> gated filter -> numbering. The join
-and the numbering share one hash partitioning on ``card_id``; hot cards take
-the range-partitioned numbering path of :func:`sequence_rows`.
+Plan shape of the ranking jobs: a small job first looks for hot cards in a
+sample of the lines (a file sample of large tables). The main plan is then
+scan -> parse once -> guarded filter -> exchange on ``card_id`` -> count
+window (the gate) -> gated filter -> numbering window, one shuffle in all.
+Hot cards, if any, skip both windows: their counts come from a map-side
+combined aggregate and their numbers from a range-partitioned sort (see
+:mod:`ledgerflow.operators.ranking`).
 """
 
 from __future__ import annotations
@@ -18,12 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.fields import first_field
-from ledgerflow.functions.text import trimmed_length
+from ledgerflow.functions.guards import fail_with
 from ledgerflow.operators.filters import (
-    CREDIT_MIN_RECORD_LENGTH,
     MIN_AMOUNT,
     MIN_TERMINAL_LENGTH,
-    amount_at_least,
     checked_amount,
     filter_min_amount,
     malformed_amount,
@@ -154,7 +155,7 @@ def _after_gate(terminal_rule, on_malformed: str):
     if on_malformed == "drop":
         on_missing = F.lit(False)
     else:
-        on_missing = F.raise_error(F.concat(F.lit("missing terminal field in line: "), F.col("line")))
+        on_missing = fail_with("missing terminal field in line")
     return F.when(below, F.lit(False)).when(no_terminal, on_missing).otherwise(terminal_rule)
 
 
@@ -310,23 +311,6 @@ def sort_within_card_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
     return sort_within_card(_credit(spark, tables_dir))
 
 
-__all__ = [
-    "CREDIT_MIN_RECORD_LENGTH",
-    "trimmed_length",
-    "qualifying_payments",
-    "card_history",
-    "card_history_arrays",
-    "card_history_sizes",
-    "card_sequence",
-    "credit_terminal_rank",
-    "credit_ranked_rows",
-    "credit_cheapest_per_terminal",
-    "card_terminal_counts",
-    "card_gate_status",
-    "sort_within_card",
-    "dropped_payments",
-    "lenient_drops",
-]
 
 
 def approx_hot_cards(raw: DataFrame, min_share: float = 0.01, error_share: float = 0.005) -> DataFrame:

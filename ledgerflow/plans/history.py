@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.fields import parse_amount, split_fields
 from ledgerflow.functions.text import trimmed_length
 from ledgerflow.operators.records import record_pieces, unpack_records
-from ledgerflow.plans.credit import CREDIT_MIN_RECORD_LENGTH, card_history, qualifying_payments
+from ledgerflow.operators.filters import CREDIT_MIN_RECORD_LENGTH
+from ledgerflow.plans.credit import card_history, qualifying_payments
 from ledgerflow.session import new_work_path
 from ledgerflow.sources.tables import read_table
 from ledgerflow.sources.text_files import (
