@@ -44,6 +44,10 @@ from ledgerflow.streaming.versioned import (
 
 
 
+# Hash buckets of the row tables; a batch reads back only the buckets it touches.
+ROW_BUCKETS = 64
+
+
 def _run(stream_writer, checkpoint: str, once: bool = True):
     """Start a query with its checkpoint; with ``once``, process what is there and stop."""
     writer = stream_writer.option("checkpointLocation", checkpoint)
@@ -60,28 +64,40 @@ def _run(stream_writer, checkpoint: str, once: bool = True):
 # ------------------------------------------------------------ ingest
 
 
-def ingest_landed_lines(spark: SparkSession, source: DataFrame, target: str, checkpoint: str, once: bool = True):
+LOADED_SCHEMA = "src_file STRING, byte_offset BIGINT, line STRING, landed_at TIMESTAMP_NTZ, bucket INT"
+
+
+def ingest_landed_lines(
+    spark: SparkSession, source: DataFrame, target: str, checkpoint: str, once: bool = True, buckets: int = ROW_BUCKETS
+):
     """Append newly landed lines to ``target``, one row per (src_file, byte_offset).
 
-    A batch drops its own repeats, then an anti-join against the rows already
-    loaded from the same files (earlier batches only, so a replay is exact)
-    removes places seen before.
+    A batch drops its own repeats, then an anti-join against the places
+    already loaded from the same files (earlier batches only, so a replayed
+    batch gives the same rows) removes places seen before. The target is
+    partitioned by batch and by a hash bucket of the file name, so that check
+    reads only the buckets of the files the batch brings.
     """
-    schema = "src_file STRING, byte_offset BIGINT, line STRING, landed_at TIMESTAMP_NTZ"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        new = batch.select("src_file", "byte_offset", "line", "landed_at").dropDuplicates(["src_file", "byte_offset"])
-        loaded = read_batches(spark, target, schema).where(F.col("batch_id") < batch_id)
-        files = new.select("src_file").distinct()
-        seen = loaded.join(files, "src_file", "left_semi").select("src_file", "byte_offset")
-        write_batch(new.join(seen, ["src_file", "byte_offset"], "left_anti"), target, batch_id)
+        new = (
+            batch.select("src_file", "byte_offset", "line", "landed_at")
+            .dropDuplicates(["src_file", "byte_offset"])
+            .withColumn("bucket", F.pmod(F.xxhash64("src_file"), F.lit(buckets)).cast("int"))
+        )
+        touched = [r.bucket for r in new.select("bucket").distinct().collect()]
+        loaded = read_batches(spark, target, LOADED_SCHEMA).where(
+            (F.col("batch_id") < batch_id) & F.col("bucket").isin(touched)
+        )
+        seen = loaded.select("src_file", "byte_offset", "bucket")
+        fresh = new.join(seen, ["bucket", "src_file", "byte_offset"], "left_anti")
+        fresh.write.mode("overwrite").partitionBy("bucket").parquet(batch_path(target, batch_id))
 
     return _run(source.writeStream.foreachBatch(load), checkpoint, once)
 
 
 def loaded_lines(spark: SparkSession, target: str) -> DataFrame:
-    schema = "src_file STRING, byte_offset BIGINT, line STRING, landed_at TIMESTAMP_NTZ"
-    return read_batches(spark, target, schema).drop("batch_id")
+    return read_batches(spark, target, LOADED_SCHEMA).drop("batch_id", "bucket")
 
 
 # ------------------------------------------------------------ stateless
@@ -147,9 +163,6 @@ def hourly_card_activity(spark: SparkSession, target: str) -> DataFrame:
 # ------------------------------------------------------------ touched-key recomputation
 
 
-ROW_BUCKETS = 64
-
-
 def _recompute_touched(
     spark: SparkSession,
     source: DataFrame,

@@ -89,3 +89,17 @@ def test_quarantine_writes_two_tables(spark, data_dir, scratch):
     total = spark.read.parquet(f"{data_dir}/sf0.001/transit_tap_log.parquet").count()
     assert ok.count() + bad.count() == total
     assert "status" not in ok.columns and bad.where("status = 'ok'").count() == 0
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_dir, scratch, capsys):
+    from ledgerflow.__main__ import main
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "card_sequence" in listed and "staged_card_sequence" in listed and "unpaired_records" in listed
+    out = os.path.join(scratch, "unpaired")
+    assert main(["unpaired_records", f"{data_dir}/sf0.001", out, "--master", "local[2]"]) == 0
+    lines = _folder_lines(out)
+    assert lines and all(line.endswith("\t") for line in lines)
+    keys = [line[1:].split(",")[0].rstrip("\t") for line in lines]
+    assert keys == sorted(keys, key=lambda k: k.encode("utf-8"))
