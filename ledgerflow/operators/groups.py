@@ -36,9 +36,19 @@ def concat_by_key(
     )
 
 
-def with_group_count(df: DataFrame, keys: Sequence[str], name: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Attach, to every row, the number of rows of its group."""
-    sample, fraction = sample_for_hot_groups(df, hot_rows)
+def with_group_count(
+    df: DataFrame,
+    keys: Sequence[str],
+    name: str,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    hot_sample: tuple[DataFrame, float] | None = None,
+) -> DataFrame:
+    """Attach, to every row, the number of rows of its group.
+
+    Large groups are looked for in ``hot_sample`` (rows shaped like ``df`` and
+    the fraction of ``df`` they are), by default a row sample of ``df``.
+    """
+    sample, fraction = hot_sample or sample_for_hot_groups(df, hot_rows)
     hot = find_hot_groups(sample, keys, hot_rows, fraction)
     return with_group_rows(df, keys, name, hot)
 
@@ -48,6 +58,13 @@ def filter_group_size(df: DataFrame, keys: Sequence[str], more_than: int, hot_ro
     return with_group_count(df, keys, "__n", hot_rows).where(F.col("__n") > more_than).drop("__n")
 
 
-def filter_unpaired(df: DataFrame, keys: Sequence[str], expected: int = 2, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def filter_unpaired(
+    df: DataFrame,
+    keys: Sequence[str],
+    expected: int = 2,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    hot_sample: tuple[DataFrame, float] | None = None,
+) -> DataFrame:
     """Keep every row, repeats included, of the groups whose size is not ``expected``."""
-    return with_group_count(df, keys, "__n", hot_rows).where(F.col("__n") != expected).drop("__n")
+    counted = with_group_count(df, keys, "__n", hot_rows, hot_sample)
+    return counted.where(F.col("__n") != expected).drop("__n")

@@ -299,16 +299,18 @@ def card_gate_status_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
 # ---------------------------------------------------------------- ordering
 
 
-def sort_within_card(raw: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def sort_within_card(raw: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, hot_sample: HotSample | None = None) -> DataFrame:
     """Every payment with ``pos``, its place in its card by terminal as text,
     then numeric amount (NaN after every number). No filter applies."""
+    sample, fraction = hot_sample or sample_for_hot_groups(raw.select("line"), hot_rows)
+    hot = find_hot_groups(transaction_fields(sample.select("line")), ["card_id"], hot_rows, fraction)
     txns = transaction_fields(raw).where(checked_amount("fail").isNotNull())
-    numbered = position_within_card(txns, hot_rows=hot_rows)
+    numbered = position_within_card(txns, hot=hot, hot_rows=hot_rows)
     return numbered.select("card_id", "pos", "terminal_id", "amount", "txn_id", "line")
 
 
 def sort_within_card_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sort_within_card(_credit(spark, tables_dir))
+    return sort_within_card(_credit(spark, tables_dir), hot_sample=_file_sample(spark, tables_dir))
 
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.filters import filter_source_tags
 from ledgerflow.operators.groups import filter_unpaired
-from ledgerflow.operators.ranking import DEFAULT_HOT_ROWS
+from ledgerflow.operators.ranking import DEFAULT_HOT_ROWS, hot_sample_fraction, sample_for_hot_groups
 from ledgerflow.operators.records import parse_tagged, tag_and_key
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.tables import read_table, sample_table
 
 TABLE = "feed_records"
 BANK, LEDGER = "1", "2"
@@ -42,17 +42,25 @@ def taking_part(raw: DataFrame) -> DataFrame:
     return filter_source_tags(parse_tagged(raw.select("line")), (BANK, LEDGER))
 
 
-def unpaired_records(raw: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def unpaired_records(
+    raw: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, hot_sample: tuple[DataFrame, float] | None = None
+) -> DataFrame:
     """Every bank or ledger row whose key does not occur exactly twice. Columns: tag, key, line.
 
     Keys recurring very often (a placeholder key, say) are counted by a
-    map-side combined aggregate; all others by a window on the key.
+    map-side combined aggregate; all others by a window on the key. Such keys
+    are looked for in ``hot_sample`` (feed lines and the fraction of the table
+    they are), by default a row sample of ``raw``.
     """
-    return filter_unpaired(taking_part(raw), ["key"], EXPECTED_ROWS, hot_rows).select("tag", "key", "line")
+    sample, fraction = hot_sample or sample_for_hot_groups(raw.select("line"), hot_rows)
+    rows = taking_part(raw)
+    unpaired = filter_unpaired(rows, ["key"], EXPECTED_ROWS, hot_rows, (taking_part(sample), fraction))
+    return unpaired.select("tag", "key", "line")
 
 
 def unpaired_records_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return unpaired_records(_feeds(spark, tables_dir))
+    sample = sample_table(spark, tables_dir, TABLE, hot_sample_fraction(DEFAULT_HOT_ROWS))
+    return unpaired_records(_feeds(spark, tables_dir), hot_sample=sample)
 
 
 def _per_key(raw: DataFrame) -> DataFrame:
