@@ -13,6 +13,7 @@ def _records(df, columns):
 
 
 def test_word_count_keeps_case_punctuation_and_vertical_tab(spark):
+    # Text lines made up for the test.
     df = lines_df(spark, ["to be or\tnot to be", "  To be,  ", "", "a\fb\u000bc"])
     got = sorted((r.word, r.n) for r in words.word_count(df).collect())
     assert got == [("To", 1), ("a", 1), ("b\u000bc", 1), ("be", 2), ("be,", 1), ("not", 1), ("or", 1), ("to", 2)]
@@ -25,11 +26,13 @@ def test_tokenize_positions(spark):
 
 
 def test_unpaired_records_counts_both_feeds_together(spark):
+    # Feed lines made up for the test: tags 1 and 2 take part, 3 does not.
     df = lines_df(spark, ["1A,x", "2A,y", "1B,x", "3B,x", "2C,x", "1D,x", "1D,y", "1E,x", "1E,x", "2E,x", "1F", "2F,z"])
     got = sorted(r.line for r in reconcile.unpaired_records(df).collect())
     assert got == sorted(["1B,x", "2C,x", "1E,x", "1E,x", "2E,x"])
 
 
+# Payment lines made up for the test, one card per checked rule.
 TXNS = [
     "A,t01,30,T01", "A,t02,10,T01", "A,t03,100,T01", "A,t04,20,T02", "A,t05,9.99,T01",
     "B,t06,50,T01", "B,t07,60.5,_", "B,t08,70.5,_", "B,t09,80,T2",

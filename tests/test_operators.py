@@ -12,6 +12,7 @@ def _txns(spark, lines):
 
 
 def test_parse_transactions_by_position(spark):
+    # Transaction lines made up for the test, odd spellings included.
     lines = ["A,t,12,T1,extra", "A,t,12,", ",,,", "", "A,t, 1e1 ,T", "B,t,n/a,T", "C,t,-NaN,T", "D,t,1d,T", "E,t,.5,T"]
     got = {r.line: r for r in _txns(spark, lines).collect()}
     assert (got["A,t,12,T1,extra"].n_fields, got["A,t,12,T1,extra"].terminal_id) == (5, "T1")
