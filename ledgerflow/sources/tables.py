@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.sources.text_files import is_directory
+
 _LINE = "line STRING, src_file STRING, byte_offset BIGINT"
 _LANDED = _LINE + ", landed_at TIMESTAMP_NTZ"
 
@@ -42,8 +44,9 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(tables_dir, name)
-    if os.path.isdir(path):
+    if is_directory(spark, path):
         return reader.parquet(path)
+    # A table stored as a single file: watch its folder for that file name.
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
