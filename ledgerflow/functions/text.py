@@ -27,11 +27,10 @@ def trimmed_length(c: Column | str) -> Column:
     return F.length(java_trim(c))
 
 
-def tokens(c: Column | str) -> Column:
-    """Array of the maximal runs of non-separator characters, in line order.
+# A token: a maximal run of characters other than the separators.
+TOKEN_PATTERN = "[^ \\t\\n\\r\\f]+"
+
 
-    Leading or trailing separators leave an empty piece at either end of the
-    split; those are the only empty pieces and are removed.
-    """
-    pieces = F.split(_col(c), TOKEN_SEPARATOR_CLASS + "+")
-    return F.filter(pieces, lambda piece: piece != F.lit(""))
+def tokens(c: Column | str) -> Column:
+    """Array of the maximal runs of non-separator characters, in line order."""
+    return F.regexp_extract_all(_col(c), F.lit(TOKEN_PATTERN), 0)
