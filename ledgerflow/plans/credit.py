@@ -36,13 +36,12 @@ from ledgerflow.operators.card_order import number_within_card, position_within_
 from ledgerflow.operators.ranking import (
     DEFAULT_HOT_ROWS,
     find_hot_groups,
-    hot_sample_fraction,
     sample_for_hot_groups,
     with_group_rows,
 )
 from ledgerflow.operators.records import transaction_fields
 from ledgerflow.operators.sketches import frequent_items
-from ledgerflow.sources.tables import read_table, sample_table
+from ledgerflow.sources.tables import hot_key_sample, read_table
 
 GATE_MORE_THAN = 3
 TABLE = "credit_txn_log"
@@ -172,7 +171,7 @@ def card_sequence(
 
 
 def _file_sample(spark: SparkSession, tables_dir: str) -> HotSample | None:
-    return sample_table(spark, tables_dir, TABLE, hot_sample_fraction(DEFAULT_HOT_ROWS))
+    return hot_key_sample(spark, tables_dir, TABLE, DEFAULT_HOT_ROWS)
 
 
 def card_sequence_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.filters import filter_source_tags
 from ledgerflow.operators.groups import filter_unpaired
-from ledgerflow.operators.ranking import DEFAULT_HOT_ROWS, hot_sample_fraction, sample_for_hot_groups
+from ledgerflow.operators.ranking import DEFAULT_HOT_ROWS, sample_for_hot_groups
 from ledgerflow.operators.records import parse_tagged, tag_and_key
-from ledgerflow.sources.tables import read_table, sample_table
+from ledgerflow.sources.tables import hot_key_sample, read_table
 
 TABLE = "feed_records"
 BANK, LEDGER = "1", "2"
@@ -59,7 +59,7 @@ def unpaired_records(
 
 
 def unpaired_records_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sample = sample_table(spark, tables_dir, TABLE, hot_sample_fraction(DEFAULT_HOT_ROWS))
+    sample = hot_key_sample(spark, tables_dir, TABLE, DEFAULT_HOT_ROWS)
     return unpaired_records(_feeds(spark, tables_dir), hot_sample=sample)
 
 

@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.operators.ranking import hot_sample_fraction
 from ledgerflow.sources.text_files import is_directory
 
 _LINE = "line STRING, src_file STRING, byte_offset BIGINT"
@@ -71,3 +72,17 @@ def sample_table(spark: SparkSession, tables_dir: str, name: str, fraction: floa
     step = len(files) / count
     picked = [files[int(i * step)] for i in range(count)]
     return spark.read.parquet(*picked), count / len(files)
+
+
+def hot_key_sample(spark: SparkSession, tables_dir: str, name: str, hot_rows: int) -> tuple[DataFrame, float] | None:
+    """Where to look for keys with more than ``hot_rows`` rows in a table.
+
+    A table with no more rows than that cannot hold such a key: an empty
+    sample is returned, found from the Parquet footers' row counts without
+    reading data. Tables of many files give a file sample; None asks the
+    caller to sample rows.
+    """
+    table = read_table(spark, tables_dir, name)
+    if table.count() <= hot_rows:
+        return table.limit(0), 1.0
+    return sample_table(spark, tables_dir, name, hot_sample_fraction(hot_rows))
