@@ -27,30 +27,66 @@ def ranked_amount() -> Column:
     return F.nanvl(F.col("amount"), F.lit(None).cast("double"))
 
 
+def within_card_order() -> list[Column]:
+    """Terminal ascending, then amount from largest (NaN first, unparsable last)."""
+    return [F.col("terminal_id").asc(), F.col("amount").desc(), *ties()]
+
+
+def smallest_first_order() -> list[Column]:
+    """Amount ascending (NaN after numbers, unparsable last); used within a terminal."""
+    return [F.col("amount").asc_nulls_last(), *ties()]
+
+
+RANKED_AMOUNT = "ranked_amount"
+
+
+def with_ranked_amount(txns: DataFrame) -> DataFrame:
+    """Add ``ranked_amount`` (amount, null for NaN or unparsable) once, so that every
+    window ordering on it shares one sort."""
+    return txns if RANKED_AMOUNT in txns.columns else txns.withColumn(RANKED_AMOUNT, ranked_amount())
+
+
+def largest_first_order() -> list[Column]:
+    """``ranked_amount`` from largest, NaN and unparsable amounts last; used within a terminal.
+    Needs the column from :func:`with_ranked_amount`."""
+    return [F.col(RANKED_AMOUNT).desc_nulls_last(), *ties()]
+
+
+def position_order() -> list[Column]:
+    """Terminal ascending, then amount ascending (NaN after numbers, unparsable last)."""
+    return [F.col("terminal_id").asc(), F.col("amount").asc_nulls_last(), *ties()]
+
+
+def per_terminal(order: list[Column]) -> list[Column]:
+    """A within-terminal order as seen from the whole card: terminal first."""
+    return [F.col("terminal_id").asc(), *order]
+
+
 def number_within_card(txns: DataFrame, name: str = "seq", hot=_DETECT, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """1..n per card, by terminal ascending, then amount from largest (NaN first, as the
     largest value; unparsable amounts last)."""
-    order = [F.col("terminal_id").asc(), F.col("amount").desc(), *ties()]
-    return sequence_rows(txns, ["card_id"], order, name, hot_rows=hot_rows, hot=hot, hot_keys=["card_id"])
+    return sequence_rows(txns, ["card_id"], within_card_order(), name, hot_rows=hot_rows, hot=hot, hot_keys=["card_id"])
 
 
 def rank_smallest_first(txns: DataFrame, name: str = "seq", hot=_DETECT, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """1..n per card and terminal, smallest amount first; NaN after numbers, unparsable amounts last."""
-    order = [F.col("amount").asc_nulls_last(), *ties()]
-    return sequence_rows(txns, ["card_id", "terminal_id"], order, name, hot_rows=hot_rows, hot=hot, hot_keys=["card_id"])
+    return sequence_rows(
+        txns, ["card_id", "terminal_id"], smallest_first_order(), name, hot_rows=hot_rows, hot=hot, hot_keys=["card_id"]
+    )
 
 
 def rank_largest_first(txns: DataFrame, name: str = "seq", hot=_DETECT, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """1..n per card and terminal, largest amount first; NaN and unparsable amounts last."""
-    order = [ranked_amount().desc_nulls_last(), *ties()]
-    return sequence_rows(txns, ["card_id", "terminal_id"], order, name, hot_rows=hot_rows, hot=hot, hot_keys=["card_id"])
+    """1..n per card and terminal, largest amount first; NaN and unparsable amounts last.
+    Adds ``ranked_amount`` as well."""
+    return sequence_rows(
+        with_ranked_amount(txns), ["card_id", "terminal_id"], largest_first_order(), name, hot_rows=hot_rows, hot=hot, hot_keys=["card_id"]
+    )
 
 
 def position_within_card(txns: DataFrame, name: str = "pos", hot=_DETECT, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """1..n per card, by terminal ascending, then amount ascending (NaN after every number,
     unparsable amounts last)."""
-    order = [F.col("terminal_id").asc(), F.col("amount").asc_nulls_last(), *ties()]
-    return sequence_rows(txns, ["card_id"], order, name, hot_rows=hot_rows, hot=hot, hot_keys=["card_id"])
+    return sequence_rows(txns, ["card_id"], position_order(), name, hot_rows=hot_rows, hot=hot, hot_keys=["card_id"])
 
 
 def sort_by_key(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:

@@ -105,16 +105,22 @@ def split_by_hot(df: DataFrame, hot: DataFrame | None, keys: Sequence[str]) -> t
     return cold, hot_rows
 
 
-def with_group_rows(df: DataFrame, keys: Sequence[str], name: str, hot: DataFrame | None) -> DataFrame:
+def with_group_rows(
+    df: DataFrame, keys: Sequence[str], name: str, hot: DataFrame | None, order: Sequence[Column | str] | None = None
+) -> DataFrame:
     """Attach each row's group size as ``name``.
 
-    Ordinary groups count with a window (bounded groups, and the shuffle is
-    shared with a later numbering window on the same keys). Hot groups are
-    counted by an aggregate that combines map-side; its result has one row per
-    hot group and is broadcast back.
+    Ordinary groups count with a window (bounded groups). Given the ``order``
+    that a later numbering window will use (after ``keys``), the count window
+    sorts that way too, so the numbering needs neither a second shuffle nor a
+    second sort. Hot groups are counted by an aggregate that combines
+    map-side; its result has one row per hot group and is broadcast back.
     """
     cold, hot_part = split_by_hot(df, hot, keys)
-    counted = cold.withColumn(name, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    spec = Window.partitionBy(*keys)
+    if order:
+        spec = spec.orderBy(*[_as_col(o) for o in order]).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = cold.withColumn(name, F.count(F.lit(1)).over(spec))
     if hot_part is None:
         return counted
     sizes = hot_part.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

@@ -32,7 +32,14 @@ from ledgerflow.operators.filters import (
     valid_terminal,
 )
 from ledgerflow.operators.groups import concat_by_key
-from ledgerflow.operators.card_order import number_within_card, position_within_card, rank_smallest_first
+from ledgerflow.operators.card_order import (
+    number_within_card,
+    per_terminal,
+    position_within_card,
+    rank_smallest_first,
+    smallest_first_order,
+    within_card_order,
+)
 from ledgerflow.operators.ranking import (
     DEFAULT_HOT_ROWS,
     find_hot_groups,
@@ -127,7 +134,11 @@ def card_history_sizes_from_tables(spark: SparkSession, tables_dir: str) -> Data
 
 
 def _gated(
-    raw: DataFrame, on_malformed: str, hot_rows: int = DEFAULT_HOT_ROWS, hot_sample: HotSample | None = None
+    raw: DataFrame,
+    on_malformed: str,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    hot_sample: HotSample | None = None,
+    order: list | None = None,
 ) -> tuple[DataFrame, DataFrame | None]:
     """Qualifying rows with ``__card_rows``, their card's qualifying count, and
     the table of hot cards (None when no card is hot).
@@ -140,7 +151,7 @@ def _gated(
     sample_cards = transaction_fields(sample.select("line")).where(qualifies_credit(amount=checked_amount("drop")))
     hot = find_hot_groups(sample_cards, ["card_id"], hot_rows, fraction)
     qualifying = transaction_fields(raw).where(qualifies_credit(amount=checked_amount(on_malformed)))
-    return with_group_rows(qualifying, ["card_id"], "__card_rows", hot), hot
+    return with_group_rows(qualifying, ["card_id"], "__card_rows", hot, order), hot
 
 
 def _after_gate(terminal_rule, on_malformed: str):
@@ -165,7 +176,7 @@ def card_sequence(
 
     Columns: txn_id, card_id, seq, terminal_id, amount.
     """
-    counted, hot = _gated(raw, on_malformed, hot_rows, hot_sample)
+    counted, hot = _gated(raw, on_malformed, hot_rows, hot_sample, within_card_order())
     numbered = number_within_card(counted.where(_after_gate(F.lit(True), on_malformed)), hot=hot)
     return numbered.select("txn_id", "card_id", "seq", "terminal_id", "amount")
 
@@ -187,7 +198,7 @@ def credit_ranked_rows(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows the credit terminal ranking numbers (gated, then valid terminals
     only), and the table of hot cards."""
-    counted, hot = _gated(raw, on_malformed, hot_rows, hot_sample)
+    counted, hot = _gated(raw, on_malformed, hot_rows, hot_sample, per_terminal(smallest_first_order()))
     return counted.where(_after_gate(valid_terminal(MIN_TERMINAL_LENGTH), on_malformed)), hot
 
 

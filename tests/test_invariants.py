@@ -50,11 +50,12 @@ def test_staged_equals_direct_sequence(spark, credit_raw, scratch):
         (credit.sort_within_card, "credit_txn_log"),
     ],
 )
-def test_ranking_plans_have_one_shuffle_and_no_python(spark, data_dir, job, table):
+def test_ranking_plans_have_one_shuffle_one_sort_and_no_python(spark, data_dir, job, table):
     df = job(read_table(spark, f"{data_dir}/sf0.01", table))
     df.write.format("noop").mode("overwrite").save()
     plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("Exchange hashpartitioning") + plan.count("Exchange rangepartitioning") == 1
+    assert plan.count("Sort [") == 1
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
