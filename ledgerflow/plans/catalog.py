@@ -71,6 +71,7 @@ STREAMING_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_transit_terminal_rank": streaming.stream_transit_terminal_rank_from_tables,
     "stream_malformed_amounts": streaming.stream_malformed_amounts_from_tables,
     "stream_hourly_card_activity": streaming.stream_hourly_card_activity_from_tables,
+    "stream_card_gate_status": streaming.stream_card_gate_status_from_tables,
 }
 
 FILE_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {

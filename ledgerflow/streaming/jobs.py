@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.fields import first_field, split_fields
 from ledgerflow.functions.text import java_trim, tokens
-from ledgerflow.operators.filters import amount_at_least
+from ledgerflow.operators.filters import amount_at_least, checked_amount, qualifies_credit, valid_terminal
 from ledgerflow.operators.records import tag_and_key, transaction_fields
 from ledgerflow.plans import credit, transit
 from ledgerflow.plans.reconcile import BANK, EXPECTED_ROWS, LEDGER
@@ -132,6 +132,35 @@ def word_counts(spark: SparkSession, target: str) -> DataFrame:
     return current_rows(read_batches(spark, target, "word STRING, n BIGINT, present BOOLEAN"), ["word"])
 
 
+def stream_card_gate_status(spark: SparkSession, source: DataFrame, target: str, checkpoint: str, once: bool = True):
+    """Per-card row, qualifying and rankable counts kept in Spark's streaming state;
+    each batch publishes the cards it changed. A malformed amount stops the stream
+    naming the line."""
+    txns = transaction_fields(source).withColumn("__amount", checked_amount("fail"))
+    qualifies = qualifies_credit(amount="__amount")
+    rankable = qualifies & F.coalesce(valid_terminal(), F.lit(False))
+    counts = txns.groupBy("card_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(qualifies.cast("bigint")).alias("n_qualifying"),
+        F.sum(rankable.cast("bigint")).alias("n_valid"),
+    )
+    return _run(counts.writeStream.outputMode("update").foreachBatch(_changelog_sink(target)), checkpoint, once)
+
+
+def card_gate_statuses(spark: SparkSession, target: str) -> DataFrame:
+    """Current gate status per card: rows, qualifying rows, the gate, and the rows the ranking keeps."""
+    schema = "card_id STRING, n_rows BIGINT, n_qualifying BIGINT, n_valid BIGINT, present BOOLEAN"
+    counts = current_rows(read_batches(spark, target, schema), ["card_id"])
+    passes = F.col("n_qualifying") > credit.GATE_MORE_THAN
+    return counts.select(
+        "card_id",
+        "n_rows",
+        "n_qualifying",
+        passes.alias("passes"),
+        F.when(passes, F.col("n_valid")).otherwise(F.lit(0)).cast("bigint").alias("n_ranked"),
+    )
+
+
 EVENT_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
@@ -291,6 +320,12 @@ def stream_word_count_from_tables(spark: SparkSession, tables_dir: str) -> DataF
     return word_counts(spark, p["out"])
 
 
+def stream_card_gate_status_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = _fresh(spark, "gate-status")
+    stream_card_gate_status(spark, stream_table(spark, tables_dir, "credit_txn_log"), p["out"], p["checkpoint"])
+    return card_gate_statuses(spark, p["out"])
+
+
 def stream_hourly_card_activity_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _fresh(spark, "hourly")
     stream_hourly_card_activity(spark, stream_table(spark, tables_dir, "credit_txn_log"), p["out"], p["checkpoint"])
