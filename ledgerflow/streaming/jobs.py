@@ -9,13 +9,15 @@ Two patterns are used:
 
 * Spark's own streaming operators where they state the job: a stateless
   filter into a file sink (``stream_malformed_amounts``), and stateful
-  aggregations (``stream_word_count``, ``stream_hourly_card_activity``) whose
-  state Spark checkpoints.
+  aggregations (``stream_word_count``, ``stream_card_gate_status``,
+  ``stream_hourly_card_activity``) whose state Spark checkpoints; each batch
+  publishes the keys it changed.
 * Re-computation of touched keys where a key's whole result changes when one
   row arrives (sequencing, ranking, histories, pairing): each batch appends
   its rows to a row table, then recomputes the batch job for the keys it
   touched only, by a semi-join of the row table with those keys, and writes a
-  new version of those keys.
+  new version of those keys. ``ingest_landed_lines`` uses the same row table
+  idea to skip places loaded before.
 """
 
 from __future__ import annotations
@@ -43,7 +45,6 @@ from ledgerflow.streaming.versioned import (
 )
 
 
-
 # Hash buckets of the row tables; a batch reads back only the buckets it touches.
 ROW_BUCKETS = 64
 
