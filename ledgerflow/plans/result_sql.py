@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(query: str) -> str | None:
+def result_sql(query: str) -> str | None:
     """The SQL text for ``query``, or None when the job has no SQL statement."""
     path = resources.files("ledgerflow.plans").joinpath(f"{query}.sql")
     return path.read_text(encoding="utf-8") if path.is_file() else None

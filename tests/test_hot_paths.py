@@ -6,7 +6,7 @@ import pytest
 
 from compare import diff, rows_of_duckdb, rows_of_spark
 from ledgerflow.plans import credit, reconcile, transit
-from ledgerflow.plans.reference_sql import reference_sql
+from ledgerflow.plans.result_sql import result_sql
 from ledgerflow.sources.tables import read_table
 
 JOBS = {
@@ -23,7 +23,7 @@ def test_hot_cards_numbered_like_the_sql(spark, data_dir, name):
     job, table = JOBS[name]
     tables = f"{data_dir}/sf0.01"
     got = rows_of_spark(job(read_table(spark, tables, table), hot_rows=100))
-    want = rows_of_duckdb(tables, reference_sql(name))
+    want = rows_of_duckdb(tables, result_sql(name))
     assert got == want, diff(got, want)
 
 
@@ -43,4 +43,4 @@ def test_hot_cards_found_from_a_file_sample(spark, data_dir, scratch):
     assert hot is not None and "6299000000000001" in [r.card_id for r in hot.collect()]
     stored = read_table(spark, scratch, "credit_txn_log")
     got = rows_of_spark(credit.card_sequence(stored, hot_rows=500, hot_sample=sample))
-    assert got == rows_of_duckdb(f"{data_dir}/sf0.01", reference_sql("card_sequence"))
+    assert got == rows_of_duckdb(f"{data_dir}/sf0.01", result_sql("card_sequence"))
