@@ -162,13 +162,15 @@ def sequence_rows(
 
 
 def range_partitions(spark, estimated_rows: int | None, rows_per_task: int) -> int:
-    """Tasks for the hot rows: about ``rows_per_task`` rows each, at least the
-    session's shuffle partitions, at most sixteen times as many."""
+    """Tasks for the hot rows: about half of ``rows_per_task`` rows each by the
+    estimate (room for an estimate from a sample that fell short), at most
+    sixteen times the session's shuffle partitions; the session's shuffle
+    partitions when there is no estimate."""
     base = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if not estimated_rows:
         return base
-    wanted = -(-int(estimated_rows) // max(rows_per_task, 1))
-    return max(base, min(wanted, 16 * base))
+    wanted = 2 * -(-int(estimated_rows) // max(rows_per_task, 1))
+    return max(1, min(wanted, 16 * base))
 
 
 def _number_large_groups(

@@ -47,3 +47,13 @@ def test_group_count_equals_count_window(spark, hot_rows):
     got = with_group_count(df, ["card"], "n", hot_rows=hot_rows)
     want = df.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("card")))
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_range_split_sized_from_the_estimate(spark):
+    from ledgerflow.operators.ranking import range_partitions
+
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert range_partitions(spark, None, 1000) == base
+    assert range_partitions(spark, 1, 1000) == 2
+    assert range_partitions(spark, 10_000, 1000) == 20
+    assert range_partitions(spark, 10**12, 1000) == 16 * base
