@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.fields import first_field
-from ledgerflow.functions.guards import fail_with
 from ledgerflow.operators.filters import (
     MIN_AMOUNT,
     MIN_TERMINAL_LENGTH,
@@ -133,6 +132,11 @@ def card_history_sizes_from_tables(spark: SparkSession, tables_dir: str) -> Data
 # ---------------------------------------------------------------- gate
 
 
+# Ties in the ranking jobs are broken by txn_id alone: rows still tied are
+# alike in every output column, so the raw line stays out of the shuffle.
+RANK_TIES = ("txn_id",)
+
+
 def _gated(
     raw: DataFrame,
     on_malformed: str,
@@ -143,6 +147,9 @@ def _gated(
     """Qualifying rows with ``__card_rows``, their card's qualifying count, and
     the table of hot cards (None when no card is hot).
 
+    Only the columns the ranking jobs output travel on, plus ``__problem``: the
+    failure message of a row without a terminal field, null for other rows.
+
     Hot cards are looked for in ``hot_sample`` (lines and the fraction of the
     table they are), by default a row sample of ``raw``. Its rows are only
     counted, never checked, so a malformed amount in the sample fails nothing.
@@ -151,7 +158,11 @@ def _gated(
     sample_cards = transaction_fields(sample.select("line")).where(qualifies_credit(amount=checked_amount("drop")))
     hot = find_hot_groups(sample_cards, ["card_id"], hot_rows, fraction)
     qualifying = transaction_fields(raw).where(qualifies_credit(amount=checked_amount(on_malformed)))
-    return with_group_rows(qualifying, ["card_id"], "__card_rows", hot, order), hot
+    problem = F.when(
+        F.col("terminal_id").isNull(), F.concat(F.lit("missing terminal field in line: "), F.col("line"))
+    )
+    slim = qualifying.select("card_id", "txn_id", "amount", "terminal_id", problem.alias("__problem"))
+    return with_group_rows(slim, ["card_id"], "__card_rows", hot, order), hot
 
 
 def _after_gate(terminal_rule, on_malformed: str):
@@ -162,10 +173,7 @@ def _after_gate(terminal_rule, on_malformed: str):
     """
     below = F.col("__card_rows") <= F.lit(GATE_MORE_THAN)
     no_terminal = F.col("terminal_id").isNull()
-    if on_malformed == "drop":
-        on_missing = F.lit(False)
-    else:
-        on_missing = fail_with("missing terminal field in line")
+    on_missing = F.lit(False) if on_malformed == "drop" else F.raise_error(F.col("__problem"))
     return F.when(below, F.lit(False)).when(no_terminal, on_missing).otherwise(terminal_rule)
 
 
@@ -176,8 +184,8 @@ def card_sequence(
 
     Columns: txn_id, card_id, seq, terminal_id, amount.
     """
-    counted, hot = _gated(raw, on_malformed, hot_rows, hot_sample, within_card_order())
-    numbered = number_within_card(counted.where(_after_gate(F.lit(True), on_malformed)), hot=hot)
+    counted, hot = _gated(raw, on_malformed, hot_rows, hot_sample, within_card_order(RANK_TIES))
+    numbered = number_within_card(counted.where(_after_gate(F.lit(True), on_malformed)), hot=hot, tie=RANK_TIES)
     return numbered.select("txn_id", "card_id", "seq", "terminal_id", "amount")
 
 
@@ -198,7 +206,7 @@ def credit_ranked_rows(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows the credit terminal ranking numbers (gated, then valid terminals
     only), and the table of hot cards."""
-    counted, hot = _gated(raw, on_malformed, hot_rows, hot_sample, per_terminal(smallest_first_order()))
+    counted, hot = _gated(raw, on_malformed, hot_rows, hot_sample, per_terminal(smallest_first_order(RANK_TIES)))
     return counted.where(_after_gate(valid_terminal(MIN_TERMINAL_LENGTH), on_malformed)), hot
 
 
@@ -210,7 +218,7 @@ def credit_terminal_rank(
     Columns: txn_id, terminal_id, card_id, seq, amount.
     """
     ranked, hot = credit_ranked_rows(raw, on_malformed, hot_rows, hot_sample)
-    numbered = rank_smallest_first(ranked, hot=hot)
+    numbered = rank_smallest_first(ranked, hot=hot, tie=RANK_TIES)
     return numbered.select("txn_id", "terminal_id", "card_id", "seq", "amount")
 
 
