@@ -30,7 +30,7 @@ from ledgerflow.operators.filters import (
     qualifies_credit,
     valid_terminal,
 )
-from ledgerflow.operators.groups import concat_by_key
+from ledgerflow.operators.groups import concat_by_key, with_group_count
 from ledgerflow.operators.card_order import (
     number_within_card,
     per_terminal,
@@ -232,7 +232,7 @@ def credit_terminal_rank_lenient_from_tables(spark: SparkSession, tables_dir: st
     )
 
 
-def lenient_drops(raw: DataFrame) -> DataFrame:
+def lenient_drops(raw: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """What the lenient sequencing and ranking jobs drop, with the reason.
 
     Malformed amounts are dropped before qualifying; qualifying rows without a
@@ -240,12 +240,10 @@ def lenient_drops(raw: DataFrame) -> DataFrame:
     """
     malformed = dropped_payments(raw).select("line", "reason")
     qualifying = transaction_fields(raw).where(qualifies_credit(amount=checked_amount("drop")))
-    counts = qualifying.groupBy("card_id").agg(F.count(F.lit(1)).alias("__card_rows"))
-    missing_terminal = (
-        qualifying.join(counts, "card_id")
-        .where((F.col("__card_rows") > GATE_MORE_THAN) & F.col("terminal_id").isNull())
-        .select("line", F.lit("missing_terminal").alias("reason"))
-    )
+    counted = with_group_count(qualifying, ["card_id"], "__card_rows", hot_rows)
+    missing_terminal = counted.where(
+        (F.col("__card_rows") > GATE_MORE_THAN) & F.col("terminal_id").isNull()
+    ).select("line", F.lit("missing_terminal").alias("reason"))
     return malformed.unionByName(missing_terminal)
 
 
