@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.fields import first_field, split_fields
 from ledgerflow.functions.text import java_trim, tokens
 from ledgerflow.operators.filters import amount_at_least, checked_amount, qualifies_credit, valid_terminal
+from ledgerflow.operators.groups import filter_unpaired
 from ledgerflow.operators.records import tag_and_key, transaction_fields
 from ledgerflow.plans import credit, transit
 from ledgerflow.plans.reconcile import BANK, EXPECTED_ROWS, LEDGER
@@ -276,10 +277,9 @@ def terminal_ranks(spark, target):
 
 
 def _unpaired_for_keys(lines: DataFrame) -> DataFrame:
-    tag, key_col, _ = tag_and_key("line")
+    tag, _, _ = tag_and_key("line")
     rows = lines.select(tag.alias("tag"), "key", "line").where(F.col("tag").isin(BANK, LEDGER))
-    counts = rows.groupBy("key").agg(F.count(F.lit(1)).alias("__n"))
-    return rows.join(counts, "key").where(F.col("__n") != EXPECTED_ROWS).select("key", "tag", "line")
+    return filter_unpaired(rows, ["key"], EXPECTED_ROWS).select("key", "tag", "line")
 
 
 def stream_unpaired_records(spark, source, rows_root, target, checkpoint, once=True):
