@@ -93,7 +93,7 @@ def ingest_landed_lines(
         )
         seen = loaded.select("src_file", "byte_offset", "bucket")
         fresh = new.join(seen, ["bucket", "src_file", "byte_offset"], "left_anti")
-        fresh.write.mode("overwrite").partitionBy("bucket").parquet(batch_path(target, batch_id))
+        fresh.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(batch_path(target, batch_id))
 
     return _run(source.writeStream.foreachBatch(load), checkpoint, once)
 
@@ -218,7 +218,8 @@ def _recompute_touched(
         keyed = batch.select(key_column.alias(key), "line").withColumn(
             "bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
         )
-        keyed.write.mode("overwrite").partitionBy("bucket").parquet(batch_path(rows_root, batch_id))
+        # One writer per bucket: a file per bucket and batch, not one per task and bucket.
+        keyed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(batch_path(rows_root, batch_id))
         this_batch = spark.read.schema(schema).parquet(batch_path(rows_root, batch_id))
         touched_buckets = [r.bucket for r in this_batch.select("bucket").distinct().collect()]
         so_far = read_batches(spark, rows_root, schema, through=batch_id).where(F.col("bucket").isin(touched_buckets))
