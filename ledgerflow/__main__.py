@@ -1,6 +1,7 @@
 """Run a job from the command line.
 
     python -m ledgerflow <job> <tables_dir> <new_output_folder>
+    python -m ledgerflow --text <job> <folder_of_text_files> <new_output_folder>
     python -m ledgerflow --list
 """
 
@@ -9,7 +10,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from ledgerflow.plans.catalog import JOBS, run_job
+from ledgerflow.plans.catalog import JOBS, TEXT_JOBS, run_job, run_text_job
 from ledgerflow.session import local_session
 
 EXTRA_JOBS = ("staged_card_sequence", "quarantine_transit_lines", "upsert_card_history")
@@ -22,6 +23,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("out", nargs="?", help="new output folder; must not exist")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     parser.add_argument("--master", default=None, help="run on a local master, e.g. 'local[8]'")
+    parser.add_argument(
+        "--text", action="store_true", help="read the input as a folder of plain text lines instead of landing tables"
+    )
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(sorted([*JOBS, *EXTRA_JOBS])))
@@ -36,7 +40,12 @@ def main(argv: list[str] | None = None) -> int:
         from pyspark.sql import SparkSession
 
         spark = SparkSession.builder.appName(f"ledgerflow-{args.job}").getOrCreate()
-    run_job(spark, args.job, args.tables_dir, args.out)
+    if args.text:
+        if args.job not in TEXT_JOBS and args.job != "staged_card_sequence":
+            parser.error(f"{args.job!r} needs landing tables; text input serves: {', '.join(sorted(TEXT_JOBS))}")
+        run_text_job(spark, args.job, args.tables_dir, args.out)
+    else:
+        run_job(spark, args.job, args.tables_dir, args.out)
     return 0
 
 

@@ -122,6 +122,38 @@ WRITERS = {
 }
 
 
+# Jobs that read only the line, and so also run over a folder of plain text files.
+TEXT_JOBS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "word_count": words.word_count,
+    "unpaired_records": reconcile.unpaired_records,
+    "card_history": credit.card_history,
+    "card_sequence": credit.card_sequence,
+    "credit_terminal_rank": credit.credit_terminal_rank,
+    "transit_terminal_rank": transit.transit_terminal_rank,
+}
+
+
+def read_text_input(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of every text file under ``path``, shaped like a landing table
+    (``byte_offset`` is not known for plain text and stays null)."""
+    return spark.read.text(path).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("src_file"),
+        F.lit(None).cast("bigint").alias("byte_offset"),
+    )
+
+
+def run_text_job(spark: SparkSession, name: str, text_dir: str, out: str) -> None:
+    """Run job ``name`` over a folder of plain text lines and store it in the new folder ``out``."""
+    raw = read_text_input(spark, text_dir)
+    if name == "staged_card_sequence":
+        history.staged_card_sequence(spark, raw, out)
+        return
+    WRITERS.get(name, _write_parquet)(TEXT_JOBS[name](raw), out)
+    if name == "transit_terminal_rank":
+        transit.transit_rank_report(raw).write.mode("errorifexists").parquet(out + "_report")
+
+
 def run_job(spark: SparkSession, name: str, tables_dir: str, out: str) -> None:
     """Run job ``name`` over the tables in ``tables_dir`` and store it in the new folder ``out``.
 

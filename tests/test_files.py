@@ -103,3 +103,21 @@ def test_command_line_lists_and_runs_jobs(spark, data_dir, scratch, capsys):
     assert lines and all(line.endswith("\t") for line in lines)
     keys = [line[1:].split(",")[0].rstrip("\t") for line in lines]
     assert keys == sorted(keys, key=lambda k: k.encode("utf-8"))
+
+
+def test_jobs_run_over_plain_text_files(spark, scratch):
+    from ledgerflow.__main__ import main
+
+    folder = os.path.join(scratch, "in")
+    os.makedirs(folder)
+    # Payment lines made up for the test, split over two text files.
+    with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8") as fh:
+        fh.write("A,t01,30,T01\nA,t02,10,T01\nA,t03,100,T01\n")
+    with open(os.path.join(folder, "b.txt"), "w", encoding="utf-8") as fh:
+        fh.write("A,t04,20,T02\nA,t05,9.99,T01\nB,t06,50,T01\n")
+    out = os.path.join(scratch, "seq")
+    assert main(["--text", "card_sequence", folder, out, "--master", "local[2]"]) == 0
+    assert _folder_lines(out) == ["t01,A,2\t", "t02,A,3\t", "t03,A,1\t", "t04,A,4\t"]
+    words_out = os.path.join(scratch, "wc")
+    assert main(["--text", "word_count", folder, words_out, "--master", "local[2]"]) == 0
+    assert len(_folder_lines(words_out)) == 6
