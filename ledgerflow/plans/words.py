@@ -59,7 +59,9 @@ def top_words(lines: DataFrame, limit: int = 100) -> DataFrame:
     Columns: rank, word, n. The top-k is taken per task before a single merge.
     """
     top = word_count(lines).orderBy(F.col("n").desc(), F.col("word").asc()).limit(limit)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("word").asc())))
+    # At most ``limit`` rows reach this window, so one partition holds them.
+    whole = Window.partitionBy(F.lit(1)).orderBy(F.col("n").desc(), F.col("word").asc())
+    ranked = top.withColumn("rank", F.row_number().over(whole))
     return ranked.select(F.col("rank").cast("int"), "word", "n")
 
 
