@@ -65,7 +65,8 @@ def find_hot_groups(
     max_groups: int = DEFAULT_MAX_HOT_GROUPS,
 ) -> DataFrame | None:
     """The groups with more than ``hot_rows`` rows, as a table of keys with an
-    estimate of their rows (``__est_rows``), or None when there are none.
+    estimate of their rows (``__est_rows``) and a lower bound of them
+    (``__min_rows``, the rows seen in the sample), or None when there are none.
     Runs one job.
 
     ``sample`` holds about ``fraction`` of the rows (all of them by default).
@@ -80,10 +81,14 @@ def find_hot_groups(
         F.col("__sampled_rows") > threshold
     )
     top = sizes.orderBy(F.col("__sampled_rows").desc()).limit(max_groups)
-    rows = top.select(*keys, (F.col("__sampled_rows") / F.lit(fraction)).cast("bigint").alias("__est_rows")).collect()
+    rows = top.select(
+        *keys,
+        (F.col("__sampled_rows") / F.lit(fraction)).cast("bigint").alias("__est_rows"),
+        F.col("__sampled_rows").alias("__min_rows"),
+    ).collect()
     if not rows:
         return None
-    schema = sample.select(*keys).schema.add("__est_rows", LongType())
+    schema = sample.select(*keys).schema.add("__est_rows", LongType()).add("__min_rows", LongType())
     return sample.sparkSession.createDataFrame(rows, schema)
 
 
@@ -106,15 +111,25 @@ def split_by_hot(df: DataFrame, hot: DataFrame | None, keys: Sequence[str]) -> t
 
 
 def with_group_rows(
-    df: DataFrame, keys: Sequence[str], name: str, hot: DataFrame | None, order: Sequence[Column | str] | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    name: str,
+    hot: DataFrame | None,
+    order: Sequence[Column | str] | None = None,
+    at_least: int | None = None,
 ) -> DataFrame:
     """Attach each row's group size as ``name``.
 
     Ordinary groups count with a window (bounded groups). Given the ``order``
     that a later numbering window will use (after ``keys``), the count window
     sorts that way too, so the numbering needs neither a second shuffle nor a
-    second sort. Hot groups are counted by an aggregate that combines
-    map-side; its result has one row per hot group and is broadcast back.
+    second sort.
+
+    Hot groups are counted by an aggregate that combines map-side; its result
+    has one row per hot group and is broadcast back. When the caller only
+    compares the size with thresholds up to ``at_least`` and every hot group's
+    sampled rows already exceed it, hot groups get that lower bound instead,
+    which decides every such comparison and saves a pass over the rows.
     """
     cold, hot_part = split_by_hot(df, hot, keys)
     spec = Window.partitionBy(*keys)
@@ -123,10 +138,15 @@ def with_group_rows(
     counted = cold.withColumn(name, F.count(F.lit(1)).over(spec))
     if hot_part is None:
         return counted
-    sizes = hot_part.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-    small = F.broadcast(_prefixed(sizes, keys))
-    hot_counted = hot_part.join(small, _key_condition(hot_part, small, keys), "inner").drop(*[f"__hot_{k}" for k in keys])
-    return counted.unionByName(hot_counted)
+    if at_least is not None and "__min_rows" in hot.columns and hot.agg(F.min("__min_rows")).first()[0] > at_least:
+        sizes = hot.select(*keys, F.col("__min_rows").alias(name))
+        small = F.broadcast(_prefixed(sizes, keys))
+        hot_counted = df.join(small, _key_condition(df, small, keys), "inner")
+    else:
+        sizes = hot_part.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+        small = F.broadcast(_prefixed(sizes, keys))
+        hot_counted = hot_part.join(small, _key_condition(hot_part, small, keys), "inner")
+    return counted.unionByName(hot_counted.drop(*[f"__hot_{k}" for k in keys]))
 
 
 def sequence_rows(

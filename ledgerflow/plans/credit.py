@@ -162,7 +162,7 @@ def _gated(
         F.col("terminal_id").isNull(), F.concat(F.lit("missing terminal field in line: "), F.col("line"))
     )
     slim = qualifying.select("card_id", "txn_id", "amount", "terminal_id", problem.alias("__problem"))
-    return with_group_rows(slim, ["card_id"], "__card_rows", hot, order), hot
+    return with_group_rows(slim, ["card_id"], "__card_rows", hot, order, at_least=GATE_MORE_THAN), hot
 
 
 def _after_gate(terminal_rule, on_malformed: str):
