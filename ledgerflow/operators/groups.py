@@ -13,7 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.ranking import DEFAULT_HOT_ROWS, find_hot_groups, sample_for_hot_groups, with_group_rows
+from ledgerflow.operators.ranking import (
+    DEFAULT_HOT_ROWS,
+    HOT_FLAG,
+    find_hot_groups,
+    sample_for_hot_groups,
+    with_group_rows,
+)
 
 
 def count_by_key(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
@@ -50,7 +56,8 @@ def with_group_count(
     """
     sample, fraction = hot_sample or sample_for_hot_groups(df, hot_rows)
     hot = find_hot_groups(sample, keys, hot_rows, fraction)
-    return with_group_rows(df, keys, name, hot)
+    counted = with_group_rows(df, keys, name, hot)
+    return counted.drop(HOT_FLAG) if HOT_FLAG in counted.columns else counted
 
 
 def filter_group_size(df: DataFrame, keys: Sequence[str], more_than: int, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:

@@ -33,6 +33,8 @@ DEFAULT_MAX_HOT_GROUPS = 10_000
 SAMPLED_ROWS_PER_HOT_GROUP = 1_000
 
 _DETECT = "detect"
+# Column marking rows of hot groups after with_group_rows (absent when none is hot).
+HOT_FLAG = "__in_hot_group"
 
 
 def _as_col(c: Column | str) -> Column:
@@ -138,6 +140,10 @@ def with_group_rows(
     counted = cold.withColumn(name, F.count(F.lit(1)).over(spec))
     if hot_part is None:
         return counted
+    # A constant flag per branch: a later split on it (see sequence_rows) is
+    # folded by the optimizer, which prunes the other branch instead of
+    # recomputing it.
+    counted = counted.withColumn(HOT_FLAG, F.lit(False))
     if at_least is not None and "__min_rows" in hot.columns and hot.agg(F.min("__min_rows")).first()[0] > at_least:
         sizes = hot.select(*keys, F.col("__min_rows").alias(name))
         small = F.broadcast(_prefixed(sizes, keys))
@@ -146,7 +152,8 @@ def with_group_rows(
         sizes = hot_part.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
         small = F.broadcast(_prefixed(sizes, keys))
         hot_counted = hot_part.join(small, _key_condition(hot_part, small, keys), "inner")
-    return counted.unionByName(hot_counted.drop(*[f"__hot_{k}" for k in keys]))
+    hot_counted = hot_counted.drop(*[f"__hot_{k}" for k in keys]).withColumn(HOT_FLAG, F.lit(True))
+    return counted.unionByName(hot_counted)
 
 
 def sequence_rows(
@@ -168,11 +175,14 @@ def sequence_rows(
     keys = list(keys)
     hot_keys = list(hot_keys) if hot_keys is not None else keys
     order = [_as_col(o) for o in order]
-    original = df.columns
+    original = [c for c in df.columns if c != HOT_FLAG]
     if isinstance(hot, str):
         sample, fraction = sample_for_hot_groups(df, hot_rows)
         hot = find_hot_groups(sample, hot_keys, hot_rows, fraction)
-    cold, hot_part = split_by_hot(df, hot, hot_keys)
+    if HOT_FLAG in df.columns:
+        cold, hot_part = df.where(~F.col(HOT_FLAG)).drop(HOT_FLAG), df.where(F.col(HOT_FLAG)).drop(HOT_FLAG)
+    else:
+        cold, hot_part = split_by_hot(df, hot, hot_keys)
     numbered = cold.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     if hot_part is None:
         return numbered
