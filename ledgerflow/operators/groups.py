@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.ranking import (
     DEFAULT_HOT_ROWS,
     HOT_FLAG,
+    HotKeySample,
     find_hot_groups,
     sample_for_hot_groups,
     with_group_rows,
@@ -47,15 +48,15 @@ def with_group_count(
     keys: Sequence[str],
     name: str,
     hot_rows: int = DEFAULT_HOT_ROWS,
-    hot_sample: tuple[DataFrame, float] | None = None,
+    hot_sample: HotKeySample | None = None,
 ) -> DataFrame:
     """Attach, to every row, the number of rows of its group.
 
-    Large groups are looked for in ``hot_sample`` (rows shaped like ``df`` and
-    the fraction of ``df`` they are), by default a row sample of ``df``.
+    Large groups are looked for in ``hot_sample`` (rows shaped like ``df``), by
+    default a row sample of ``df``.
     """
-    sample, fraction = hot_sample or sample_for_hot_groups(df, hot_rows)
-    hot = find_hot_groups(sample, keys, hot_rows, fraction)
+    sample = hot_sample or sample_for_hot_groups(df, hot_rows)
+    hot = find_hot_groups(sample.rows, keys, sample.hot_rows, sample.fraction)
     counted = with_group_rows(df, keys, name, hot)
     return counted.drop(HOT_FLAG) if HOT_FLAG in counted.columns else counted
 
@@ -70,7 +71,7 @@ def filter_unpaired(
     keys: Sequence[str],
     expected: int = 2,
     hot_rows: int = DEFAULT_HOT_ROWS,
-    hot_sample: tuple[DataFrame, float] | None = None,
+    hot_sample: HotKeySample | None = None,
 ) -> DataFrame:
     """Keep every row, repeats included, of the groups whose size is not ``expected``."""
     counted = with_group_count(df, keys, "__n", hot_rows, hot_sample)

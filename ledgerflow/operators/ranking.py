@@ -20,6 +20,7 @@ the share alone. The operators here therefore route each group by its size:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -94,12 +95,32 @@ def find_hot_groups(
     return sample.sparkSession.createDataFrame(rows, schema)
 
 
-def sample_for_hot_groups(df: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, seed: int = 17) -> tuple[DataFrame, float]:
-    """A row sample of ``df`` for :func:`find_hot_groups`, and its fraction."""
+class HotKeySample(NamedTuple):
+    """Where to look for hot groups: ``rows`` are about ``fraction`` of the
+    input, and a group counts as hot above ``hot_rows`` rows."""
+
+    rows: DataFrame
+    fraction: float
+    hot_rows: int
+
+
+def sample_for_hot_groups(df: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, seed: int = 17) -> HotKeySample:
+    """A row sample of ``df`` for :func:`find_hot_groups`."""
     fraction = hot_sample_fraction(hot_rows)
     if fraction >= 1.0:
-        return df, 1.0
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed), fraction
+        return HotKeySample(df, 1.0, hot_rows)
+    return HotKeySample(df.sample(withReplacement=False, fraction=fraction, seed=seed), fraction, hot_rows)
+
+
+def split_rows_by_hot(df: DataFrame, hot: DataFrame, route: Column, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of ordinary and of hot groups, routed by ``route`` (an expression of
+    ``df`` equal to the hot table's ``key``) before anything else is computed,
+    so each branch parses only its own rows. ``route`` must not be null."""
+    small = F.broadcast(hot.select(F.col(key).alias("__route")))
+    keyed = df.withColumn("__route", route)
+    cold = keyed.join(small, "__route", "left_anti").drop("__route")
+    hot_rows = keyed.join(small, "__route", "left_semi").drop("__route")
+    return cold, hot_rows
 
 
 def split_by_hot(df: DataFrame, hot: DataFrame | None, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -120,7 +141,22 @@ def with_group_rows(
     order: Sequence[Column | str] | None = None,
     at_least: int | None = None,
 ) -> DataFrame:
-    """Attach each row's group size as ``name``.
+    """Attach each row's group size as ``name``; see :func:`count_split_groups`."""
+    cold, hot_part = split_by_hot(df, hot, keys)
+    return count_split_groups(cold, hot_part, keys, name, hot, order, at_least)
+
+
+def count_split_groups(
+    cold: DataFrame,
+    hot_part: DataFrame | None,
+    keys: Sequence[str],
+    name: str,
+    hot: DataFrame | None,
+    order: Sequence[Column | str] | None = None,
+    at_least: int | None = None,
+) -> DataFrame:
+    """Attach each row's group size as ``name``, given the rows of ordinary
+    groups and those of hot groups.
 
     Ordinary groups count with a window (bounded groups). Given the ``order``
     that a later numbering window will use (after ``keys``), the count window
@@ -133,7 +169,6 @@ def with_group_rows(
     sampled rows already exceed it, hot groups get that lower bound instead,
     which decides every such comparison and saves a pass over the rows.
     """
-    cold, hot_part = split_by_hot(df, hot, keys)
     spec = Window.partitionBy(*keys)
     if order:
         spec = spec.orderBy(*[_as_col(o) for o in order]).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -146,12 +181,10 @@ def with_group_rows(
     counted = counted.withColumn(HOT_FLAG, F.lit(False))
     if at_least is not None and "__min_rows" in hot.columns and hot.agg(F.min("__min_rows")).first()[0] > at_least:
         sizes = hot.select(*keys, F.col("__min_rows").alias(name))
-        small = F.broadcast(_prefixed(sizes, keys))
-        hot_counted = df.join(small, _key_condition(df, small, keys), "inner")
     else:
         sizes = hot_part.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-        small = F.broadcast(_prefixed(sizes, keys))
-        hot_counted = hot_part.join(small, _key_condition(hot_part, small, keys), "inner")
+    small = F.broadcast(_prefixed(sizes, keys))
+    hot_counted = hot_part.join(small, _key_condition(hot_part, small, keys), "inner")
     hot_counted = hot_counted.drop(*[f"__hot_{k}" for k in keys]).withColumn(HOT_FLAG, F.lit(True))
     return counted.unionByName(hot_counted)
 
@@ -177,8 +210,8 @@ def sequence_rows(
     order = [_as_col(o) for o in order]
     original = [c for c in df.columns if c != HOT_FLAG]
     if isinstance(hot, str):
-        sample, fraction = sample_for_hot_groups(df, hot_rows)
-        hot = find_hot_groups(sample, hot_keys, hot_rows, fraction)
+        sample = sample_for_hot_groups(df, hot_rows)
+        hot = find_hot_groups(sample.rows, hot_keys, sample.hot_rows, sample.fraction)
     if HOT_FLAG in df.columns:
         cold, hot_part = df.where(~F.col(HOT_FLAG)).drop(HOT_FLAG), df.where(F.col(HOT_FLAG)).drop(HOT_FLAG)
     else:

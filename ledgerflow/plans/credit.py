@@ -41,9 +41,11 @@ from ledgerflow.operators.card_order import (
 )
 from ledgerflow.operators.ranking import (
     DEFAULT_HOT_ROWS,
+    HotKeySample,
+    count_split_groups,
     find_hot_groups,
     sample_for_hot_groups,
-    with_group_rows,
+    split_rows_by_hot,
 )
 from ledgerflow.operators.records import transaction_fields
 from ledgerflow.operators.sketches import frequent_items
@@ -51,8 +53,6 @@ from ledgerflow.sources.tables import hot_key_sample, read_table
 
 GATE_MORE_THAN = 3
 TABLE = "credit_txn_log"
-# Lines to look for hot cards in, and the fraction of the table they are.
-HotSample = tuple[DataFrame, float]
 
 
 def _credit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,28 +141,38 @@ def _gated(
     raw: DataFrame,
     on_malformed: str,
     hot_rows: int = DEFAULT_HOT_ROWS,
-    hot_sample: HotSample | None = None,
+    hot_sample: HotKeySample | None = None,
     order: list | None = None,
-) -> tuple[DataFrame, DataFrame | None]:
-    """Qualifying rows with ``__card_rows``, their card's qualifying count, and
-    the table of hot cards (None when no card is hot).
+) -> tuple[DataFrame, DataFrame | None, int]:
+    """Qualifying rows with ``__card_rows``, their card's qualifying count; the
+    table of hot cards (None when no card is hot); and the hot-size threshold.
 
     Only the columns the ranking jobs output travel on, plus ``__problem``: the
     failure message of a row without a terminal field, null for other rows.
 
-    Hot cards are looked for in ``hot_sample`` (lines and the fraction of the
-    table they are), by default a row sample of ``raw``. Its rows are only
-    counted, never checked, so a malformed amount in the sample fails nothing.
+    Hot cards are looked for in ``hot_sample``, by default a row sample of
+    ``raw``; its rows are only counted, never checked, so a malformed amount in
+    the sample fails nothing. Lines are routed to the hot or the ordinary
+    branch by their first field before they are parsed.
     """
-    sample, fraction = hot_sample or sample_for_hot_groups(raw.select("line"), hot_rows)
-    sample_cards = transaction_fields(sample.select("line")).where(qualifies_credit(amount=checked_amount("drop")))
-    hot = find_hot_groups(sample_cards, ["card_id"], hot_rows, fraction)
-    qualifying = transaction_fields(raw).where(qualifies_credit(amount=checked_amount(on_malformed)))
-    problem = F.when(
-        F.col("terminal_id").isNull(), F.concat(F.lit("missing terminal field in line: "), F.col("line"))
-    )
-    slim = qualifying.select("card_id", "txn_id", "amount", "terminal_id", problem.alias("__problem"))
-    return with_group_rows(slim, ["card_id"], "__card_rows", hot, order, at_least=GATE_MORE_THAN), hot
+    sample = hot_sample or sample_for_hot_groups(raw.select("line"), hot_rows)
+    sample_cards = transaction_fields(sample.rows.select("line")).where(qualifies_credit(amount=checked_amount("drop")))
+    hot = find_hot_groups(sample_cards, ["card_id"], sample.hot_rows, sample.fraction)
+
+    def slim(lines: DataFrame) -> DataFrame:
+        qualifying = transaction_fields(lines).where(qualifies_credit(amount=checked_amount(on_malformed)))
+        problem = F.when(
+            F.col("terminal_id").isNull(), F.concat(F.lit("missing terminal field in line: "), F.col("line"))
+        )
+        return qualifying.select("card_id", "txn_id", "amount", "terminal_id", problem.alias("__problem"))
+
+    if hot is None:
+        cold, hot_part = slim(raw), None
+    else:
+        cold_lines, hot_lines = split_rows_by_hot(raw.select("line"), hot, first_field("line"), "card_id")
+        cold, hot_part = slim(cold_lines), slim(hot_lines)
+    counted = count_split_groups(cold, hot_part, ["card_id"], "__card_rows", hot, order, at_least=GATE_MORE_THAN)
+    return counted, hot, sample.hot_rows
 
 
 def _after_gate(terminal_rule, on_malformed: str):
@@ -178,18 +188,19 @@ def _after_gate(terminal_rule, on_malformed: str):
 
 
 def card_sequence(
-    raw: DataFrame, on_malformed: str = "fail", hot_rows: int = DEFAULT_HOT_ROWS, hot_sample: HotSample | None = None
+    raw: DataFrame, on_malformed: str = "fail", hot_rows: int = DEFAULT_HOT_ROWS, hot_sample: HotKeySample | None = None
 ) -> DataFrame:
     """Number every qualifying payment of a passing card, by terminal, then amount from largest.
 
     Columns: txn_id, card_id, seq, terminal_id, amount.
     """
-    counted, hot = _gated(raw, on_malformed, hot_rows, hot_sample, within_card_order(RANK_TIES))
-    numbered = number_within_card(counted.where(_after_gate(F.lit(True), on_malformed)), hot=hot, tie=RANK_TIES)
+    counted, hot, threshold = _gated(raw, on_malformed, hot_rows, hot_sample, within_card_order(RANK_TIES))
+    gated = counted.where(_after_gate(F.lit(True), on_malformed))
+    numbered = number_within_card(gated, hot=hot, hot_rows=threshold, tie=RANK_TIES)
     return numbered.select("txn_id", "card_id", "seq", "terminal_id", "amount")
 
 
-def _file_sample(spark: SparkSession, tables_dir: str) -> HotSample | None:
+def _file_sample(spark: SparkSession, tables_dir: str) -> HotKeySample:
     return hot_key_sample(spark, tables_dir, TABLE, DEFAULT_HOT_ROWS)
 
 
@@ -202,23 +213,25 @@ def card_sequence_lenient_from_tables(spark: SparkSession, tables_dir: str) -> D
 
 
 def credit_ranked_rows(
-    raw: DataFrame, on_malformed: str = "fail", hot_rows: int = DEFAULT_HOT_ROWS, hot_sample: HotSample | None = None
-) -> tuple[DataFrame, DataFrame | None]:
+    raw: DataFrame, on_malformed: str = "fail", hot_rows: int = DEFAULT_HOT_ROWS, hot_sample: HotKeySample | None = None
+) -> tuple[DataFrame, DataFrame | None, int]:
     """The rows the credit terminal ranking numbers (gated, then valid terminals
-    only), and the table of hot cards."""
-    counted, hot = _gated(raw, on_malformed, hot_rows, hot_sample, per_terminal(smallest_first_order(RANK_TIES)))
-    return counted.where(_after_gate(valid_terminal(MIN_TERMINAL_LENGTH), on_malformed)), hot
+    only), the table of hot cards, and the hot-size threshold."""
+    counted, hot, threshold = _gated(
+        raw, on_malformed, hot_rows, hot_sample, per_terminal(smallest_first_order(RANK_TIES))
+    )
+    return counted.where(_after_gate(valid_terminal(MIN_TERMINAL_LENGTH), on_malformed)), hot, threshold
 
 
 def credit_terminal_rank(
-    raw: DataFrame, on_malformed: str = "fail", hot_rows: int = DEFAULT_HOT_ROWS, hot_sample: HotSample | None = None
+    raw: DataFrame, on_malformed: str = "fail", hot_rows: int = DEFAULT_HOT_ROWS, hot_sample: HotKeySample | None = None
 ) -> DataFrame:
     """Per passing card and valid terminal, payments numbered smallest amount first.
 
     Columns: txn_id, terminal_id, card_id, seq, amount.
     """
-    ranked, hot = credit_ranked_rows(raw, on_malformed, hot_rows, hot_sample)
-    numbered = rank_smallest_first(ranked, hot=hot, tie=RANK_TIES)
+    ranked, hot, threshold = credit_ranked_rows(raw, on_malformed, hot_rows, hot_sample)
+    numbered = rank_smallest_first(ranked, hot=hot, hot_rows=threshold, tie=RANK_TIES)
     return numbered.select("txn_id", "terminal_id", "card_id", "seq", "amount")
 
 
@@ -256,7 +269,7 @@ def credit_cheapest_per_terminal(raw: DataFrame) -> DataFrame:
 
     The first place of the credit ranking, without numbering the rest.
     """
-    ranked, _ = credit_ranked_rows(raw)
+    ranked, _, _ = credit_ranked_rows(raw)
     return (
         ranked.groupBy("card_id", "terminal_id")
         .agg(
@@ -315,13 +328,13 @@ def card_gate_status_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
 # ---------------------------------------------------------------- ordering
 
 
-def sort_within_card(raw: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, hot_sample: HotSample | None = None) -> DataFrame:
+def sort_within_card(raw: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, hot_sample: HotKeySample | None = None) -> DataFrame:
     """Every payment with ``pos``, its place in its card by terminal as text,
     then numeric amount (NaN after every number). No filter applies."""
-    sample, fraction = hot_sample or sample_for_hot_groups(raw.select("line"), hot_rows)
-    hot = find_hot_groups(transaction_fields(sample.select("line")), ["card_id"], hot_rows, fraction)
+    sample = hot_sample or sample_for_hot_groups(raw.select("line"), hot_rows)
+    hot = find_hot_groups(transaction_fields(sample.rows.select("line")), ["card_id"], sample.hot_rows, sample.fraction)
     txns = transaction_fields(raw).where(checked_amount("fail").isNotNull())
-    numbered = position_within_card(txns, hot=hot, hot_rows=hot_rows)
+    numbered = position_within_card(txns, hot=hot, hot_rows=sample.hot_rows)
     return numbered.select("card_id", "pos", "terminal_id", "amount", "txn_id", "line")
 
 

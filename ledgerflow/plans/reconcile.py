@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.filters import filter_source_tags
 from ledgerflow.operators.groups import filter_unpaired
-from ledgerflow.operators.ranking import DEFAULT_HOT_ROWS, sample_for_hot_groups
+from ledgerflow.operators.ranking import DEFAULT_HOT_ROWS, HotKeySample, sample_for_hot_groups
 from ledgerflow.operators.records import parse_tagged, tag_and_key
 from ledgerflow.sources.tables import hot_key_sample, read_table
 
@@ -43,18 +43,19 @@ def taking_part(raw: DataFrame) -> DataFrame:
 
 
 def unpaired_records(
-    raw: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, hot_sample: tuple[DataFrame, float] | None = None
+    raw: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, hot_sample: HotKeySample | None = None
 ) -> DataFrame:
     """Every bank or ledger row whose key does not occur exactly twice. Columns: tag, key, line.
 
     Keys recurring very often (a placeholder key, say) are counted by a
     map-side combined aggregate; all others by a window on the key. Such keys
-    are looked for in ``hot_sample`` (feed lines and the fraction of the table
-    they are), by default a row sample of ``raw``.
+    are looked for in ``hot_sample`` (feed lines), by default a row sample of
+    ``raw``.
     """
-    sample, fraction = hot_sample or sample_for_hot_groups(raw.select("line"), hot_rows)
+    sample = hot_sample or sample_for_hot_groups(raw.select("line"), hot_rows)
     rows = taking_part(raw)
-    unpaired = filter_unpaired(rows, ["key"], EXPECTED_ROWS, hot_rows, (taking_part(sample), fraction))
+    parsed_sample = HotKeySample(taking_part(sample.rows), sample.fraction, sample.hot_rows)
+    unpaired = filter_unpaired(rows, ["key"], EXPECTED_ROWS, hot_rows, parsed_sample)
     return unpaired.select("tag", "key", "line")
 
 

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators.ranking import hot_sample_fraction
+from ledgerflow.operators.ranking import HotKeySample, hot_sample_fraction, sample_for_hot_groups
 from ledgerflow.sources.text_files import is_directory
 
 _LINE = "line STRING, src_file STRING, byte_offset BIGINT"
@@ -74,15 +74,24 @@ def sample_table(spark: SparkSession, tables_dir: str, name: str, fraction: floa
     return spark.read.parquet(*picked), count / len(files)
 
 
-def hot_key_sample(spark: SparkSession, tables_dir: str, name: str, hot_rows: int) -> tuple[DataFrame, float] | None:
-    """Where to look for keys with more than ``hot_rows`` rows in a table.
+def hot_key_sample(spark: SparkSession, tables_dir: str, name: str, hot_rows: int) -> HotKeySample:
+    """Where, and above what size, to look for hot keys in a table's lines.
 
-    A table with no more rows than that cannot hold such a key: an empty
-    sample is returned, found from the Parquet footers' row counts without
-    reading data. Tables of many files give a file sample; None asks the
-    caller to sample rows.
+    A key is hot when it holds more than ``hot_rows`` rows and more than a fair
+    share of one task's work: the table's rows divided by the cluster's
+    parallelism. Below that, one task handles the key as fast as any other task
+    handles its share, and splitting it would cost more than it saves. The row
+    count comes from the Parquet footers, without reading data. A table no
+    larger than the threshold gets an empty sample; a table of many files a
+    file sample; any other a row sample.
     """
     table = read_table(spark, tables_dir, name)
-    if table.count() <= hot_rows:
-        return table.limit(0), 1.0
-    return sample_table(spark, tables_dir, name, hot_sample_fraction(hot_rows))
+    rows = table.count()
+    parallelism = max(1, spark.sparkContext.defaultParallelism)
+    threshold = max(hot_rows, -(-rows // parallelism))
+    if rows <= threshold:
+        return HotKeySample(table.select("line").limit(0), 1.0, threshold)
+    files = sample_table(spark, tables_dir, name, hot_sample_fraction(threshold))
+    if files is not None:
+        return HotKeySample(files[0].select("line"), files[1], threshold)
+    return sample_for_hot_groups(table.select("line"), threshold)

@@ -42,5 +42,21 @@ def test_hot_cards_found_from_a_file_sample(spark, data_dir, scratch):
     hot = find_hot_groups(rows.select(first_field("line").alias("card_id")), ["card_id"], 500, fraction)
     assert hot is not None and "6299000000000001" in [r.card_id for r in hot.collect()]
     stored = read_table(spark, scratch, "credit_txn_log")
-    got = rows_of_spark(credit.card_sequence(stored, hot_rows=500, hot_sample=sample))
+    from ledgerflow.operators.ranking import HotKeySample
+
+    routed = HotKeySample(rows.select("line"), fraction, 500)
+    got = rows_of_spark(credit.card_sequence(stored, hot_rows=500, hot_sample=routed))
     assert got == rows_of_duckdb(f"{data_dir}/sf0.01", result_sql("card_sequence"))
+
+
+def test_hot_threshold_follows_the_table_and_the_parallelism(spark, data_dir):
+    from ledgerflow.sources.tables import hot_key_sample
+
+    tables = f"{data_dir}/sf0.01"
+    rows = read_table(spark, tables, "credit_txn_log").count()
+    parallelism = spark.sparkContext.defaultParallelism
+    small = hot_key_sample(spark, tables, "credit_txn_log", 10)
+    assert small.hot_rows == max(10, -(-rows // parallelism))
+    assert small.fraction < 1.0 or small.rows.count() == 0
+    large = hot_key_sample(spark, tables, "credit_txn_log", 10**9)
+    assert large.hot_rows == 10**9 and large.rows.count() == 0
