@@ -41,6 +41,7 @@ from ledgerflow.operators.card_order import (
 )
 from ledgerflow.operators.ranking import (
     DEFAULT_HOT_ROWS,
+    HOT_FLAG,
     HotKeySample,
     count_split_groups,
     find_hot_groups,
@@ -328,12 +329,27 @@ def card_gate_status_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
 # ---------------------------------------------------------------- ordering
 
 
-def sort_within_card(raw: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, hot_sample: HotKeySample | None = None) -> DataFrame:
+def sort_within_card(
+    raw: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, hot_sample: HotKeySample | None = None
+) -> DataFrame:
     """Every payment with ``pos``, its place in its card by terminal as text,
-    then numeric amount (NaN after every number). No filter applies."""
+    then numeric amount (NaN after every number). No filter applies.
+
+    Lines of hot cards are routed to the range-split numbering by their first
+    field before they are parsed."""
     sample = hot_sample or sample_for_hot_groups(raw.select("line"), hot_rows)
     hot = find_hot_groups(transaction_fields(sample.rows.select("line")), ["card_id"], sample.hot_rows, sample.fraction)
-    txns = transaction_fields(raw).where(checked_amount("fail").isNotNull())
+
+    def checked(lines: DataFrame) -> DataFrame:
+        return transaction_fields(lines).where(checked_amount("fail").isNotNull())
+
+    if hot is None:
+        txns = checked(raw)
+    else:
+        cold_lines, hot_lines = split_rows_by_hot(raw.select("line"), hot, first_field("line"), "card_id")
+        txns = checked(cold_lines).withColumn(HOT_FLAG, F.lit(False)).unionByName(
+            checked(hot_lines).withColumn(HOT_FLAG, F.lit(True))
+        )
     numbered = position_within_card(txns, hot=hot, hot_rows=sample.hot_rows)
     return numbered.select("card_id", "pos", "terminal_id", "amount", "txn_id", "line")
 
