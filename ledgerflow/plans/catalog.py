@@ -149,6 +149,9 @@ def run_text_job(spark: SparkSession, name: str, text_dir: str, out: str) -> Non
     if name == "staged_card_sequence":
         history.staged_card_sequence(spark, raw, out)
         return
+    if name == "card_history":
+        _write_card_history(credit.card_history(raw, max_packed_bytes=credit.MAX_PACKED_BYTES), out)
+        return
     WRITERS.get(name, _write_parquet)(TEXT_JOBS[name](raw), out)
     if name == "transit_terminal_rank":
         transit.transit_rank_report(raw).write.mode("errorifexists").parquet(out + "_report")
@@ -169,6 +172,13 @@ def run_job(spark: SparkSession, name: str, tables_dir: str, out: str) -> None:
     if name == "upsert_card_history":
         history.write_merged_history(history.upsert_card_history_from_tables(spark, tables_dir), out)
         return
+    if name in ("card_history", "card_history_lenient"):
+        on_malformed = "drop" if name.endswith("lenient") else "fail"
+        raw = read_table(spark, tables_dir, credit.TABLE)
+        _write_card_history(credit.card_history(raw, on_malformed, credit.MAX_PACKED_BYTES), out)
+        if on_malformed == "drop":
+            credit.dropped_payments(raw).write.mode("errorifexists").parquet(out + "_report")
+        return
     result = JOBS[name](spark, tables_dir)
     WRITERS.get(name, _write_parquet)(result, out)
     report = _report(spark, name, tables_dir)
