@@ -2,6 +2,7 @@
 
     python -m ledgerflow <job> <tables_dir> <new_output_folder>
     python -m ledgerflow --text <job> <folder_of_text_files> <new_output_folder>
+    python -m ledgerflow --stream [--once] <stream_job> <tables_dir> <job_folder>
     python -m ledgerflow --list
 """
 
@@ -10,7 +11,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from ledgerflow.plans.catalog import JOBS, TEXT_JOBS, run_job, run_text_job
+from ledgerflow.plans.catalog import JOBS, STREAMS, TEXT_JOBS, run_job, run_stream, run_text_job
 from ledgerflow.session import local_session
 
 EXTRA_JOBS = ("staged_card_sequence", "quarantine_transit_lines", "upsert_card_history")
@@ -26,12 +27,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument(
         "--text", action="store_true", help="read the input as a folder of plain text lines instead of landing tables"
     )
+    parser.add_argument(
+        "--stream", action="store_true", help="run a streaming job; its folder keeps result and checkpoint"
+    )
+    parser.add_argument("--once", action="store_true", help="with --stream: process what has landed, then stop")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(sorted([*JOBS, *EXTRA_JOBS])))
+        print("\n".join(sorted([*JOBS, *EXTRA_JOBS, *STREAMS])))
         return 0
-    if args.job not in JOBS and args.job not in EXTRA_JOBS:
-        parser.error(f"unknown job {args.job!r}")
+    known = STREAMS if args.stream else {**JOBS, **dict.fromkeys(EXTRA_JOBS)}
+    if args.job not in known:
+        parser.error(f"unknown {'streaming ' if args.stream else ''}job {args.job!r}")
     if not (args.tables_dir and args.out):
         parser.error("need a tables folder and a new output folder")
     if args.master:
@@ -40,7 +46,11 @@ def main(argv: list[str] | None = None) -> int:
         from pyspark.sql import SparkSession
 
         spark = SparkSession.builder.appName(f"ledgerflow-{args.job}").getOrCreate()
-    if args.text:
+    if args.stream:
+        query = run_stream(spark, args.job, args.tables_dir, args.out, once=args.once)
+        if not args.once:
+            query.awaitTermination()
+    elif args.text:
         if args.job not in TEXT_JOBS and args.job != "staged_card_sequence":
             parser.error(f"{args.job!r} needs landing tables; text input serves: {', '.join(sorted(TEXT_JOBS))}")
         run_text_job(spark, args.job, args.tables_dir, args.out)

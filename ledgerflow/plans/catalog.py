@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.records import format_records
 from ledgerflow.plans import credit, history, landing, reconcile, transit, words
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.tables import read_table, stream_table
 from ledgerflow.sources.text_files import write_key_values
 from ledgerflow.streaming import jobs as streaming
 
@@ -194,3 +194,35 @@ def _report(spark: SparkSession, name: str, tables_dir: str) -> DataFrame | None
     if name in ("card_sequence_lenient", "credit_terminal_rank_lenient"):
         return credit.lenient_drops(read_table(spark, tables_dir, credit.TABLE))
     return None
+
+
+# Streaming jobs: the landing table each reads, the starter, and whether it
+# keeps a row table of its own.
+STREAMS = {
+    "ingest_landed_lines": ("credit_txn_log", streaming.ingest_landed_lines, False),
+    "stream_malformed_amounts": ("transit_tap_log", streaming.stream_malformed_amounts, False),
+    "stream_word_count": ("text_corpus", streaming.stream_word_count, False),
+    "stream_card_gate_status": ("credit_txn_log", streaming.stream_card_gate_status, False),
+    "stream_hourly_card_activity": ("credit_txn_log", streaming.stream_hourly_card_activity, False),
+    "stream_card_history": ("credit_txn_log", streaming.stream_card_history, True),
+    "stream_card_sequence": ("credit_txn_log", streaming.stream_card_sequence, True),
+    "stream_credit_terminal_rank": ("credit_txn_log", streaming.stream_credit_terminal_rank, True),
+    "stream_transit_terminal_rank": ("transit_tap_log", streaming.stream_transit_terminal_rank, True),
+    "stream_unpaired_records": ("feed_records", streaming.stream_unpaired_records, True),
+}
+
+
+def run_stream(spark: SparkSession, name: str, tables_dir: str, folder: str, once: bool = False):
+    """Run streaming job ``name`` over the landing table in ``tables_dir``.
+
+    ``folder`` holds the result (``result``), the job's row table (``rows``)
+    and its checkpoint (``checkpoint``); starting again with the same folder
+    resumes where the job stopped. With ``once`` the job processes what has
+    landed and returns; otherwise the running query is returned.
+    """
+    table, start, keyed = STREAMS[name]
+    source = stream_table(spark, tables_dir, table)
+    result, rows, checkpoint = (f"{folder.rstrip('/')}/{part}" for part in ("result", "rows", "checkpoint"))
+    if keyed:
+        return start(spark, source, rows, result, checkpoint, once=once)
+    return start(spark, source, result, checkpoint, once=once)

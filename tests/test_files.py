@@ -121,3 +121,18 @@ def test_jobs_run_over_plain_text_files(spark, scratch):
     words_out = os.path.join(scratch, "wc")
     assert main(["--text", "word_count", folder, words_out, "--master", "local[2]"]) == 0
     assert len(_folder_lines(words_out)) == 6
+
+
+def test_command_line_runs_a_streaming_job_and_resumes(spark, data_dir, scratch):
+    from compare import rows_of_spark
+    from ledgerflow.__main__ import main
+    from ledgerflow.plans.words import word_count
+    from ledgerflow.sources.tables import read_table
+    from ledgerflow.streaming.jobs import word_counts
+
+    folder = os.path.join(scratch, "words")
+    tables = f"{data_dir}/sf0.001"
+    for _ in range(2):
+        assert main(["--stream", "--once", "stream_word_count", tables, folder, "--master", "local[2]"]) == 0
+    got = word_counts(spark, os.path.join(folder, "result"))
+    assert rows_of_spark(got) == rows_of_spark(word_count(read_table(spark, tables, "text_corpus")))
