@@ -91,7 +91,13 @@ def rank_largest_first(
     """1..n per card and terminal, largest amount first; NaN and unparsable amounts last.
     Adds ``ranked_amount`` as well."""
     return sequence_rows(
-        with_ranked_amount(txns), ["card_id", "terminal_id"], largest_first_order(tie), name, hot_rows=hot_rows, hot=hot, hot_keys=["card_id"]
+        with_ranked_amount(txns),
+        ["card_id", "terminal_id"],
+        largest_first_order(tie),
+        name,
+        hot_rows=hot_rows,
+        hot=hot,
+        hot_keys=["card_id"],
     )
 
 

@@ -155,7 +155,9 @@ def upsert_card_history(packed_raw: DataFrame, credit_raw: DataFrame) -> DataFra
     Columns: card_id, records (sorted, repeats kept), n_old, n_new.
     """
     kv = key_value_columns(packed_raw.select("line"))
-    old = kv.select(F.col("key").alias("card_id"), F.explode(record_pieces("value")).alias("record"), F.lit(1).alias("__old"))
+    old = kv.select(
+        F.col("key").alias("card_id"), F.explode(record_pieces("value")).alias("record"), F.lit(1).alias("__old")
+    )
     new = qualifying_payments(credit_raw).select("card_id", F.col("line").alias("record"), F.lit(0).alias("__old"))
     return (
         old.unionByName(new)

@@ -94,4 +94,5 @@ def write_and_read_key_values(spark: SparkSession, raw: DataFrame, path: str) ->
 
 
 def write_key_values_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return write_and_read_key_values(spark, read_table(spark, tables_dir, "feed_records"), new_work_path(spark, "key-values"))
+    feeds = read_table(spark, tables_dir, "feed_records")
+    return write_and_read_key_values(spark, feeds, new_work_path(spark, "key-values"))
