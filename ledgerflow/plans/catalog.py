@@ -170,7 +170,12 @@ def run_job(spark: SparkSession, name: str, tables_dir: str, out: str) -> None:
         transit.write_quarantine(transit.quarantine_transit_lines_from_tables(spark, tables_dir), out, out + "_quarantine")
         return
     if name == "upsert_card_history":
-        history.write_merged_history(history.upsert_card_history_from_tables(spark, tables_dir), out)
+        merged = history.upsert_card_history(
+            read_table(spark, tables_dir, history.TABLE),
+            read_table(spark, tables_dir, credit.TABLE),
+            max_packed_bytes=credit.MAX_PACKED_BYTES,
+        )
+        history.write_merged_history(merged, out)
         return
     if name in ("card_history", "card_history_lenient"):
         on_malformed = "drop" if name.endswith("lenient") else "fail"

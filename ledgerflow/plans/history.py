@@ -149,18 +149,46 @@ def packed_history_checks_from_tables(spark: SparkSession, tables_dir: str) -> D
     return packed_history_checks(_packed(spark, tables_dir))
 
 
-def upsert_card_history(packed_raw: DataFrame, credit_raw: DataFrame) -> DataFrame:
-    """Merge stored histories with this month's qualifying payments, one row per card.
-
-    Columns: card_id, records (sorted, repeats kept), n_old, n_new.
-    """
+def _history_records(packed_raw: DataFrame, credit_raw: DataFrame) -> DataFrame:
+    """Old stored records and new qualifying lines, one row each, with ``__old`` 1 or 0."""
     kv = key_value_columns(packed_raw.select("line"))
     old = kv.select(
         F.col("key").alias("card_id"), F.explode(record_pieces("value")).alias("record"), F.lit(1).alias("__old")
     )
     new = qualifying_payments(credit_raw).select("card_id", F.col("line").alias("record"), F.lit(0).alias("__old"))
+    return old.unionByName(new)
+
+
+def merged_history_sizes(packed_raw: DataFrame, credit_raw: DataFrame) -> DataFrame:
+    """Per card, the records and the UTF-8 bytes of its merged packed history, without building it."""
+    return _history_records(packed_raw, credit_raw).groupBy("card_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum(F.octet_length("record") + F.lit(1)).cast("bigint").alias("packed_bytes"),
+    )
+
+
+def upsert_card_history(
+    packed_raw: DataFrame, credit_raw: DataFrame, max_packed_bytes: int | None = None
+) -> DataFrame:
+    """Merge stored histories with this month's qualifying payments, one row per card.
+
+    Columns: card_id, records (sorted, repeats kept), n_old, n_new. With
+    ``max_packed_bytes``, cards whose merged history would be larger are named
+    in an error before anything is merged.
+    """
+    if max_packed_bytes is not None:
+        too_large = (
+            merged_history_sizes(packed_raw, credit_raw)
+            .where(F.col("packed_bytes") > max_packed_bytes)
+            .orderBy(F.col("packed_bytes").desc())
+            .limit(10)
+            .collect()
+        )
+        if too_large:
+            listed = ", ".join(f"{r.card_id} ({r.packed_bytes} bytes)" for r in too_large)
+            raise ValueError(f"merged history larger than {max_packed_bytes} bytes for: {listed}")
     return (
-        old.unionByName(new)
+        _history_records(packed_raw, credit_raw)
         .groupBy("card_id")
         .agg(
             F.sort_array(F.collect_list("record")).alias("records"),
