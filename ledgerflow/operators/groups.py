@@ -17,7 +17,7 @@ from ledgerflow.operators.ranking import (
     DEFAULT_HOT_ROWS,
     HOT_FLAG,
     HotKeySample,
-    find_hot_groups,
+    find_hot_keys,
     sample_for_hot_groups,
     with_group_rows,
 )
@@ -55,8 +55,7 @@ def with_group_count(
     Large groups are looked for in ``hot_sample`` (rows shaped like ``df``), by
     default a row sample of ``df``.
     """
-    sample = hot_sample or sample_for_hot_groups(df, hot_rows)
-    hot = find_hot_groups(sample.rows, keys, sample.hot_rows, sample.fraction)
+    hot = find_hot_keys(hot_sample or sample_for_hot_groups(df, hot_rows), keys)
     counted = with_group_rows(df, keys, name, hot)
     return counted.drop(HOT_FLAG) if HOT_FLAG in counted.columns else counted
 

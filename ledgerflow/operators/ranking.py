@@ -97,13 +97,23 @@ def find_hot_groups(
 
 class HotKeySample(NamedTuple):
     """Where to look for hot groups: ``rows`` are about ``fraction`` of the
-    input, and a group counts as hot above ``hot_rows`` rows."""
+    input, and a group counts as hot above ``hot_rows`` rows. ``rows`` is None
+    when the input is known to hold no group that large."""
 
-    rows: DataFrame
+    rows: DataFrame | None
     fraction: float
     hot_rows: int
 
 
+def find_hot_keys(sample: HotKeySample, keys: Sequence[str], prepare=None) -> DataFrame | None:
+    """:func:`find_hot_groups` over ``sample`` (its rows passed through ``prepare``
+    first, when given); None without a job when the sample rules hot groups out."""
+    if sample.rows is None:
+        return None
+    rows = prepare(sample.rows) if prepare is not None else sample.rows
+    return find_hot_groups(rows, keys, sample.hot_rows, sample.fraction)
+
+
 def sample_for_hot_groups(df: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, seed: int = 17) -> HotKeySample:
     """A row sample of ``df`` for :func:`find_hot_groups`."""
     fraction = hot_sample_fraction(hot_rows)
@@ -210,8 +220,7 @@ def sequence_rows(
     order = [_as_col(o) for o in order]
     original = [c for c in df.columns if c != HOT_FLAG]
     if isinstance(hot, str):
-        sample = sample_for_hot_groups(df, hot_rows)
-        hot = find_hot_groups(sample.rows, hot_keys, sample.hot_rows, sample.fraction)
+        hot = find_hot_keys(sample_for_hot_groups(df, hot_rows), hot_keys)
     if HOT_FLAG in df.columns:
         cold, hot_part = df.where(~F.col(HOT_FLAG)).drop(HOT_FLAG), df.where(F.col(HOT_FLAG)).drop(HOT_FLAG)
     else:

@@ -44,7 +44,7 @@ from ledgerflow.operators.ranking import (
     HOT_FLAG,
     HotKeySample,
     count_split_groups,
-    find_hot_groups,
+    find_hot_keys,
     sample_for_hot_groups,
     split_rows_by_hot,
 )
@@ -176,8 +176,11 @@ def _gated(
     branch by their first field before they are parsed.
     """
     sample = hot_sample or sample_for_hot_groups(raw.select("line"), hot_rows)
-    sample_cards = transaction_fields(sample.rows.select("line")).where(qualifies_credit(amount=checked_amount("drop")))
-    hot = find_hot_groups(sample_cards, ["card_id"], sample.hot_rows, sample.fraction)
+    hot = find_hot_keys(
+        sample,
+        ["card_id"],
+        lambda rows: transaction_fields(rows.select("line")).where(qualifies_credit(amount=checked_amount("drop"))),
+    )
 
     def slim(lines: DataFrame) -> DataFrame:
         qualifying = transaction_fields(lines).where(qualifies_credit(amount=checked_amount(on_malformed)))
@@ -220,7 +223,7 @@ def card_sequence(
     return numbered.select("txn_id", "card_id", "seq", "terminal_id", "amount")
 
 
-def _file_sample(spark: SparkSession, tables_dir: str) -> HotKeySample:
+def _file_sample(spark: SparkSession, tables_dir: str) -> HotKeySample | None:
     return hot_key_sample(spark, tables_dir, TABLE, DEFAULT_HOT_ROWS)
 
 
@@ -357,7 +360,7 @@ def sort_within_card(
     Lines of hot cards are routed to the range-split numbering by their first
     field before they are parsed."""
     sample = hot_sample or sample_for_hot_groups(raw.select("line"), hot_rows)
-    hot = find_hot_groups(transaction_fields(sample.rows.select("line")), ["card_id"], sample.hot_rows, sample.fraction)
+    hot = find_hot_keys(sample, ["card_id"], lambda rows: transaction_fields(rows.select("line")))
 
     def checked(lines: DataFrame) -> DataFrame:
         return transaction_fields(lines).where(checked_amount("fail").isNotNull())

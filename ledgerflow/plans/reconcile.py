@@ -54,7 +54,8 @@ def unpaired_records(
     """
     sample = hot_sample or sample_for_hot_groups(raw.select("line"), hot_rows)
     rows = taking_part(raw)
-    parsed_sample = HotKeySample(taking_part(sample.rows), sample.fraction, sample.hot_rows)
+    parsed_rows = None if sample.rows is None else taking_part(sample.rows)
+    parsed_sample = HotKeySample(parsed_rows, sample.fraction, sample.hot_rows)
     unpaired = filter_unpaired(rows, ["key"], EXPECTED_ROWS, hot_rows, parsed_sample)
     return unpaired.select("tag", "key", "line")
 

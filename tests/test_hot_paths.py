@@ -49,14 +49,19 @@ def test_hot_cards_found_from_a_file_sample(spark, data_dir, scratch):
     assert got == rows_of_duckdb(f"{data_dir}/sf0.01", result_sql("card_sequence"))
 
 
-def test_hot_threshold_follows_the_table_and_the_parallelism(spark, data_dir):
-    from ledgerflow.sources.tables import hot_key_sample
+def test_hot_threshold_follows_the_table_and_the_parallelism(spark, data_dir, scratch):
+    from ledgerflow.sources.tables import MIN_FILES_FOR_FILE_SAMPLE, hot_key_sample
 
-    tables = f"{data_dir}/sf0.01"
-    rows = read_table(spark, tables, "credit_txn_log").count()
+    assert hot_key_sample(spark, f"{data_dir}/sf0.01", "credit_txn_log", 10) is None
+    raw = read_table(spark, f"{data_dir}/sf0.01", "credit_txn_log")
+    raw.repartition(2 * MIN_FILES_FOR_FILE_SAMPLE).write.parquet(f"{scratch}/credit_txn_log.parquet")
+    rows = raw.count()
     parallelism = spark.sparkContext.defaultParallelism
-    small = hot_key_sample(spark, tables, "credit_txn_log", 10)
+    small = hot_key_sample(spark, scratch, "credit_txn_log", 10)
     assert small.hot_rows == max(10, -(-rows // parallelism))
-    assert small.fraction < 1.0 or small.rows.count() == 0
-    large = hot_key_sample(spark, tables, "credit_txn_log", 10**9)
-    assert large.hot_rows == 10**9 and large.rows.count() == 0
+    assert small.rows is not None and small.fraction < 1.0
+    large = hot_key_sample(spark, scratch, "credit_txn_log", 10**9)
+    assert large.hot_rows == 10**9 and large.rows is None
+    assert rows_of_spark(credit.card_sequence(read_table(spark, scratch, "credit_txn_log"), hot_sample=large)) == rows_of_duckdb(
+        f"{data_dir}/sf0.01", result_sql("card_sequence")
+    )
