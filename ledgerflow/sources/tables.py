@@ -74,21 +74,18 @@ def sample_table(spark: SparkSession, tables_dir: str, name: str, fraction: floa
     return spark.read.parquet(*picked), count / len(files)
 
 
-def hot_key_sample(spark: SparkSession, tables_dir: str, name: str, hot_rows: int) -> HotKeySample | None:
+def hot_key_sample(spark: SparkSession, tables_dir: str, name: str, hot_rows: int) -> HotKeySample:
     """Where, and above what size, to look for hot keys in a table's lines.
 
     A key is hot when it holds more than ``hot_rows`` rows and more than a fair
     share of one task's work: the table's rows divided by the cluster's
     parallelism. Below that, one task handles the key as fast as any other task
-    handles its share, and splitting it would cost more than it saves. For a
-    table of many files the row count comes from the Parquet footers, without
-    reading data: a table no larger than the threshold needs no search, a
-    larger one gets a file sample. None (a table of few files) asks the caller
-    to sample rows against ``hot_rows``.
+    handles its share, and splitting it would cost more than it saves. The row
+    count comes from the Parquet footers, without reading data: a table no
+    larger than the threshold needs no search at all; a larger one gets a file
+    sample when it has many files, else a row sample.
     """
     table = read_table(spark, tables_dir, name)
-    if len(table.inputFiles()) < MIN_FILES_FOR_FILE_SAMPLE:
-        return None
     rows = table.count()
     parallelism = max(1, spark.sparkContext.defaultParallelism)
     threshold = max(hot_rows, -(-rows // parallelism))

@@ -52,7 +52,8 @@ def test_hot_cards_found_from_a_file_sample(spark, data_dir, scratch):
 def test_hot_threshold_follows_the_table_and_the_parallelism(spark, data_dir, scratch):
     from ledgerflow.sources.tables import MIN_FILES_FOR_FILE_SAMPLE, hot_key_sample
 
-    assert hot_key_sample(spark, f"{data_dir}/sf0.01", "credit_txn_log", 10) is None
+    single_file = hot_key_sample(spark, f"{data_dir}/sf0.01", "credit_txn_log", 10)
+    assert single_file.rows is not None and single_file.hot_rows >= 10
     raw = read_table(spark, f"{data_dir}/sf0.01", "credit_txn_log")
     raw.repartition(2 * MIN_FILES_FOR_FILE_SAMPLE).write.parquet(f"{scratch}/credit_txn_log.parquet")
     rows = raw.count()
