@@ -1,6 +1,6 @@
 """Reading landing tables and plain text; writing key-value text."""
 
-from ledgerflow.sources.tables import LANDING_SCHEMAS, read_table, stream_table
+from ledgerflow.sources.tables import LANDING_SCHEMAS, hot_key_sample, read_table, sample_table, stream_table
 from ledgerflow.sources.text_files import (
     read_key_values,
     read_lines,
@@ -12,7 +12,9 @@ from ledgerflow.sources.text_files import (
 
 __all__ = [
     "LANDING_SCHEMAS",
+    "hot_key_sample",
     "read_table",
+    "sample_table",
     "stream_table",
     "read_key_values",
     "read_lines",
