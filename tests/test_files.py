@@ -123,16 +123,22 @@ def test_jobs_run_over_plain_text_files(spark, scratch):
     assert len(_folder_lines(words_out)) == 6
 
 
-def test_command_line_runs_a_streaming_job_and_resumes(spark, data_dir, scratch):
+@pytest.mark.parametrize("job", ["stream_word_count", "stream_unpaired_records"])
+def test_command_line_runs_a_streaming_job_and_resumes(spark, data_dir, scratch, job):
     from compare import rows_of_spark
     from ledgerflow.__main__ import main
+    from ledgerflow.plans.reconcile import unpaired_records
     from ledgerflow.plans.words import word_count
     from ledgerflow.sources.tables import read_table
-    from ledgerflow.streaming.jobs import word_counts
+    from ledgerflow.streaming.jobs import unpaired, word_counts
 
-    folder = os.path.join(scratch, "words")
+    current, batch, table = {
+        "stream_word_count": (word_counts, word_count, "text_corpus"),
+        "stream_unpaired_records": (unpaired, unpaired_records, "feed_records"),
+    }[job]
+    folder = os.path.join(scratch, job)
     tables = f"{data_dir}/sf0.001"
     for _ in range(2):
-        assert main(["--stream", "--once", "stream_word_count", tables, folder, "--master", "local[2]"]) == 0
-    got = word_counts(spark, os.path.join(folder, "result"))
-    assert rows_of_spark(got) == rows_of_spark(word_count(read_table(spark, tables, "text_corpus")))
+        assert main(["--stream", "--once", job, tables, folder, "--master", "local[2]"]) == 0
+    got = current(spark, os.path.join(folder, "result"))
+    assert rows_of_spark(got) == rows_of_spark(batch(read_table(spark, tables, table)).select(*got.columns))
