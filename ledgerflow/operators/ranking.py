@@ -15,6 +15,7 @@ the share alone. The operators here therefore route each group by its size:
   over many tasks at sort-key boundaries. Each task numbers its slice locally;
   a table of slice sizes per (task, group) - at most one row per task and hot
   group, so it is broadcast - gives each slice the number of rows before it.
+  The tagged slices are checkpointed so both uses see the same rows.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from ledgerflow.session import checkpoint_dir
+
 # Groups above this many rows are split over several tasks.
 DEFAULT_HOT_ROWS = 1_000_000
 # At most this many of the largest groups are treated as hot.
@@ -252,10 +255,15 @@ def _number_large_groups(
     partitions = range_partitions(spark, estimated_rows, rows_per_task)
     key_cols = [F.col(k) for k in keys]
     # Range partitioning on the full sort key lets a single group span several
-    # tasks; inside a task, rows are sorted by group, then by the order. Both
-    # uses of ``tagged`` below read the same (reused) range exchange.
+    # tasks; inside a task, rows are sorted by group, then by the order. The
+    # tagged rows are checkpointed to the shared folder: the slice sizes and
+    # the numbering below must see the same tasks and positions, which a
+    # second evaluation (a re-sampled range, or a lost executor) would not
+    # guarantee.
     ranged = hot.repartitionByRange(partitions, *key_cols, *order).sortWithinPartitions(*key_cols, *order)
     tagged = ranged.withColumn("__task", F.spark_partition_id()).withColumn("__pos", F.monotonically_increasing_id())
+    checkpoint_dir(spark)
+    tagged = tagged.checkpoint(eager=True)
     slices = tagged.groupBy("__task", *keys).agg(
         F.count(F.lit(1)).alias("__slice_rows"), F.min("__pos").alias("__slice_first")
     )

@@ -142,3 +142,21 @@ def test_command_line_runs_a_streaming_job_and_resumes(spark, data_dir, scratch,
         assert main(["--stream", "--once", job, tables, folder, "--master", "local[2]"]) == 0
     got = current(spark, os.path.join(folder, "result"))
     assert rows_of_spark(got) == rows_of_spark(batch(read_table(spark, tables, table)).select(*got.columns))
+
+
+def test_line_numbers_hold_across_file_splits(spark, scratch):
+    from ledgerflow.sources.text_files import read_text_files
+
+    folder = os.path.join(scratch, "split", "src_file=big.txt")
+    os.makedirs(folder)
+    # Numbered lines made up for the test, enough to span many scan splits.
+    with open(os.path.join(folder, "part-0.txt"), "w", encoding="utf-8") as fh:
+        fh.write("".join(f"line {i:06d} " + "x" * (i % 37) + "\n" for i in range(1, 20001)))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+    try:
+        scanned = read_text_files(spark, os.path.join(scratch, "split"), hot_rows=2000)
+        got = [(r.line_no, r.line[5:11]) for r in scanned.orderBy("line_no").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == [(i, f"{i:06d}") for i in range(1, 20001)]

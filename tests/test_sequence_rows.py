@@ -31,13 +31,14 @@ def test_equals_row_number_window(spark, hot_rows, keys):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
-def test_hot_groups_reuse_one_range_exchange(spark):
+def test_hot_groups_numbered_from_a_checkpoint_without_python(spark):
     df = spark.createDataFrame(_rows(3), "card string, term string, amount double, id string")
-    got = sequence_rows(df, ["card"], [F.col("id")], hot_rows=10)
-    got.collect()
+    # A nondeterministic column in the input: the numbering must still agree with itself.
+    df = df.withColumn("scan_pos", F.monotonically_increasing_id())
+    got = sequence_rows(df, ["card"], [F.col("scan_pos")], hot_rows=10)
+    want = df.withColumn("seq", F.row_number().over(Window.partitionBy("card").orderBy("scan_pos")))
+    assert rows_of_spark(got) == rows_of_spark(want)
     plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in plan
-    assert "ReusedExchange" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
