@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from ledgerflow.session import new_work_path
 
 
+FILTER_BITS = 1 << 23
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back.
 
@@ -24,6 +27,23 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def mark_listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add ``listed``: false only for rows whose ``doc_id`` is not in ``ids``, and for nearly all of those.
+
+    The ids become a bitmap of fixed size, at most 2 MB, so it can be broadcast
+    however many there are. Rows that it rules out need not be shuffled.
+    """
+
+    def bit(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+
+    words = ids.select(bit("doc_id").alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word"))
+    bitmap = words.agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits"))
+    placed = docs.withColumn("bit", bit("doc_id")).withColumn("word", F.floor(F.col("bit") / 64))
+    listed = F.coalesce(F.expr("(shiftrightunsigned(bits, cast(bit % 64 as int)) & 1) = 1"), F.lit(False))
+    return placed.join(F.broadcast(bitmap), "word", "left").withColumn("listed", listed).drop("word", "bit", "bits")
+
+
 def read_documents(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
