@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.bytetext import Block, RangeHashes, text_blocks, words_of
 from ledgerflow.llm.staging import read_documents, running_totals
 
-BUCKETS = 1 << 15
+BUCKETS = 1 << 13
 SHAPES = 1 << 12  # 16 shapes to the power of 3
 RECENT_WORDS = 4
+TOLERANCE = 0.05
 
 
 def ngram_features(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -32,7 +33,7 @@ def ngram_features(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     data, bounds = block.data, block.bounds
     wide = data.astype(np.uint32)
     grams = wide[:-3] | wide[1:-2] << 8 | wide[2:-1] << 16 | wide[3:] << 24 if len(data) > 3 else wide[:0]
-    yield ((grams * np.uint32(2654435761)) >> np.uint32(17)).astype(np.int64), np.minimum(bounds, len(grams))
+    yield ((grams * np.uint32(2654435761)) >> np.uint32(19)).astype(np.int64), np.minimum(bounds, len(grams))
     words = words_of(block)
     if not len(words.starts):
         yield np.zeros(0, np.int64), words.row_bounds
@@ -69,21 +70,27 @@ def ngram_counts(docs: DataFrame) -> np.ndarray:
     return counts
 
 
-def importance_model(target: DataFrame, raw: DataFrame, smoothing: float = 1.0) -> np.ndarray:
-    """Log ratio of each bucket's probability in ``target`` and in ``raw``, each kind of n-gram by itself."""
+def importance_model(target: DataFrame, raw: DataFrame, smoothing: float = 50.0) -> np.ndarray:
+    """Log ratio of each bucket's probability in ``target`` and in ``raw``, each kind of n-gram by itself.
+
+    ``smoothing`` n-grams are added to the count in the target and to the count
+    expected there, so buckets with little evidence say little.
+    """
     ratios = []
     counts = ngram_counts(target), ngram_counts(raw)
     for part in (slice(0, BUCKETS), slice(BUCKETS, None)):
-        share = counts[1][part] / max(counts[1][part].sum(), 1)
-        size = smoothing * len(share)  # both are smoothed towards raw text: a bucket rare in both says nothing
-        good = (counts[0][part] + size * share) / (counts[0][part].sum() + size)
-        ratios.append(np.log(np.maximum(good, 1e-12) / np.maximum(share, 1e-12)) * (share > 0))
+        expected = counts[1][part] * counts[0][part].sum() / max(counts[1][part].sum(), 1)
+        ratios.append(np.log((counts[0][part] + smoothing) / (expected + smoothing)))
     return np.concatenate(ratios)
 
 
 def log_importance(block: Block, ratios: np.ndarray) -> np.ndarray:
-    """Each row's log importance; ratios over one count as one. Rows without n-grams get 0."""
-    total = np.zeros(block.rows)
+    """Each row's log importance; ratios over one count as one. Rows without n-grams get 0.
+
+    ``TOLERANCE`` per byte is forgiven: that much arises when the labelled texts
+    happen to hold less of a language or topic than the whole table.
+    """
+    total = TOLERANCE * np.diff(block.bounds)
     for (grams, bounds), weight in zip(ngram_features(block), (0.25, 1.0), strict=True):
         sums = np.concatenate(([0.0], np.cumsum(ratios[grams])))
         total += weight * np.diff(sums[bounds])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.staging import read_documents, running_totals
 
 MAX_COPIES = 3
+SEED = 17
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -54,7 +55,7 @@ def source_targets(sizes: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
     )
 
 
-def mix_sources(docs: DataFrame, preference: Column | None = None, seed: int = 17) -> DataFrame:
+def mix_sources(docs: DataFrame, preference: Column | None = None) -> DataFrame:
     """Every document with ``size`` (words), its source's figures and the ``copies`` the mix takes.
 
     ``preference`` (default: equal) multiplies a document's chance of being in the
@@ -68,7 +69,7 @@ def mix_sources(docs: DataFrame, preference: Column | None = None, seed: int = 1
         "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         (F.lit(1.0) if preference is None else preference.cast("double")).alias("preference"),
-        F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw"),
+        F.xxhash64("doc_id", "text", F.lit(SEED)).alias("draw"),
     )
     sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -88,6 +89,17 @@ def mix_sources(docs: DataFrame, preference: Column | None = None, seed: int = 1
     return ordered.withColumn("copies", F.floor("ratio") + taken.cast("long")).drop("place", "starts_at", "before", "ratio")
 
 
+def repeat_to_mix(docs: DataFrame) -> DataFrame:
+    """``docs`` with each row as often as the mix takes it, all columns unchanged.
+
+    Rows equal in id and text share their copies evenly, rounded up.
+    """
+    copies = mix_sources(docs).groupBy("draw").agg(F.ceil(F.avg("copies")).cast("int").alias("copies")).filter("copies > 0")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text", F.lit(SEED)).alias("draw"))
+    repeated = rows.join(copies, "draw").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select("row.*")
+
+
 def mixed_documents_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the words that the mix takes of it."""
     mixed = mix_sources(read_documents(spark, tables_dir))
