@@ -27,7 +27,7 @@ CACHED_WORDS = 500_000
 
 # The vocabulary's own split rule, spelled out for the Latin-1 letters and digits.
 _LATIN_PIECES = re.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼½¾]|[^\s\x1c-\x1f\x85\xa0a-zªµºß-öø-ÿ0-9²³¹¼½¾]+"
+    r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼½¾]|[^\t-\r \x85\xa0a-zªµºß-öø-ÿ0-9²³¹¼½¾]+"
 )
 
 

@@ -1,0 +1,19 @@
+import pytest
+
+DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long, score double, part int, ids string"
+
+
+@pytest.fixture(scope="session")
+def make_docs(spark):
+    """Build a documents table from texts; extra columns have names that operators use themselves."""
+
+    def make(texts, ids=None, langs=None, sources=None):
+        rows = []
+        for place, text in enumerate(texts):
+            doc_id = place if ids is None else ids[place]
+            lang = "en" if langs is None else langs[place]
+            source = "web" if sources is None else sources[place]
+            rows.append((doc_id, text, lang, source, len(text or ""), 0.5, 7, "x"))
+        return spark.createDataFrame(rows, DOCUMENT).repartition(3)
+
+    return make
