@@ -31,6 +31,7 @@ def main(argv: list[str] | None = None) -> int:
         "--stream", action="store_true", help="run a streaming job; its folder keeps result and checkpoint"
     )
     parser.add_argument("--once", action="store_true", help="with --stream: process what has landed, then stop")
+    parser.add_argument("--max-files", type=int, help="with --stream: landed files that one batch takes at most")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(sorted([*JOBS, *EXTRA_JOBS, *STREAMS])))
@@ -47,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
 
         spark = SparkSession.builder.appName(f"ledgerflow-{args.job}").getOrCreate()
     if args.stream:
-        query = run_stream(spark, args.job, args.tables_dir, args.out, once=args.once)
+        query = run_stream(spark, args.job, args.tables_dir, args.out, once=args.once, max_files=args.max_files)
         if not args.once:
             query.awaitTermination()
     elif args.text:

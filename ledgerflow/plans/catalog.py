@@ -150,7 +150,7 @@ def run_text_job(spark: SparkSession, name: str, text_dir: str, out: str) -> Non
         history.staged_card_sequence(spark, raw, out)
         return
     if name == "card_history":
-        _write_card_history(credit.card_history(raw, max_packed_bytes=credit.MAX_PACKED_BYTES), out)
+        _write_card_history(credit.card_history(raw), out)
         return
     WRITERS.get(name, _write_parquet)(TEXT_JOBS[name](raw), out)
     if name == "transit_terminal_rank":
@@ -173,14 +173,13 @@ def run_job(spark: SparkSession, name: str, tables_dir: str, out: str) -> None:
         merged = history.upsert_card_history(
             read_table(spark, tables_dir, history.TABLE),
             read_table(spark, tables_dir, credit.TABLE),
-            max_packed_bytes=credit.MAX_PACKED_BYTES,
         )
         history.write_merged_history(merged, out)
         return
     if name in ("card_history", "card_history_lenient"):
         on_malformed = "drop" if name.endswith("lenient") else "fail"
         raw = read_table(spark, tables_dir, credit.TABLE)
-        _write_card_history(credit.card_history(raw, on_malformed, credit.MAX_PACKED_BYTES), out)
+        _write_card_history(credit.card_history(raw, on_malformed), out)
         if on_malformed == "drop":
             credit.dropped_payments(raw).write.mode("errorifexists").parquet(out + "_report")
         return
@@ -217,16 +216,17 @@ STREAMS = {
 }
 
 
-def run_stream(spark: SparkSession, name: str, tables_dir: str, folder: str, once: bool = False):
+def run_stream(spark: SparkSession, name: str, tables_dir: str, folder: str, once: bool = False, max_files: int | None = None):
     """Run streaming job ``name`` over the landing table in ``tables_dir``.
 
     ``folder`` holds the result (``result``), the job's row table (``rows``)
     and its checkpoint (``checkpoint``); starting again with the same folder
     resumes where the job stopped. With ``once`` the job processes what has
-    landed and returns; otherwise the running query is returned.
+    landed and returns; otherwise the running query is returned. ``max_files``
+    bounds how many landed files one batch takes.
     """
     table, start, keyed = STREAMS[name]
-    source = stream_table(spark, tables_dir, table)
+    source = stream_table(spark, tables_dir, table, max_files_per_trigger=max_files)
     result, rows, checkpoint = (f"{folder.rstrip('/')}/{part}" for part in ("result", "rows", "checkpoint"))
     if keyed:
         return start(spark, source, rows, result, checkpoint, once=once)

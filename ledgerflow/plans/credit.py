@@ -68,30 +68,12 @@ def qualifying_payments(raw: DataFrame, on_malformed: str = "fail") -> DataFrame
     return filter_min_amount(transaction_fields(raw), MIN_AMOUNT, on_malformed)
 
 
-# Largest packed history the command line builds: Spark holds a value in one
-# array of at most 2 GiB, so larger cards are reported instead of packed.
-MAX_PACKED_BYTES = 1 << 30
-
-
-def card_history(raw: DataFrame, on_malformed: str = "fail", max_packed_bytes: int | None = None) -> DataFrame:
+def card_history(raw: DataFrame, on_malformed: str = "fail") -> DataFrame:
     """Per card, every qualifying raw line followed by '#', concatenated.
 
     Columns: card_id, packed, records. Lines are packed in code-point order.
-    With ``max_packed_bytes``, a pass over :func:`card_history_sizes` first
-    fails with the cards whose packed value would be larger, instead of letting
-    one task run out of memory building it.
+    :func:`card_history_sizes` tells how large each value will be.
     """
-    if max_packed_bytes is not None:
-        too_large = (
-            card_history_sizes(raw, on_malformed)
-            .where(F.col("packed_bytes") > max_packed_bytes)
-            .orderBy(F.col("packed_bytes").desc())
-            .limit(10)
-            .collect()
-        )
-        if too_large:
-            listed = ", ".join(f"{r.card_id} ({r.packed_bytes} bytes)" for r in too_large)
-            raise ValueError(f"packed history larger than {max_packed_bytes} bytes for: {listed}")
     return concat_by_key(qualifying_payments(raw, on_malformed), ["card_id"], "line", "#", "packed")
 
 

@@ -32,8 +32,8 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of every file under ``path``, without the line break."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    """One row per line of every file under ``path``, without the line feed. Carriage returns stay."""
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
 def write_lines(lines: DataFrame, path: str, column: str = "line", order_by: Sequence[Column | str] | None = None) -> None:
@@ -118,6 +118,7 @@ def read_text_files(spark: SparkSession, path: str, file_column: str = "src_file
     """
     scanned = (
         spark.read.option("basePath", path)
+        .option("lineSep", "\n")
         .schema(f"value STRING, {file_column} STRING")
         .text(path)
         .select(

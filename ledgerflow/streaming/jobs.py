@@ -166,29 +166,31 @@ def card_gate_statuses(spark: SparkSession, target: str) -> DataFrame:
 EVENT_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
-def stream_hourly_card_activity(
-    spark: SparkSession, source: DataFrame, target: str, checkpoint: str, lateness: str = "14 days", once: bool = True
-):
-    """Payments per card and event hour; hourly state stays open for ``lateness`` past the
-    latest event time seen, so lines landing up to that late still count in their hour."""
-    txns = transaction_fields(source).withColumn("__time", java_trim(F.get(split_fields("line"), 4)))
-    timed = txns.where(F.col("__time").rlike(EVENT_TIME)).withColumn(
-        "event_time", F.try_to_timestamp(F.col("__time"), F.lit("yyyy-MM-dd HH:mm:ss"))
-    )
-    timed = timed.where(F.col("event_time").isNotNull())
-    qualifying = F.coalesce(amount_at_least(), F.lit(False))
-    hourly = (
-        timed.withWatermark("event_time", lateness)
-        .groupBy("card_id", F.window("event_time", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("n_txn"), F.sum(qualifying.cast("bigint")).alias("n_qualifying"))
-        .select("card_id", F.col("w.start").cast("timestamp_ntz").alias("hour"), "n_txn", "n_qualifying")
-    )
-    return _run(hourly.writeStream.outputMode("update").foreachBatch(_changelog_sink(target)), checkpoint, once)
+def stream_hourly_card_activity(spark: SparkSession, source: DataFrame, target: str, checkpoint: str, once: bool = True):
+    """Payments per card and event hour, however late and in whatever order lines land.
+
+    Each batch writes its own counts per card and hour to its own folder; a
+    replayed batch overwrites them. Readers add the batches up, so no state is
+    kept open and no row is ever too late.
+    """
+    time = java_trim(F.get(split_fields("line"), 4))
+    hour = F.expr("try_cast(concat(substring(__time, 1, 13), ':00:00') AS TIMESTAMP_NTZ)")
+    valid = F.col("__time").rlike(EVENT_TIME) & F.expr("try_cast(__time AS TIMESTAMP_NTZ) IS NOT NULL")
+    timed = transaction_fields(source).withColumn("__time", time).where(valid).withColumn("hour", hour)
+    payments = timed.select("card_id", "hour", F.coalesce(amount_at_least(), F.lit(False)).alias("qualifying"))
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        hourly = batch.groupBy("card_id", "hour").agg(
+            F.count(F.lit(1)).alias("n_txn"), F.sum(F.col("qualifying").cast("bigint")).alias("n_qualifying")
+        )
+        write_batch(hourly, target, batch_id)
+
+    return _run(payments.writeStream.foreachBatch(count), checkpoint, once)
 
 
 def hourly_card_activity(spark: SparkSession, target: str) -> DataFrame:
-    schema = "card_id STRING, hour TIMESTAMP_NTZ, n_txn BIGINT, n_qualifying BIGINT, present BOOLEAN"
-    return current_rows(read_batches(spark, target, schema), ["card_id", "hour"])
+    counts = read_batches(spark, target, "card_id STRING, hour TIMESTAMP_NTZ, n_txn BIGINT, n_qualifying BIGINT")
+    return counts.groupBy("card_id", "hour").agg(F.sum("n_txn").alias("n_txn"), F.sum("n_qualifying").alias("n_qualifying"))
 
 
 # ------------------------------------------------------------ touched-key recomputation

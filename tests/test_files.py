@@ -7,7 +7,7 @@ import pytest
 
 from conftest import lines_df
 from ledgerflow.plans import catalog, history, landing
-from ledgerflow.sources.text_files import read_key_values, write_key_values
+from ledgerflow.sources.text_files import read_key_values, read_text_files, write_key_values, write_text_files
 
 
 def _folder_lines(path):
@@ -145,7 +145,6 @@ def test_command_line_runs_a_streaming_job_and_resumes(spark, data_dir, scratch,
 
 
 def test_line_numbers_hold_across_file_splits(spark, scratch):
-    from ledgerflow.sources.text_files import read_text_files
 
     folder = os.path.join(scratch, "split", "src_file=big.txt")
     os.makedirs(folder)
@@ -160,3 +159,14 @@ def test_line_numbers_hold_across_file_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == [(i, f"{i:06d}") for i in range(1, 20001)]
+
+
+def test_carriage_returns_survive_stored_text(spark, scratch):
+    # Lines made up for the test, with carriage returns inside and at the end.
+    lines = ["a\rb,1", "c\r"]
+    rows = spark.createDataFrame([(line, "f", n) for n, line in enumerate(lines)], "line string, src_file string, byte_offset bigint")
+    write_text_files(rows, os.path.join(scratch, "lines"))
+    back = read_text_files(spark, os.path.join(scratch, "lines")).orderBy("line_no").collect()
+    assert [r.line for r in back] == lines
+    write_key_values(rows, os.path.join(scratch, "pairs"), "src_file", "line")
+    assert sorted(r.value for r in read_key_values(spark, os.path.join(scratch, "pairs")).collect()) == sorted(lines)

@@ -125,10 +125,3 @@ def test_missing_terminal_fails_only_after_the_gate(spark):
 def test_sequence_record_line_format(spark):
     df = spark.createDataFrame([("t1", "A", 3)], "txn_id string, card_id string, seq int")
     assert df.select(sequence_record_line()).first()[0] == "t1,A,3"
-
-
-def test_card_history_refuses_cards_too_large_to_pack(spark):
-    df = lines_df(spark, TXNS)
-    with pytest.raises(ValueError, match="A \\(53 bytes\\)"):
-        credit.card_history(df, max_packed_bytes=40)
-    assert credit.card_history(df, max_packed_bytes=1000).count() == 5

@@ -61,13 +61,9 @@ def test_upsert_merges_old_and_new(spark):
     assert got["K1"].n_new == 0 and got["K1"].n_old == 5
 
 
-def test_upsert_refuses_histories_too_large(spark):
-    import pytest
-
+def test_merged_history_sizes(spark):
     from conftest import lines_df
 
     new = lines_df(spark, ["K2,t12,30,T01"])
     sizes = {r.card_id: r.packed_bytes for r in history.merged_history_sizes(_raw(spark), new).collect()}
     assert sizes["K2"] == len("K2,t6,11,T01#K2,t7,12,T01#K2,t12,30,T01#")
-    with pytest.raises(ValueError, match="K1"):
-        history.upsert_card_history(_raw(spark), new, max_packed_bytes=50)
