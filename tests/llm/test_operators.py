@@ -15,6 +15,24 @@ from ledgerflow.llm.bytetext import text_blocks
 
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "ne", "tu") for b in ("ra", "se", "vo", "pi") for c in ("n", "l", "", "s")]
 
+DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long, score double, part int, ids string"
+
+
+@pytest.fixture(scope="session")
+def make_docs(spark):
+    """Build a documents table from texts; extra columns have names that operators use themselves."""
+
+    def make(texts, ids=None, langs=None, sources=None):
+        rows = []
+        for place, text in enumerate(texts):
+            doc_id = place if ids is None else ids[place]
+            lang = "en" if langs is None else langs[place]
+            source = "web" if sources is None else sources[place]
+            rows.append((doc_id, text, lang, source, len(text or ""), 0.5, 7, "x"))
+        return spark.createDataFrame(rows, DOCUMENT).repartition(3)
+
+    return make
+
 
 def prose(seed: int, words: int) -> str:
     source = random.Random(seed)
@@ -28,7 +46,7 @@ def odd_texts() -> list:
     return [
         base, None, "", " \n\t ", base, " ".join(near), "one two", "ONE two", "a b c d e", prose(2, 400), base + " " + prose(3, 40),
         "same same " * 80, "é ü 漢字 \U0001f600 " * 30, prose(4, 60) + "\n" + prose(4, 60), "x" * 5000, prose(5, 6000),
-    ]
+    ]
 
 
 def split(text) -> list:
@@ -153,7 +171,7 @@ def test_mix_reaches_its_targets(make_docs):
 def test_personal_data_patterns_match_their_definitions():
     # Made up for the test: numbers and addresses of nobody.
     parts = ["a.b+c@x-y.example.com", "@", "a@b", "10.20.30.40", "10.20.30.400", "1.2.3.4.5.6.7.8", "4111 1111 1111 1111", "4111-1111-1111-1112",
-             "+1 (555) 010-9999", "+12", " ", "-", "x", "7", "漢", "+49 30 1234567 8", "a@b.c@d.e"]
+             "+1 (555) 010-9999", "+12", " ", "-", "x", "7", "漢", "+49 30 1234567 8", "a@b.c@d.e"]
     source = random.Random(4)
     for _ in range(3000):
         text = "".join(source.choice(parts) for _ in range(source.randrange(12)))
@@ -250,7 +268,7 @@ def test_empty_tables_give_empty_results(spark, make_docs):
         outliers.judge_quality(docs), importance.resample(docs, labels), mixing.mix_sources(docs), mixing.repeat_to_mix(docs),
         private_data.find_private_data(docs, private_data.fit_tagger(docs)), toxicity.score_toxicity(docs, model), language.identify_languages(docs, None),
         neighbours.nearest_neighbours(neighbours.usable_vectors(spark.createDataFrame([], "i long, v array<double>"), "i", "v"), F.col("vec_id") % 2 == 0),
-    ]
+    ]
     assert [r.count() for r in results] == [0] * len(results)
 
 
