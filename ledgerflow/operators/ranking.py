@@ -13,8 +13,9 @@ the share alone. The operators here therefore route each group by its size:
   counting and numbering windows on the same keys share one shuffle.
 * Hot groups are range-partitioned on ``keys + order``, which splits a group
   over many tasks at sort-key boundaries. Each task numbers its slice locally;
-  a table of slice sizes per (task, group) - at most one row per task and hot
-  group, so it is broadcast - gives each slice the number of rows before it.
+  a table of slice sizes per (task, group) gives each slice the number of rows
+  before it. Spark broadcasts that table only below its size threshold; the
+  join's keys hold the task, so no group meets in one task without it either.
   The tagged slices are checkpointed so both uses see the same rows.
 """
 
@@ -238,14 +239,12 @@ def sequence_rows(
 
 def range_partitions(spark, estimated_rows: int | None, rows_per_task: int) -> int:
     """Tasks for the hot rows: about half of ``rows_per_task`` rows each by the
-    estimate (room for an estimate from a sample that fell short), at most
-    sixteen times the session's shuffle partitions; the session's shuffle
-    partitions when there is no estimate."""
+    estimate (room for an estimate from a sample that fell short); the session's
+    shuffle partitions when there is no estimate."""
     base = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if not estimated_rows:
         return base
-    wanted = 2 * -(-int(estimated_rows) // max(rows_per_task, 1))
-    return max(1, min(wanted, 16 * base))
+    return max(1, 2 * -(-int(estimated_rows) // max(rows_per_task, 1)))
 
 
 def _number_large_groups(
@@ -269,10 +268,8 @@ def _number_large_groups(
     )
     earlier = Window.partitionBy(*keys).orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("__before", F.coalesce(F.sum("__slice_rows").over(earlier), F.lit(0)))
-    small = F.broadcast(
-        slices.select(
-            F.col("__task").alias("__hot___task"), *[F.col(k).alias(f"__hot_{k}") for k in keys], "__before", "__slice_first"
-        )
+    small = slices.select(
+        F.col("__task").alias("__hot___task"), *[F.col(k).alias(f"__hot_{k}") for k in keys], "__before", "__slice_first"
     )
     joined = tagged.join(small, _key_condition(tagged, small, ["__task", *keys]), "inner")
     return joined.withColumn(

@@ -77,21 +77,17 @@ def sample_table(spark: SparkSession, tables_dir: str, name: str, fraction: floa
 def hot_key_sample(spark: SparkSession, tables_dir: str, name: str, hot_rows: int) -> HotKeySample:
     """Where, and above what size, to look for hot keys in a table's lines.
 
-    A key is hot when it holds more than ``hot_rows`` rows and more than a fair
-    share of one task's work: the table's rows divided by the cluster's
-    parallelism. Below that, one task handles the key as fast as any other task
-    handles its share, and splitting it would cost more than it saves. The row
+    A key is hot when it holds more than ``hot_rows`` rows, whatever the size of
+    the table or the cluster: that many rows are one task's work. The row
     count comes from the Parquet footers, without reading data: a table no
     larger than the threshold needs no search at all; a larger one gets a file
     sample when it has many files, else a row sample.
     """
     table = read_table(spark, tables_dir, name)
     rows = table.count()
-    parallelism = max(1, spark.sparkContext.defaultParallelism)
-    threshold = max(hot_rows, -(-rows // parallelism))
-    if rows <= threshold:
-        return HotKeySample(None, 1.0, threshold)
-    files = sample_table(spark, tables_dir, name, hot_sample_fraction(threshold))
+    if rows <= hot_rows:
+        return HotKeySample(None, 1.0, hot_rows)
+    files = sample_table(spark, tables_dir, name, hot_sample_fraction(hot_rows))
     if files is not None:
-        return HotKeySample(files[0].select("line"), files[1], threshold)
-    return sample_for_hot_groups(table.select("line"), threshold)
+        return HotKeySample(files[0].select("line"), files[1], hot_rows)
+    return sample_for_hot_groups(table.select("line"), hot_rows)

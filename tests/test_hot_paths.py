@@ -49,20 +49,39 @@ def test_hot_cards_found_from_a_file_sample(spark, data_dir, scratch):
     assert got == rows_of_duckdb(f"{data_dir}/sf0.01", result_sql("card_sequence"))
 
 
-def test_hot_threshold_follows_the_table_and_the_parallelism(spark, data_dir, scratch):
+def test_hot_threshold_is_the_same_for_every_table_size(spark, data_dir, scratch):
     from ledgerflow.sources.tables import MIN_FILES_FOR_FILE_SAMPLE, hot_key_sample
 
     single_file = hot_key_sample(spark, f"{data_dir}/sf0.01", "credit_txn_log", 10)
-    assert single_file.rows is not None and single_file.hot_rows >= 10
+    assert single_file.rows is not None and single_file.hot_rows == 10
     raw = read_table(spark, f"{data_dir}/sf0.01", "credit_txn_log")
     raw.repartition(2 * MIN_FILES_FOR_FILE_SAMPLE).write.parquet(f"{scratch}/credit_txn_log.parquet")
-    rows = raw.count()
-    parallelism = spark.sparkContext.defaultParallelism
-    small = hot_key_sample(spark, scratch, "credit_txn_log", 10)
-    assert small.hot_rows == max(10, -(-rows // parallelism))
+    small = hot_key_sample(spark, scratch, "credit_txn_log", 1_500)
+    assert small.hot_rows == 1_500
     assert small.rows is not None and small.fraction < 1.0
     large = hot_key_sample(spark, scratch, "credit_txn_log", 10**9)
     assert large.hot_rows == 10**9 and large.rows is None
     assert rows_of_spark(credit.card_sequence(read_table(spark, scratch, "credit_txn_log"), hot_sample=large)) == rows_of_duckdb(
         f"{data_dir}/sf0.01", result_sql("card_sequence")
     )
+
+
+def test_offsets_of_many_groups_are_not_broadcast_regardless_of_size(spark):
+    """One hot card with many terminals has as many offsets; above Spark's own size limit they are shuffled."""
+    from pyspark.sql import functions as F
+
+    from ledgerflow.operators.ranking import sequence_rows
+
+    rows = spark.range(20_000).select(F.lit("c").alias("card"), (F.col("id") % 5_000).alias("terminal"), F.col("id").alias("txn"))
+    hot = spark.createDataFrame([("c", 20_000)], "card string, __est_rows long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    try:
+        numbered = sequence_rows(rows, ["card", "terminal"], ["txn"], hot_rows=2_000, hot=hot, hot_keys=["card"])
+        numbered = numbered.where(F.col("card") == "c")
+        wrong = numbered.where(F.col("seq") != F.floor(F.col("txn") / 5_000) + 1)
+        assert numbered.count() == 20_000 and wrong.count() == 0
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -57,4 +57,4 @@ def test_range_split_sized_from_the_estimate(spark):
     assert range_partitions(spark, None, 1000) == base
     assert range_partitions(spark, 1, 1000) == 2
     assert range_partitions(spark, 10_000, 1000) == 20
-    assert range_partitions(spark, 10**12, 1000) == 16 * base
+    assert range_partitions(spark, 10**12, 1_000_000) == 2_000_000
