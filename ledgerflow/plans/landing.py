@@ -24,19 +24,21 @@ def landed_file_summary(raw: DataFrame) -> DataFrame:
     """Per landed file: rows, distinct lines, repeats, size in bytes, arrival time, distinct cards.
 
     Rows are first reduced to one per (file, offset) - repeated rows are exact
-    copies - so the per-file aggregate sees each line once.
+    copies - so the per-file aggregate sees each line once. Only a line's card
+    and its length leave the scan, never the line.
     """
     places = raw.groupBy("src_file", "byte_offset").agg(
         F.count(F.lit(1)).alias("__copies"),
-        F.first("line").alias("line"),
+        F.first(first_field("line")).alias("__card"),
+        F.first(F.octet_length("line")).alias("__bytes"),
         F.max("landed_at").alias("landed_at"),
     )
     per_file = places.groupBy("src_file").agg(
         F.sum("__copies").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_lines"),
-        F.max(F.struct("byte_offset", F.octet_length("line").alias("b"))).alias("__last"),
+        F.max(F.struct("byte_offset", F.col("__bytes").alias("b"))).alias("__last"),
         F.max("landed_at").alias("landed_at"),
-        F.count_distinct(first_field("line")).alias("distinct_cards"),
+        F.count_distinct("__card").alias("distinct_cards"),
     )
     return per_file.select(
         "src_file",
@@ -56,12 +58,16 @@ def landed_file_summary_from_tables(spark: SparkSession, tables_dir: str) -> Dat
 def duplicate_txn_lines(raw: DataFrame) -> DataFrame:
     """Lines occurring in more than one row: rows, distinct places, distinct files.
 
-    Three aggregation levels - place, file, line - each combining map-side, so
+    Nearly all lines occur once. Rows are first counted by a hash of their line,
+    and only lines whose hash repeats go on to the exact counts. These have
+    three aggregation levels - place, file, line - each combining map-side, so
     exact copies of one place collapse before any shuffle however many there
     are, and a line re-sent in many files is reduced to one row per file before
     it is grouped by line.
     """
-    places = raw.groupBy("line", "src_file", "byte_offset").agg(F.count(F.lit(1)).alias("__rows"))
+    hashed = raw.withColumn("__hash", F.xxhash64("line"))
+    repeated = hashed.groupBy("__hash").agg(F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") > 1).select("__hash")
+    places = hashed.join(repeated, "__hash", "left_semi").groupBy("line", "src_file", "byte_offset").agg(F.count(F.lit(1)).alias("__rows"))
     files = places.groupBy("line", "src_file").agg(F.sum("__rows").alias("__rows"), F.count(F.lit(1)).alias("__places"))
     lines = files.groupBy("line").agg(
         F.sum("__rows").cast("bigint").alias("n_rows"),
