@@ -11,7 +11,6 @@ fit of its own, and the fits are averaged, so no task sees a whole large source.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import sqrt
 
 import numpy as np
 import pandas as pd
@@ -25,8 +24,8 @@ from ledgerflow.llm.staging import read_documents, stored
 MIN_WORDS = 50
 BLOCK_ROWS = 1000
 MIN_GROUP_ROWS = 60
-# A distance that normal vectors exceed once in about a million times.
-CUTOFF_SIGMAS = 4.9
+# A squared distance that normal vectors exceed once in a thousand times: the chi-square quantile for six statistics.
+CUTOFF = 22.458
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 OTHERS = ["n_upper", "n_marks", "n_lines"]
@@ -213,11 +212,10 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     grouped = judged.join(sizes, F.col("group") == F.col("own_group"), "left").drop("group", "own_group")
     usable = grouped.filter(~F.col("base_failed") & (F.col("group_rows") >= MIN_GROUP_ROWS))
     fits = robust_fits(usable.select("doc_id", F.col("fit_group").alias("group"), "group_rows", "vector"))
-    limit = DIMENSIONS * (1 - 2 / (9 * DIMENSIONS) + CUTOFF_SIGMAS * sqrt(2 / (9 * DIMENSIONS))) ** 3
     gaps = [F.col("vector")[i] - F.col("centre")[i] for i in range(DIMENSIONS)]
     distance = sum(gaps[i] * gaps[j] * F.col("precision")[i * DIMENSIONS + j] for i in range(DIMENSIONS) for j in range(DIMENSIONS))
     measured = grouped.join(fits, F.col("fit_group") == F.col("group"), "left").withColumn("distance", distance)
-    kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True))
+    kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= CUTOFF, F.lit(True))
     return measured.withColumn("kept", kept).select("doc_id", *COUNTS, "base_failed", "kept", "distance")
 
 

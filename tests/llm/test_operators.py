@@ -137,6 +137,13 @@ def test_outliers_are_rejected_in_their_group(make_docs):
     assert {r["doc_id"] for r in rows if not r["kept"]} == set(range(200, 208))
 
 
+def test_menus_are_rejected(make_docs):
+    # Menus made up for the test: prose words with a bar after every third.
+    menus = [" ".join(w + " |" * (i % 3 == 0) for i, w in enumerate(prose(n, 150).split())) for n in range(200, 208)]
+    rows = outliers.judge_quality(make_docs([prose(n, 150) for n in range(200)] + menus)).collect()
+    assert {r["doc_id"] for r in rows if not r["kept"]} == set(range(200, 208))
+
+
 def test_importance_resampling_keeps_good_text(spark, make_docs):
     texts = [prose(n, 150) for n in range(200)] + [" ".join(w.upper() + "!!" for w in prose(n, 150).split()) for n in range(20)] + [None, ""]
     docs = make_docs(texts)
