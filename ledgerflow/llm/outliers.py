@@ -2,10 +2,11 @@
 
 Each document gives a vector of transformed text statistics. Minimum covariance
 determinant (MCD) estimates of the vectors' centre and spread, which outliers
-cannot pull, are made per language and source; documents too far away in
-Mahalanobis distance are rejected. Every document takes part in the estimates:
-a group is dealt into blocks of about a thousand rows, each block gets an MCD
-fit of its own, and the fits are averaged, so no task sees a whole large source.
+cannot pull, are made per language and source (small groups use their language's,
+or that of all documents); documents too far away in Mahalanobis distance are
+rejected. Every document takes part in the estimates: a group is dealt into
+blocks of about a thousand rows, each block gets an MCD fit of its own, and the
+fits are averaged, so no task sees a whole large source.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.bytetext import Block, RangeHashes, mix, text_blocks, words_of
@@ -190,28 +191,46 @@ def robust_fits(vectors: DataFrame) -> DataFrame:
     return means.mapInPandas(invert, "group string, centre array<double>, precision array<double>")
 
 
+def fit_groups(usable: DataFrame) -> DataFrame:
+    """Per ``own_group`` of language and source: ``fit_group``, whose estimate judges it, and the groups ``fed`` by its rows.
+
+    Estimates of a language, or of all documents, are made from all their rows, but only where a small group needs them.
+    """
+    sizes = usable.groupBy("own_group", F.to_json(F.struct("lang")).alias("language")).agg(F.count("*").alias("own_rows"))
+    languages = sizes.groupBy("language").agg(F.sum("own_rows").alias("language_rows"), F.min("own_rows").alias("least_rows"))
+    total = languages.agg(F.sum("language_rows").alias("all_rows"), F.min("language_rows").alias("least_language_rows"))
+    sizes = sizes.join(languages, "language").crossJoin(F.broadcast(total))
+
+    def group(name: Column, rows: str) -> Column:
+        return F.struct(name.alias("group"), F.col(rows).alias("group_rows"))
+
+    own, language, everything = F.col("own_group"), F.concat(F.lit("language "), "language"), F.lit("all")
+    enough, language_enough = F.col("own_rows") >= MIN_GROUP_ROWS, F.col("language_rows") >= MIN_GROUP_ROWS
+    fed = F.array(
+        F.when(enough, group(own, "own_rows")),
+        F.when(language_enough & (F.col("least_rows") < MIN_GROUP_ROWS), group(language, "language_rows")),
+        F.when((F.col("all_rows") >= MIN_GROUP_ROWS) & (F.col("least_language_rows") < MIN_GROUP_ROWS), group(everything, "all_rows")),
+    )
+    return sizes.select("own_group", F.when(enough, own).when(language_enough, language).otherwise(everything).alias("fit_group"), F.array_compact(fed).alias("fed"))
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Counts per document, ``base_failed``, squared ``distance`` from its group, and ``kept``.
 
     Documents under 50 words, or with more than half of their words in repeated
     three-word windows, fail outright and are not used in the estimates.
     Languages and sources may be null (a group of their own). Groups with fewer
-    than 60 usable documents are judged together; with too few even so, they are
-    kept and their distance is null. Null texts count as empty.
+    than 60 usable documents are judged by the estimate of their whole language,
+    or of all documents if the language has fewer as well. Only if the whole table
+    has fewer are documents kept unjudged, with a null distance. Null texts count
+    as empty.
     """
     stats = stored(document_statistics(docs), "statistics")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    own = F.to_json(F.struct("lang", "source"))
-    judged = stats.withColumns({"base_failed": failed, "group": own})
-    sizes = judged.filter(~F.col("base_failed")).groupBy("group").agg(F.count("*").alias("own_rows"))
-    small = F.col("own_rows") < MIN_GROUP_ROWS
-    pool = F.sum(F.when(small, F.col("own_rows")).otherwise(0)).over(Window.partitionBy(small))
-    sizes = sizes.select(
-        F.col("group").alias("own_group"), F.when(small, "pooled").otherwise(F.col("group")).alias("fit_group"), F.when(small, pool).otherwise(F.col("own_rows")).alias("group_rows")
-    )
-    grouped = judged.join(sizes, F.col("group") == F.col("own_group"), "left").drop("group", "own_group")
-    usable = grouped.filter(~F.col("base_failed") & (F.col("group_rows") >= MIN_GROUP_ROWS))
-    fits = robust_fits(usable.select("doc_id", F.col("fit_group").alias("group"), "group_rows", "vector"))
+    judged = stats.withColumns({"base_failed": failed, "own_group": F.to_json(F.struct("lang", "source"))})
+    grouped = judged.join(fit_groups(judged.filter(~F.col("base_failed"))), "own_group", "left").drop("own_group")
+    usable = grouped.filter(~F.col("base_failed")).select("doc_id", "vector", F.inline("fed"))
+    fits = robust_fits(usable)
     gaps = [F.col("vector")[i] - F.col("centre")[i] for i in range(DIMENSIONS)]
     distance = sum(gaps[i] * gaps[j] * F.col("precision")[i * DIMENSIONS + j] for i in range(DIMENSIONS) for j in range(DIMENSIONS))
     measured = grouped.join(fits, F.col("fit_group") == F.col("group"), "left").withColumn("distance", distance)

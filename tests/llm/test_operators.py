@@ -144,6 +144,18 @@ def test_menus_are_rejected(make_docs):
     assert {r["doc_id"] for r in rows if not r["kept"]} == set(range(200, 208))
 
 
+def test_small_groups_are_judged_by_their_language_or_all_documents(make_docs):
+    def shout(n: int) -> str:
+        return " ".join(w.upper() + "!!$$" for w in prose(n, 150).split())
+
+    texts = [prose(n, 150) for n in range(200)] + [shout(n) for n in range(200, 280)] + [prose(280, 150), shout(281), prose(282, 150), shout(283)]
+    langs = ["a"] * 200 + ["b"] * 80 + ["a", "a", "b", "c"]
+    sources = ["web"] * 280 + ["rare"] * 4
+    found = {r["doc_id"]: r for r in outliers.judge_quality(make_docs(texts, langs=langs, sources=sources)).collect()}
+    assert [found[n]["kept"] for n in (280, 281, 282)] == [True, False, False]
+    assert found[283]["distance"] is not None
+
+
 def test_importance_resampling_keeps_good_text(spark, make_docs):
     texts = [prose(n, 150) for n in range(200)] + [" ".join(w.upper() + "!!" for w in prose(n, 150).split()) for n in range(20)] + [None, ""]
     docs = make_docs(texts)
