@@ -11,7 +11,9 @@ possible, and in parts that fit into a task:
    starts with one anchor each. Equal strings have equal anchors.
 2. Runs whose bytes equal an earlier run's are removed whole.
 3. Runs that share an anchor with different surroundings, the edges of repeated
-   passages, meet in suffix order and are decided string by string.
+   passages, meet in suffix order and are decided string by string. If an anchor
+   has very many runs, the earliest string of each 128-bit fingerprint is found
+   instead and all others go, so that no task holds all copies.
 """
 
 from __future__ import annotations
@@ -145,6 +147,36 @@ def _strings_in_suffix_order(runs: pd.DataFrame, length: int) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": runs["doc_id"].to_numpy()[rows], "first": first, "stop": stop})
 
 
+def _with_runs(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """The texts that have any of ``runs``, with a list of them."""
+    wanted = runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "stop", "anchor")).alias("wanted"))
+    return texts.transform(mark_listed, wanted).filter("listed").drop("listed").join(wanted, "doc_id")
+
+
+def _later_copies(runs: DataFrame, strings: DataFrame) -> DataFrame:
+    """Ranges of starts in ``runs`` but for the earliest start of each ``print`` in ``strings``.
+
+    However many copies a string has, no task needs them together: the earliest
+    is a minimum, combined before the shuffle, and is taken out of its own document.
+    """
+    kind = runs.schema["doc_id"].dataType.simpleString()
+    earliest = strings.groupBy("print").agg(F.min(F.struct("doc_id", "first")).alias("place")).select("place.doc_id", "place.first", F.lit(None).cast("int").alias("stop"))
+    placed = runs.select("doc_id", "first", "stop").union(earliest)
+    by_doc = placed.groupBy("doc_id").agg(F.collect_list(F.struct("first", "stop")).alias("places"))
+
+    def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                places = batch.column(1)[row].as_py()
+                starts = [start for p in places if p["stop"] is not None for start in range(p["first"], p["stop"])]
+                later = np.setdiff1d(np.array(starts, np.int32), np.array([p["first"] for p in places if p["stop"] is None], np.int32))
+                _, first, stop = _merge(np.zeros(len(later), np.int32), later, later + 1)
+                ids = pa.array([batch.column(0)[row].as_py()] * len(first), batch.schema.field(0).type)
+                yield pa.RecordBatch.from_arrays([ids, pa.array(first, pa.int32()), pa.array(stop, pa.int32())], names=["doc_id", "first", "stop"])
+
+    return by_doc.mapInArrow(subtract, f"doc_id {kind}, first int, stop int")
+
+
 def repeated_ranges(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     """``doc_id, first, stop``: ranges of starts whose ``length``-byte string also starts earlier."""
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -161,33 +193,33 @@ def repeated_ranges(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     )
     open_runs = marked.filter(~F.col("settled"))
     crowded = F.col("runs") > CROWDED_RUNS
-    wanted = open_runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "stop", "anchor", crowded.alias("crowded"))).alias("wanted"))
-    buckets = max(1, open_runs.count() // BUCKET_RUNS)
+    texts = docs.select("doc_id", "text")
+    few, many = (_with_runs(texts, open_runs.filter(part)) for part in (~crowded, crowded))
+    buckets = max(1, open_runs.filter(~crowded).count() // BUCKET_RUNS)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                data, runs = batch.column(1)[row].as_py().encode(), batch.column(2)[row].as_py()
+                keys = pa.array([batch.column(0)[row].as_py()] * len(runs), batch.schema.field(0).type)
+                bucket = np.array([run["anchor"] for run in runs], dtype=np.int64) % buckets
+                pieces = [data[run["first"] : run["stop"] + length - 1] for run in runs]
+                columns = [keys, pa.array([run["first"] for run in runs], pa.int32()), pa.array(bucket), pa.array(pieces, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "first", "bucket", "bytes"])
+
+    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 data = batch.column(1)[row].as_py().encode()
-                ids, starts, anchors, pieces = batch.column(0)[row].as_py(), [], [], []
-                for run in batch.column(2)[row].as_py():
-                    if run["crowded"]:  # each string by itself, so that a common anchor is dealt over many tasks
-                        for start in range(run["first"], run["stop"]):
-                            piece = data[start : start + length]
-                            starts.append(start)
-                            anchors.append(int.from_bytes(hashlib.blake2b(piece, digest_size=7).digest(), "little"))
-                            pieces.append(piece)
-                    else:
-                        starts.append(run["first"])
-                        anchors.append(run["anchor"])
-                        pieces.append(data[run["first"] : run["stop"] + length - 1])
-                keys = pa.array([ids] * len(starts), batch.schema.field(0).type)
-                bucket = pa.array(np.array(anchors, dtype=np.int64) % buckets)
-                yield pa.RecordBatch.from_arrays([keys, pa.array(starts, pa.int32()), bucket, pa.array(pieces, pa.binary())], names=["doc_id", "first", "bucket", "bytes"])
-
-    texts = docs.select("doc_id", "text").transform(mark_listed, wanted).filter("listed").drop("listed")
-    pieces = texts.join(wanted, "doc_id").mapInArrow(cut, f"doc_id {kind}, first int, bucket long, bytes binary")
+                starts = [start for run in batch.column(2)[row].as_py() for start in range(run["first"], run["stop"])]
+                prints = [hashlib.blake2b(data[start : start + length], digest_size=16).digest() for start in starts]
+                keys = pa.array([batch.column(0)[row].as_py()] * len(starts), batch.schema.field(0).type)
+                yield pa.RecordBatch.from_arrays([keys, pa.array(starts, pa.int32()), pa.array(prints, pa.binary())], names=["doc_id", "first", "print"])
+
+    pieces = few.mapInArrow(cut, f"doc_id {kind}, first int, bucket long, bytes binary")
     edges = pieces.groupBy("bucket").applyInPandas(lambda runs: _strings_in_suffix_order(runs, length), f"doc_id {kind}, first int, stop int")
-    return marked.filter("settled").select("doc_id", "first", "stop").union(edges)
+    common = _later_copies(open_runs.filter(crowded), many.mapInArrow(fingerprint, f"doc_id {kind}, first int, print binary"))
+    return marked.filter("settled").select("doc_id", "first", "stop").union(edges).union(common)
 
 
 def without_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:

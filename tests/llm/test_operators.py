@@ -81,8 +81,7 @@ def test_a_chain_of_links_is_one_group(make_docs):
     assert [g[0] for g in groups] == [0]
 
 
-def test_repeated_text_matches_a_scan_of_all_strings(make_docs):
-    texts = odd_texts()
+def remains_by_scan(texts: list) -> dict:
     seen, expected = set(), {}
     for number, text in enumerate(texts):
         data = (text or "").encode()
@@ -95,8 +94,28 @@ def test_repeated_text_matches_a_scan_of_all_strings(make_docs):
         spans = int((gone[1:] & ~gone[:-1]).sum() + gone[0])
         left = bytes(b for b, g in zip(data, gone, strict=False) if not g)
         expected[number] = (left, len(data), int(gone.sum()), spans)
-    found = {r["doc_id"]: (bytes(r["remaining"]), r["n_bytes"], r["n_removed"], r["n_spans"]) for r in repeats.without_repeats(make_docs(texts)).collect()}
-    assert found == expected
+    return expected
+
+
+def remains(docs) -> dict:
+    return {r["doc_id"]: (bytes(r["remaining"]), r["n_bytes"], r["n_removed"], r["n_spans"]) for r in repeats.without_repeats(docs).collect()}
+
+
+def test_repeated_text_matches_a_scan_of_all_strings(make_docs):
+    assert remains(make_docs(odd_texts())) == remains_by_scan(odd_texts())
+
+
+def test_no_task_holds_all_copies_of_a_common_passage(make_docs, monkeypatch):
+    decide = repeats._strings_in_suffix_order
+
+    def decide_few(runs, length):
+        assert len(runs) <= 600, "all copies in one task"
+        return decide(runs, length)
+
+    monkeypatch.setattr(repeats, "_strings_in_suffix_order", decide_few)
+    monkeypatch.setattr(repeats, "CROWDED_RUNS", 100)
+    texts = [*odd_texts(), *(prose(100 + n, 10) + prose(7, 40) + prose(500 + n, 10) for n in range(300))]
+    assert remains(make_docs(texts)) == remains_by_scan(texts)
 
 
 def test_packing_is_an_exact_round_trip(make_docs):
