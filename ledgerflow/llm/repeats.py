@@ -1,17 +1,16 @@
 """Remove byte strings that repeat earlier text, keeping the first copy of each.
 
-A longest-previous-factor array tells, for each position of a text, how long a
-string starting there also starts earlier. It is read off the suffix order:
-among suffixes that agree for ``length`` bytes, those after the first by
-position have an earlier match. Here the order is built only where matches are
-possible, and in parts that fit into a task:
+A byte goes if a string of ``length`` bytes over it also starts earlier. This asks
+only whether strings of one fixed length are equal, not how long the longest
+earlier match is, so no suffix array is built: equal strings are brought together
+by hashes, only where matches are possible, and in parts that fit into a task:
 
 1. Every ``length``-byte string holds one smallest hash of its short substrings,
    its anchor. Neighbouring strings mostly share it, so a text falls into runs of
    starts with one anchor each. Equal strings have equal anchors.
 2. Runs whose bytes equal an earlier run's are removed whole.
 3. Runs that share an anchor with different surroundings, the edges of repeated
-   passages, meet in suffix order and are decided string by string. If an anchor
+   passages, meet in one task, sorted by hash, and are decided string by string. If an anchor
    has very many runs, the earliest string of each 128-bit fingerprint is found
    instead and all others go, so that no task holds all copies.
 """
@@ -121,11 +120,11 @@ def text_runs(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(find, f"doc_id {kind}, first int, stop int, anchor long, content long")
 
 
-def _strings_in_suffix_order(runs: pd.DataFrame, length: int) -> pd.DataFrame:
+def _strings_seen_earlier(runs: pd.DataFrame, length: int) -> pd.DataFrame:
     """Ranges of starts in ``runs`` whose strings also start earlier.
 
-    Strings are sorted with equal ones in order of position. A string that equals
-    the one before it in suffix order then has an earlier match.
+    Strings are sorted by hash, with equal ones in order of position. A string that
+    equals the one before it then has an earlier match.
     """
     runs = runs.sort_values(["doc_id", "first"], kind="stable").drop_duplicates(["doc_id", "first"])
     data = np.frombuffer(b"".join(runs["bytes"]), dtype=np.uint8)
@@ -217,7 +216,7 @@ def repeated_ranges(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([keys, pa.array(starts, pa.int32()), pa.array(prints, pa.binary())], names=["doc_id", "first", "print"])
 
     pieces = few.mapInArrow(cut, f"doc_id {kind}, first int, bucket long, bytes binary")
-    edges = pieces.groupBy("bucket").applyInPandas(lambda runs: _strings_in_suffix_order(runs, length), f"doc_id {kind}, first int, stop int")
+    edges = pieces.groupBy("bucket").applyInPandas(lambda runs: _strings_seen_earlier(runs, length), f"doc_id {kind}, first int, stop int")
     common = _later_copies(open_runs.filter(crowded), many.mapInArrow(fingerprint, f"doc_id {kind}, first int, print binary"))
     return marked.filter("settled").select("doc_id", "first", "stop").union(edges).union(common)
 

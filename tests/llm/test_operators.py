@@ -106,13 +106,13 @@ def test_repeated_text_matches_a_scan_of_all_strings(make_docs):
 
 
 def test_no_task_holds_all_copies_of_a_common_passage(make_docs, monkeypatch):
-    decide = repeats._strings_in_suffix_order
+    decide = repeats._strings_seen_earlier
 
     def decide_few(runs, length):
         assert len(runs) <= 600, "all copies in one task"
         return decide(runs, length)
 
-    monkeypatch.setattr(repeats, "_strings_in_suffix_order", decide_few)
+    monkeypatch.setattr(repeats, "_strings_seen_earlier", decide_few)
     monkeypatch.setattr(repeats, "CROWDED_RUNS", 100)
     texts = [*odd_texts(), *(prose(100 + n, 10) + prose(7, 40) + prose(500 + n, 10) for n in range(300))]
     assert remains(make_docs(texts)) == remains_by_scan(texts)
