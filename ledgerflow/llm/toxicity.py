@@ -23,10 +23,9 @@ from ledgerflow.llm.bytetext import LOWER, Block, text_blocks
 from ledgerflow.llm.language import held_out
 from ledgerflow.llm.staging import read_documents
 
-LABELLED_DOCUMENTS = 8000
+CLEAN_DOCUMENTS, TOXIC_DOCUMENTS = 8000, 4000
 MIN_STEM, MAX_STEM = 4, 14
 MIN_CONTEXTS = 6
-MAX_TERMS = 300
 FUZZY_LENGTH = 5  # shorter stems are matched exactly
 QUOTE_WINDOW = 48
 BASE_CHANCE = 0.02
@@ -141,14 +140,14 @@ def learn_terms(texts: list[str], toxic: list[int]) -> list[bytes]:
     contexts: dict[bytes, set[int]] = defaultdict(set)
     clean: dict[bytes, int] = defaultdict(int)
     clean_words: set[bytes] = set()
-    pairs = []
+    pairs: set[tuple[bytes, bytes]] = set()
     for text, label in zip(texts, toxic, strict=True):
         data = np.frombuffer(text.encode(), np.uint8)
         lower = LOWER[data].tobytes()
         starts, ends = letter_runs(Block(0, data, np.array([0, len(data)])))
         words = [lower[s:e] for s, e in zip(starts.tolist(), ends.tolist(), strict=True)]
         if label:
-            pairs += zip(words, [b"", *words[:-1]], strict=True)
+            pairs.update(zip(words, [b"", *words[:-1]], strict=True))
         else:
             clean_words.update(words)
     for word in clean_words:
@@ -161,11 +160,11 @@ def learn_terms(texts: list[str], toxic: list[int]) -> list[bytes]:
     longest: dict[bytes, int] = defaultdict(int)
     for stem, count in support.items():
         longest[stem[:-1]] = max(longest[stem[:-1]], count)
-    chosen: dict[bytes, int] = {}
+    chosen: set[bytes] = set()
     for stem in sorted(support, key=lambda s: (len(s), s)):
         if longest[stem] < 0.8 * support[stem] and not any(stem[:size] in chosen for size in range(MIN_STEM, len(stem))):
-            chosen[stem] = support[stem]
-    return sorted(sorted(chosen, key=lambda s: (-chosen[s], s))[:MAX_TERMS])
+            chosen.add(stem)
+    return sorted(chosen)
 
 
 def _quoted(data: np.ndarray, start: int, end: int, low: int, high: int) -> bool:
@@ -197,7 +196,8 @@ class ToxicityModel:
         return 1 - np.exp(harmless)
 
 
-def train_toxicity(texts: list[str], toxic: list[int]) -> ToxicityModel:
+def train_toxicity(texts: list[str], toxic: list[int], weights: tuple[float, float] = (1.0, 1.0)) -> ToxicityModel:
+    """Learn from labelled texts. A clean and a toxic one count by ``weights``, to undo a sample's changed shares."""
     automaton = LexiconAutomaton(learn_terms(texts, toxic))
     # Before any evidence: exact finds are likely toxic, misspelled ones less so, quoted ones mostly not.
     size = 2 * len(automaton.terms) + 2
@@ -208,19 +208,26 @@ def train_toxicity(texts: list[str], toxic: list[int]) -> ToxicityModel:
         data = np.frombuffer(text.encode(), np.uint8)
         _, codes, quoted = model.finds(Block(0, data, np.array([0, len(data)])))
         for code, mark in set(zip(codes.tolist(), quoted.tolist(), strict=True)):
-            seen[code, mark] += 1
-            bad[code, mark] += label
+            seen[code, mark] += weights[label]
+            bad[code, mark] += weights[label] * label
     model.chances = bad / seen
     return model
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, limit: int = LABELLED_DOCUMENTS) -> tuple[list[str], list[int]]:
-    """Text and label of at most ``limit`` labelled documents that are not held out, chosen by hash."""
+def labelled_texts(docs: DataFrame, labels: DataFrame, limits: tuple[int, int] = (CLEAN_DOCUMENTS, TOXIC_DOCUMENTS)) -> tuple[list[str], list[int], tuple[float, float]]:
+    """Text and label of labelled documents that are not held out, chosen by hash, and the weights of both labels.
+
+    Clean and toxic ones have a limit each, so that rare toxic text is not lost among clean text.
+    """
     usable = labels.filter(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
-    chosen = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic_label")).orderBy(F.xxhash64("doc_id")).limit(limit)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").filter(F.col("text").isNotNull()).collect()
+    labelled = usable.groupBy("doc_id").agg((F.max("toxic") != 0).cast("int").alias("toxic_label"))
+    totals = {r["toxic_label"]: r["count"] for r in labelled.groupBy("toxic_label").count().collect()}
+    clean, toxic = (labelled.filter(F.col("toxic_label") == label).orderBy(F.xxhash64("doc_id")).limit(limits[label]) for label in (0, 1))
+    rows = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id").filter(F.col("text").isNotNull()).collect()
     rows.sort(key=lambda r: (str(r["doc_id"]), r["text"]))
-    return [r["text"] for r in rows], [int(r["toxic_label"]) for r in rows]
+    stands_for = [max(1.0, totals.get(label, 0) / limits[label]) for label in (0, 1)]
+    weights = stands_for[0] / min(stands_for), stands_for[1] / min(stands_for)
+    return [r["text"] for r in rows], [r["toxic_label"] for r in rows], weights
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -275,6 +275,24 @@ def test_toxicity_learns_terms_catches_misspellings_and_discounts_quotes():
     assert (scores[:2] >= 0.5).all() and (scores[2:] < 0.5).all()
 
 
+def test_rare_toxic_documents_are_all_learned_from(spark, make_docs):
+    docs = make_docs([f"text {n}" for n in range(1000)])
+    labels = spark.createDataFrame([(n, int(n % 100 == 0)) for n in range(1000)], "doc_id long, toxic int")
+    rare = labels.filter(~language.held_out() & (F.col("toxic") == 1)).count()
+    texts, toxic, weights = toxicity.labelled_texts(docs, labels, (50, 50))
+    assert (len(texts), sum(toxic)) == (50 + rare, rare) and rare > 0
+    assert weights[0] > 10 and weights[1] == 1
+
+
+def test_every_supported_term_is_kept():
+    # Insults made up for the test.
+    source = random.Random(2)
+    terms = {"".join(source.choice("qxzwjvy") for _ in range(9)) for _ in range(400)}
+    toxic = [" ".join(f"{word} {term}" for word in WORDS[:8]) for term in sorted(terms)]
+    found = toxicity.learn_terms([*toxic, prose(1, 500)], [1] * len(toxic) + [0])
+    assert all(term.encode().startswith(tuple(found)) for term in terms)
+
+
 def test_neighbours_reach_the_true_ones(spark):
     vectors = np.random.default_rng(5).normal(size=(3000, 16))
     vectors[100:140] = vectors[100]  # copies: ties go to the smaller id
