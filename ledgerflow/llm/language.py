@@ -9,6 +9,7 @@ batches, and the windows' probabilities averaged.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ from ledgerflow.llm.bytetext import Block, text_blocks
 from ledgerflow.llm.staging import read_documents
 
 WINDOW_BYTES = 256
-TRAINING_WINDOWS = 6000
+LANGUAGE_WINDOWS = 1500
 WIDTHS = (2, 3, 4)
 FILTERS = 12
 EMBEDDING = 8
@@ -113,13 +114,22 @@ def train_network(texts: list[bytes], languages: list[str], epochs: int = 8, rat
     return net
 
 
-def labelled_windows(docs: DataFrame, limit: int = TRAINING_WINDOWS) -> tuple[list[bytes], list[str]]:
-    """One window from somewhere in each of at most ``limit`` labelled texts, chosen by hash."""
+def labelled_windows(docs: DataFrame, limit: int = LANGUAGE_WINDOWS) -> tuple[list[bytes], list[str]]:
+    """One window from somewhere in each of at most ``limit`` labelled texts of every language, chosen by hash."""
     draw = F.xxhash64("doc_id", "text")
     start = F.pmod(draw, F.greatest(F.length("text") - WINDOW_BYTES // 2, F.lit(1))) + 1
     usable = docs.filter(~held_out() & F.col("lang").isNotNull() & (F.length("text") >= 20))
-    rows = usable.select("lang", draw.alias("draw"), F.substring("text", start.cast("int"), F.lit(WINDOW_BYTES)).alias("piece"))
-    found = rows.orderBy("draw").limit(limit).collect()
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("texts"))
+    # About twice as many as wanted leave the tasks, so that no task sorts a whole language.
+    place = F.shiftrightunsigned(draw, 34) / F.lit(float(1 << 30))
+    rows = usable.join(F.broadcast(sizes), "lang").filter(place * F.col("texts") <= 2 * limit + 20)
+    pieces = rows.select("lang", draw.alias("draw"), F.substring("text", start.cast("int"), F.lit(WINDOW_BYTES)).alias("piece"))
+    taken: Counter[str] = Counter()
+    found = []
+    for row in sorted(pieces.collect(), key=lambda r: (r["draw"] % (1 << 64), r["lang"], r["piece"])):
+        taken[row["lang"]] += 1
+        if taken[row["lang"]] <= limit:
+            found.append(row)
     return [r["piece"].encode() for r in found], [r["lang"] for r in found]
 
 

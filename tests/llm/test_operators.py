@@ -248,6 +248,12 @@ def test_language_of_unseen_text(make_docs):
     assert {r["lang_pred"] for r in language.identify_languages(docs, None).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(make_docs):
+    langs = ["rare" if n % 100 == 0 else "common" for n in range(1000)]
+    _, found = language.labelled_windows(make_docs([prose(n, 20) for n in range(1000)], langs=langs), 20)
+    assert Counter(found)["common"] == 20 and Counter(found)["rare"] >= 5
+
+
 def within_one_edit(a: bytes, b: bytes) -> bool:
     if abs(len(a) - len(b)) > 1:
         return False
