@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from ledgerflow.plans.catalog import JOBS, STREAMS, TEXT_JOBS, run_job, run_stream, run_text_job
+from ledgerflow.plans.catalog import JOBS, LENIENT_TEXT_JOBS, STREAMS, TEXT_JOBS, run_job, run_stream, run_text_job
 from ledgerflow.session import local_session
 
 EXTRA_JOBS = ("staged_card_sequence", "quarantine_transit_lines", "upsert_card_history")
@@ -52,8 +52,9 @@ def main(argv: list[str] | None = None) -> int:
         if not args.once:
             query.awaitTermination()
     elif args.text:
-        if args.job not in TEXT_JOBS and args.job != "staged_card_sequence":
-            parser.error(f"{args.job!r} needs landing tables; text input serves: {', '.join(sorted(TEXT_JOBS))}")
+        served = sorted([*TEXT_JOBS, *LENIENT_TEXT_JOBS, "staged_card_sequence"])
+        if args.job not in served:
+            parser.error(f"{args.job!r} needs landing tables; text input serves: {', '.join(served)}")
         run_text_job(spark, args.job, args.tables_dir, args.out)
     else:
         run_job(spark, args.job, args.tables_dir, args.out)

@@ -8,6 +8,7 @@ from ledgerflow.functions.text import (
     tokens,
 )
 from ledgerflow.functions.fields import (
+    event_time,
     field,
     first_field,
     parse_amount,
@@ -16,6 +17,7 @@ from ledgerflow.functions.fields import (
 from ledgerflow.functions.guards import fail_if, fail_with
 
 __all__ = [
+    "event_time",
     "CONTROL_AND_SPACE",
     "TOKEN_SEPARATOR_CLASS",
     "java_trim",

@@ -13,6 +13,10 @@ from ledgerflow.functions.text import java_trim
 AMOUNT_PATTERN = r"^[\x00-\x20]*[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)[\x00-\x20]*\z"
 
 
+# An event time as the sources write it; the cast then rejects days that do not exist.
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -42,3 +46,9 @@ def parse_amount(raw: Column | str) -> Column:
     """
     raw = _col(raw)
     return F.when(raw.rlike(AMOUNT_PATTERN), java_trim(raw).try_cast("double"))
+
+
+def event_time(raw: Column | str) -> Column:
+    """The text of a time field, blanks around it ignored, as a timestamp; null when it is not a valid time."""
+    text = java_trim(_col(raw))
+    return F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))

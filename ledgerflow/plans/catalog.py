@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.records import format_records
-from ledgerflow.plans import credit, history, landing, reconcile, transit, words
+from ledgerflow.plans import credit, history, journeys, landing, payments, reconcile, text_folders, transit, words
 from ledgerflow.sources.tables import read_table, stream_table
 from ledgerflow.sources.text_files import write_key_values
 from ledgerflow.streaming import jobs as streaming
@@ -58,6 +58,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "upsert_card_history": history.upsert_card_history_from_tables,
     "landed_file_summary": landing.landed_file_summary_from_tables,
     "duplicate_txn_lines": landing.duplicate_txn_lines_from_tables,
+    "transit_journeys": journeys.transit_journeys_from_tables,
+    "terminal_settlement": payments.terminal_settlement_from_tables,
+    "payments_at_new_terminals": payments.payments_at_new_terminals_from_tables,
+    "reconcile_amounts": reconcile.reconcile_amounts_from_tables,
+    "hot_card_terminal_counts": credit.hot_card_terminal_counts_from_tables,
 }
 
 
@@ -72,12 +77,15 @@ STREAMING_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_malformed_amounts": streaming.stream_malformed_amounts_from_tables,
     "stream_hourly_card_activity": streaming.stream_hourly_card_activity_from_tables,
     "stream_card_gate_status": streaming.stream_card_gate_status_from_tables,
+    "stream_ranking_backlog": streaming.stream_ranking_backlog_from_tables,
 }
 
 FILE_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "staged_card_sequence": history.staged_card_sequence_from_tables,
     "read_lines": landing.read_lines_from_tables,
     "write_key_values": landing.write_key_values_from_tables,
+    "publish_payment_days": payments.publish_payment_days_from_tables,
+    "rank_text_folder_lenient": text_folders.rank_text_folder_lenient_from_tables,
 }
 
 
@@ -132,6 +140,13 @@ TEXT_JOBS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "transit_terminal_rank": transit.transit_terminal_rank,
 }
 
+# Lenient jobs over plain text: the job, and the report of the lines it drops.
+LENIENT_TEXT_JOBS: dict[str, tuple[Callable[..., DataFrame], Callable[[DataFrame], DataFrame]]] = {
+    "card_history_lenient": (credit.card_history, credit.dropped_payments),
+    "card_sequence_lenient": (credit.card_sequence, credit.lenient_drops),
+    "credit_terminal_rank_lenient": (credit.credit_terminal_rank, credit.lenient_drops),
+}
+
 
 def read_text_input(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every text file under ``path``, shaped like a landing table
@@ -144,7 +159,16 @@ def read_text_input(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_text_job(spark: SparkSession, name: str, text_dir: str, out: str) -> None:
-    """Run job ``name`` over a folder of plain text lines and store it in the new folder ``out``."""
+    """Run job ``name`` over a folder of plain text lines and store it in the new folder ``out``.
+
+    Lines that a lenient job drops go to ``out + '_report'`` with the reason.
+    """
+    if name in LENIENT_TEXT_JOBS:
+        job, dropped = LENIENT_TEXT_JOBS[name]
+        lines = text_folders.payments_and_faults(spark, text_dir)
+        WRITERS[name](job(lines, on_malformed="drop"), out)
+        dropped(lines).write.mode("errorifexists").parquet(out + "_report")
+        return
     raw = read_text_input(spark, text_dir)
     if name == "staged_card_sequence":
         history.staged_card_sequence(spark, raw, out)

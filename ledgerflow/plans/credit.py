@@ -17,7 +17,7 @@ combined aggregate and their numbers from a range-partitioned sort (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.fields import first_field
@@ -374,3 +374,23 @@ def approx_hot_cards(raw: DataFrame, min_share: float = 0.01, error_share: float
 
 def approx_hot_cards_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_hot_cards(_credit(spark, tables_dir))
+
+
+def hot_card_terminal_counts(raw: DataFrame, min_share: float = 0.01, error_share: float = 0.005) -> DataFrame:
+    """For each card holding at least ``min_share`` of all payment lines, its exact rows per terminal.
+
+    A sketch picks the candidates, a few hundred at most and among them every
+    card that large. A second pass counts their lines alone, and the exact counts
+    decide which of them stay. Amounts play no part.
+    """
+    likely = approx_hot_cards(raw, min_share, error_share).select("card_id")
+    lines = raw.select("line", first_field("line").alias("card_id")).join(F.broadcast(likely), "card_id", "left_semi")
+    counts = transaction_fields(lines.select("line")).groupBy("card_id", "terminal_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    of_card = F.sum("n_rows").over(Window.partitionBy("card_id"))
+    total = raw.agg(F.count(F.lit(1)).alias("__all"))
+    sized = counts.withColumn("__card_rows", of_card).crossJoin(F.broadcast(total))
+    return sized.where(F.col("__card_rows") >= F.col("__all") * min_share).select("card_id", "terminal_id", "n_rows")
+
+
+def hot_card_terminal_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hot_card_terminal_counts(_credit(spark, tables_dir))

@@ -115,3 +115,49 @@ def feed_tag_counts(raw: DataFrame) -> DataFrame:
 
 def feed_tag_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_tag_counts(_feeds(spark, tables_dir))
+
+
+# An amount of money as both feeds write it: a plain decimal with at most two decimals.
+MONEY_PATTERN = r"^-?[0-9]+(?:\.[0-9]{1,2})?\z"
+
+
+def reconcile_amounts(raw: DataFrame) -> DataFrame:
+    """Per key: records and exact totals in both feeds, and whether they agree.
+
+    Copies of a landed line are one record. Both feeds are totalled in one
+    aggregate that combines before its shuffle, so a placeholder key with any
+    number of records reaches its task as one row per map task.
+    """
+    tag, key, payload = tag_and_key("line")
+    text = F.substring_index(payload, ",", 1)
+    records = raw.select(
+        "src_file",
+        "byte_offset",
+        tag.alias("tag"),
+        key.alias("key"),
+        F.when(text.rlike(MONEY_PATTERN), text.try_cast("decimal(38,2)")).alias("amount"),
+    )
+    records = records.where(F.col("tag").isin(BANK, LEDGER)).distinct()
+
+    def of(feed: str, value: F.Column) -> F.Column:
+        return F.when(F.col("tag") == feed, value)
+
+    per_key = records.groupBy("key").agg(
+        F.count(of(BANK, F.lit(1))).alias("n_bank"),
+        F.count(of(LEDGER, F.lit(1))).alias("n_ledger"),
+        F.sum(of(BANK, F.col("amount"))).alias("bank_total"),
+        F.sum(of(LEDGER, F.col("amount"))).alias("ledger_total"),
+        F.count("amount").alias("__amounts"),
+    )
+    status = (
+        F.when(F.col("n_bank") == 0, "ledger_only")
+        .when(F.col("n_ledger") == 0, "bank_only")
+        .when(F.col("__amounts") < F.col("n_bank") + F.col("n_ledger"), "no_amount")
+        .when(F.col("bank_total") != F.col("ledger_total"), "differs")
+        .otherwise("agrees")
+    )
+    return per_key.withColumn("status", status).drop("__amounts")
+
+
+def reconcile_amounts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile_amounts(_feeds(spark, tables_dir))

@@ -39,6 +39,7 @@ from ledgerflow.session import new_work_path
 from ledgerflow.sources.tables import stream_table
 from ledgerflow.streaming.versioned import (
     batch_path,
+    compact_versions,
     current_rows,
     read_batches,
     with_tombstones,
@@ -274,9 +275,16 @@ def stream_transit_terminal_rank(spark, source, rows_root, target, checkpoint, o
     )
 
 
+TERMINAL_RANKS = "txn_id STRING, terminal_id STRING, card_id STRING, seq INT, amount DOUBLE"
+
+
 def terminal_ranks(spark, target):
-    schema = "txn_id STRING, terminal_id STRING, card_id STRING, seq INT, amount DOUBLE"
-    return current_rows(_versions(spark, target, schema), ["card_id"])
+    return current_rows(_versions(spark, target, TERMINAL_RANKS), ["card_id"])
+
+
+def compact_terminal_ranks(spark, target, new_target):
+    """Leave out superseded ranks: the current ones go to the new folder, which the stream then continues."""
+    compact_versions(spark, target, new_target, TERMINAL_RANKS, ["card_id"])
 
 
 def _unpaired_for_keys(lines: DataFrame) -> DataFrame:
@@ -368,3 +376,13 @@ def stream_unpaired_records_from_tables(spark: SparkSession, tables_dir: str) ->
     p = _fresh(spark, "unpaired")
     stream_unpaired_records(spark, stream_table(spark, tables_dir, "feed_records"), p["rows"], p["out"], p["checkpoint"])
     return unpaired(spark, p["out"])
+
+
+def stream_ranking_backlog_from_tables(spark: SparkSession, tables_dir: str, max_files: int = 16) -> DataFrame:
+    """Rank a backlog in batches of at most ``max_files`` files, then keep only the current rows."""
+    p = _fresh(spark, "ranking-backlog")
+    backlog = stream_table(spark, tables_dir, "credit_txn_log", max_files_per_trigger=max_files)
+    stream_credit_terminal_rank(spark, backlog, p["rows"], p["out"], p["checkpoint"])
+    compacted = f"{p['out']}-compacted"
+    compact_terminal_ranks(spark, p["out"], compacted)
+    return spark.read.parquet(compacted).select("txn_id", "terminal_id", "card_id", "seq", "amount")

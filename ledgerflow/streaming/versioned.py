@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.sources.text_files import path_exists
+
 
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
@@ -27,8 +29,6 @@ def write_batch(rows: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema: str, through: int | None = None) -> DataFrame:
     """All rows written so far (through batch ``through``, when given), with ``batch_id``."""
-    from ledgerflow.sources.text_files import path_exists
-
     if not path_exists(spark, root):
         return spark.createDataFrame([], f"{schema}, batch_id INT")
     rows = spark.read.schema(f"{schema}, batch_id INT").parquet(root)
@@ -51,3 +51,22 @@ def with_tombstones(result: DataFrame, touched: DataFrame, keys: Sequence[str])
     tomb_cols = [F.col(k) if k in keys else F.lit(None).cast(result.schema[k].dataType).alias(k) for k in result.columns]
     tombstones = emptied.select(*tomb_cols).withColumn("present", F.lit(False))
     return present.unionByName(tombstones)
+
+
+# The place of compacted rows before every batch: a batch replayed after the switch comes later and counts.
+COMPACTED = -1
+
+
+def compact_versions(spark: SparkSession, root: str, new_root: str, schema: str, keys: Sequence[str]) -> None:
+    """Write the current rows alone to the new folder ``new_root``; ``root`` stays as it is.
+
+    The new folder is a versioned table too, with a single version, and holds
+    nothing else: it can be read plainly. Run it between runs of the stream,
+    then start the stream with the same checkpoint and row table and
+    ``new_root`` as its target, and point readers there. Until the write has
+    been committed, the old folder serves.
+    """
+    if path_exists(spark, new_root):
+        raise FileExistsError(f"output folder already exists: {new_root}")
+    current = current_rows(read_batches(spark, root, f"{schema}, present BOOLEAN"), keys)
+    current.withColumn("present", F.lit(True)).write.parquet(batch_path(new_root, COMPACTED))

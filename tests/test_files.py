@@ -170,3 +170,33 @@ def test_carriage_returns_survive_stored_text(spark, scratch):
     assert [r.line for r in back] == lines
     write_key_values(rows, os.path.join(scratch, "pairs"), "src_file", "line")
     assert sorted(r.value for r in read_key_values(spark, os.path.join(scratch, "pairs")).collect()) == sorted(lines)
+
+
+def test_lenient_jobs_run_over_dirty_text_files(spark, scratch):
+    from ledgerflow.__main__ import main
+
+    folder = os.path.join(scratch, "in")
+    os.makedirs(folder)
+    # Payment lines made up for the test, with a header, blank lines and faults.
+    good = ["A,t01,30,T01", "A,t02,10,T01", "A,t03,100,T01", "A,t04,20,T02"]
+    bad = ["card,txn,amount,terminal", "", "A,t05", "A,t06,ten,T01", "A,t0000007,50", "A,t08,60,_"]
+    for name, lines in {"a.txt": [*bad, *good[:2]], "b.txt": good[2:]}.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write("".join(line + "\n" for line in lines))
+    faults = [("", "missing_amount"), ("A,t05", "missing_amount"), ("A,t06,ten,T01", "bad_amount"), ("card,txn,amount,terminal", "bad_amount")]
+    no_terminal = ("A,t0000007,50", "missing_terminal")
+
+    def run(job):
+        out = os.path.join(scratch, job)
+        assert main(["--text", job, folder, out, "--master", "local[2]"]) == 0
+        report = spark.read.parquet(out + "_report").select("line", "reason").collect()
+        return _folder_lines(out), sorted(tuple(r) for r in report)
+
+    ranked, dropped = run("credit_terminal_rank_lenient")
+    assert ranked == ["t01,T01,A,2\t", "t02,T01,A,1\t", "t03,T01,A,3\t", "t04,T02,A,1\t"]
+    assert dropped == sorted([*faults, no_terminal])
+    sequence, dropped = run("card_sequence_lenient")
+    assert len(sequence) == 4 and dropped == sorted([*faults, no_terminal])
+    packed, dropped = run("card_history_lenient")
+    assert packed == ["A\t" + "".join(line + "#" for line in sorted([*good, "A,t0000007,50", "A,t08,60,_"]))]
+    assert dropped == sorted(faults)
