@@ -6,10 +6,14 @@ intersected with a Levenshtein automaton: one deterministic automaton accepts
 every word that starts with a stem or is one edit away from it. All words of a
 text run through it at once. Each find counts by how sure a sign it was in the
 labelled documents; finds within quotation marks are judged apart from others.
+
+Tasks count stems, contexts and finds; only the learned stems and their totals
+reach the driver, never a text. Repeated rows count each time and get equal scores.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.bytetext import LOWER, Block, text_blocks
 from ledgerflow.llm.language import held_out
-from ledgerflow.llm.staging import read_documents
+from ledgerflow.llm.staging import read_documents, stored
 
 CLEAN_DOCUMENTS, TOXIC_DOCUMENTS = 8000, 4000
 MIN_STEM, MAX_STEM = 4, 14
@@ -52,11 +56,15 @@ class LexiconAutomaton:
     """Transitions of the trie of ``terms`` crossed with one edit, over lower-cased bytes."""
 
     terms: list[bytes]
-    steps: np.ndarray = field(init=False)  # state x byte
+    kinds: np.ndarray = field(init=False)  # by byte: its number among the terms' bytes, 0 for others
+    steps: np.ndarray = field(init=False)  # state x kind of byte
     found: np.ndarray = field(init=False)  # by state at a word's end: 0, or 1 + 2 * term + edits
     sure: np.ndarray = field(init=False)  # by state: the same, already certain before the word ends
 
     def __post_init__(self) -> None:
+        used = sorted(set(b"".join(self.terms)))
+        self.kinds = np.zeros(256, np.int32)
+        self.kinds[used] = range(1, len(used) + 1)
         children: list[dict[int, int]] = [{}]
         ends: dict[int, int] = {}
         reach = [0]  # the longest term below each node: only long ones allow an edit
@@ -82,7 +90,7 @@ class LexiconAutomaton:
             return frozenset(full.items())
 
         start = closed({0: 0})
-        numbers, queue, rows, found, sure = {start: 1, frozenset(): 0}, [start], {0: np.zeros(256, np.int32)}, {0: 0}, {0: 0}
+        numbers, queue, rows, found, sure = {start: 1, frozenset(): 0}, [start], {0: np.zeros(len(used) + 1, np.int32)}, {0: 0}, {0: 0}
         while queue:
             state = queue.pop()
             own = numbers[state]
@@ -91,7 +99,7 @@ class LexiconAutomaton:
             sure[own] = 1 + 2 * exact[0] if exact else 0
             found[own] = sure[own] or (2 + 2 * min(near) if near else 0)
             if exact:
-                rows[own] = np.full(256, own, np.int32)
+                rows[own] = np.full(len(used) + 1, own, np.int32)
                 continue
             usual: dict[int, int] = {}  # for bytes that no node continues with
             for node, edits in state:
@@ -99,7 +107,7 @@ class LexiconAutomaton:
                     usual[node] = 1  # an extra letter
                     usual.update(dict.fromkeys(children[node].values(), 1))  # a wrong letter
             special = {byte for node, _ in state for byte in children[node]}
-            row = np.zeros(256, np.int32)
+            row = np.zeros(len(used) + 1, np.int32)
             for byte in [None, *sorted(special)]:
                 after = dict(usual)
                 for node, edits in state if byte is not None else ():
@@ -113,7 +121,7 @@ class LexiconAutomaton:
                 if byte is None:
                     row[:] = numbers[target]
                 else:
-                    row[byte] = numbers[target]
+                    row[self.kinds[byte]] = numbers[target]
             rows[own] = row
         self.steps = np.stack([rows[i] for i in range(len(numbers))])
         self.found = np.array([found[i] for i in range(len(numbers))])
@@ -129,34 +137,49 @@ class LexiconAutomaton:
             hits.append(words[done][code > 0])
             codes.append(code[code > 0])
             words, states = words[~done], states[~done]
-            states = self.steps[states, data[starts[words] + at]]
+            states = self.steps[states, self.kinds[data[starts[words] + at]]]
             words, states = words[states > 0], states[states > 0]
             at += 1
         return np.concatenate(hits or [words]), np.concatenate(codes or [words])
 
 
-def learn_terms(texts: list[str], toxic: list[int]) -> list[bytes]:
-    """Stems that mark toxic text: many contexts there, next to none elsewhere."""
-    contexts: dict[bytes, set[int]] = defaultdict(set)
-    clean: dict[bytes, int] = defaultdict(int)
-    clean_words: set[bytes] = set()
-    pairs: set[tuple[bytes, bytes]] = set()
-    for text, label in zip(texts, toxic, strict=True):
-        data = np.frombuffer(text.encode(), np.uint8)
-        lower = LOWER[data].tobytes()
-        starts, ends = letter_runs(Block(0, data, np.array([0, len(data)])))
-        words = [lower[s:e] for s, e in zip(starts.tolist(), ends.tolist(), strict=True)]
-        if label:
-            pairs.update(zip(words, [b"", *words[:-1]], strict=True))
-        else:
-            clean_words.update(words)
-    for word in clean_words:
-        for size in range(MIN_STEM, min(MAX_STEM, len(word)) + 1):
-            clean[word[:size]] += 1
-    for word, before in pairs:
-        for size in range(MIN_STEM, min(MAX_STEM, len(word)) + 1):
-            contexts[word[:size]].add(hash(before))
-    support = {stem: len(seen) for stem, seen in contexts.items() if len(seen) >= MIN_CONTEXTS and clean.get(stem, 0) * 20 <= len(seen)}
+USES = "toxic int, word binary, before long"
+
+
+def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Different words of clean text, and different pairs of word and context (the word before) of toxic text."""
+    for batch in batches:
+        labels = batch.column(1).to_pylist()
+        for block in text_blocks(batch.column(0)):
+            starts, ends = letter_runs(block)
+            rows = np.searchsorted(block.bounds, starts, side="right") - 1
+            lower = LOWER[block.data].tobytes()
+            uses, row, before = set(), -1, b""
+            for start, end, own in zip(starts.tolist(), ends.tolist(), rows.tolist(), strict=True):
+                word = lower[start:end]
+                toxic = labels[block.first_row + own]
+                if len(word) >= MIN_STEM:
+                    uses.add((toxic, word, zlib.crc32(before if own == row else b"") if toxic else 0))
+                row, before = own, word
+            columns = list(zip(*uses, strict=True)) or [(), (), ()]
+            kinds = (pa.int32(), pa.binary(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["toxic", "word", "before"])
+
+
+def learn_terms(labelled: DataFrame) -> list[bytes]:
+    """Stems that mark toxic text: many contexts there, next to none elsewhere. ``labelled`` has ``text, toxic``.
+
+    Contexts and clean words are counted per stem in Spark; only stems that meet
+    the rule are collected.
+    """
+    uses = stored(labelled.select("text", "toxic").mapInArrow(_word_uses, USES).distinct(), "word-uses")
+    sizes = F.sequence(F.lit(MIN_STEM), F.least(F.length("word"), F.lit(MAX_STEM)))
+    stems = uses.select("toxic", "before", F.explode(F.transform(sizes, lambda size: F.substring("word", 1, size))).alias("stem"))
+    contexts = stems.where("toxic = 1").distinct().groupBy("stem").agg(F.count(F.lit(1)).alias("contexts"))
+    contexts = contexts.where(F.col("contexts") >= MIN_CONTEXTS)
+    clean = stems.where("toxic = 0").groupBy("stem").agg(F.count(F.lit(1)).alias("clean"))
+    rare = F.coalesce("clean", F.lit(0)) * 20 <= F.col("contexts")
+    support = {bytes(r["stem"]): r["contexts"] for r in contexts.join(clean, "stem", "left").where(rare).collect()}
     longest: dict[bytes, int] = defaultdict(int)
     for stem, count in support.items():
         longest[stem[:-1]] = max(longest[stem[:-1]], count)
@@ -196,38 +219,47 @@ class ToxicityModel:
         return 1 - np.exp(harmless)
 
 
-def train_toxicity(texts: list[str], toxic: list[int], weights: tuple[float, float] = (1.0, 1.0)) -> ToxicityModel:
-    """Learn from labelled texts. A clean and a toxic one count by ``weights``, to undo a sample's changed shares."""
-    automaton = LexiconAutomaton(learn_terms(texts, toxic))
+def train_toxicity(labelled: DataFrame, weights: tuple[float, float] = (1.0, 1.0)) -> ToxicityModel:
+    """Learn from ``labelled`` (``text, toxic``). A clean and a toxic one count by ``weights``, to undo a sample's changed shares."""
+    automaton = LexiconAutomaton(learn_terms(labelled))
     # Before any evidence: exact finds are likely toxic, misspelled ones less so, quoted ones mostly not.
     size = 2 * len(automaton.terms) + 2
     seen = np.full((size, 2), 2.0)
     bad = np.tile([1.4, 0.5], (size, 1))
     model = ToxicityModel(automaton, bad / seen)
-    for text, label in zip(texts, toxic, strict=True):
-        data = np.frombuffer(text.encode(), np.uint8)
-        _, codes, quoted = model.finds(Block(0, data, np.array([0, len(data)])))
-        for code, mark in set(zip(codes.tolist(), quoted.tolist(), strict=True)):
-            seen[code, mark] += weights[label]
-            bad[code, mark] += weights[label] * label
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels = batch.column(1).to_numpy(zero_copy_only=False)
+            for block in text_blocks(batch.column(0)):
+                rows, codes, quoted = model.finds(block)
+                finds = np.unique(np.column_stack([rows, codes, quoted]), axis=0) if len(rows) else np.zeros((0, 3), np.int64)
+                finds[:, 0] = labels[block.first_row + finds[:, 0]]
+                kinds, totals = np.unique(finds, axis=0, return_counts=True)
+                columns = [*kinds.astype(np.int64).T, totals.astype(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["toxic", "code", "quoted", "n"])
+
+    finds = labelled.select("text", "toxic").mapInArrow(count, "toxic long, code long, quoted long, n long")
+    for row in finds.groupBy("toxic", "code", "quoted").agg(F.sum("n").alias("n")).collect():
+        seen[row["code"], row["quoted"]] += weights[row["toxic"]] * row["n"]
+        bad[row["code"], row["quoted"]] += weights[row["toxic"]] * row["n"] * row["toxic"]
     model.chances = bad / seen
     return model
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, limits: tuple[int, int] = (CLEAN_DOCUMENTS, TOXIC_DOCUMENTS)) -> tuple[list[str], list[int], tuple[float, float]]:
-    """Text and label of labelled documents that are not held out, chosen by hash, and the weights of both labels.
+def labelled_texts(docs: DataFrame, labels: DataFrame, limits: tuple[int, int] = (CLEAN_DOCUMENTS, TOXIC_DOCUMENTS)) -> tuple[DataFrame, tuple[float, float]]:
+    """``text, toxic`` of labelled documents that are not held out, chosen by hash, and the weights of both labels.
 
     Clean and toxic ones have a limit each, so that rare toxic text is not lost among clean text.
     """
     usable = labels.filter(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
-    labelled = usable.groupBy("doc_id").agg((F.max("toxic") != 0).cast("int").alias("toxic_label"))
-    totals = {r["toxic_label"]: r["count"] for r in labelled.groupBy("toxic_label").count().collect()}
-    clean, toxic = (labelled.filter(F.col("toxic_label") == label).orderBy(F.xxhash64("doc_id")).limit(limits[label]) for label in (0, 1))
-    rows = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id").filter(F.col("text").isNotNull()).collect()
-    rows.sort(key=lambda r: (str(r["doc_id"]), r["text"]))
+    labelled = usable.groupBy("doc_id").agg((F.max("toxic") != 0).cast("int").alias("toxic"))
+    totals = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    clean, toxic = (labelled.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(limits[label]) for label in (0, 1))
+    texts = docs.select("doc_id", "text").filter(F.col("text").isNotNull()).join(F.broadcast(clean.union(toxic)), "doc_id")
     stands_for = [max(1.0, totals.get(label, 0) / limits[label]) for label in (0, 1)]
     weights = stands_for[0] / min(stands_for), stands_for[1] / min(stands_for)
-    return [r["text"] for r in rows], [r["toxic_label"] for r in rows], weights
+    return stored(texts.select("text", "toxic"), "labelled-texts"), weights
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -15,6 +15,7 @@ from ledgerflow.llm.bytetext import text_blocks
 
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "ne", "tu") for b in ("ra", "se", "vo", "pi") for c in ("n", "l", "", "s")]
 
+LABELLED = "text string, toxic int"
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long, score double, part int, ids string"
 
 
@@ -272,10 +273,10 @@ def test_automaton_finds_words_within_one_edit():
     assert {h for h, c in zip(hits.tolist(), codes.tolist(), strict=True) if c % 2} == {n for n, w in enumerate(words) if w.startswith(tuple(terms))}
 
 
-def test_toxicity_learns_terms_catches_misspellings_and_discounts_quotes():
+def test_toxicity_learns_terms_catches_misspellings_and_discounts_quotes(spark):
     # "grumblort" and "snivelpok" are made-up insults.
     texts = [prose(n, 60) + (f" {('grumblort', 'snivelpok')[n // 5 % 2]} " if n % 5 == 0 else " ") + prose(n + 1, 30) for n in range(400)]
-    model = toxicity.train_toxicity(texts, [int(n % 5 == 0) for n in range(400)])
+    model = toxicity.train_toxicity(spark.createDataFrame([(text, int(n % 5 == 0)) for n, text in enumerate(texts)], LABELLED))
     column = pa.array(["you Grumblort you", "you grumblrt you", 'they wrote "grumblort" there', "nice day", "", None])
     scores = np.concatenate([model.scores(block) for block in text_blocks(column)])
     assert (scores[:2] >= 0.5).all() and (scores[2:] < 0.5).all()
@@ -285,17 +286,17 @@ def test_rare_toxic_documents_are_all_learned_from(spark, make_docs):
     docs = make_docs([f"text {n}" for n in range(1000)])
     labels = spark.createDataFrame([(n, int(n % 100 == 0)) for n in range(1000)], "doc_id long, toxic int")
     rare = labels.filter(~language.held_out() & (F.col("toxic") == 1)).count()
-    texts, toxic, weights = toxicity.labelled_texts(docs, labels, (50, 50))
-    assert (len(texts), sum(toxic)) == (50 + rare, rare) and rare > 0
+    texts, weights = toxicity.labelled_texts(docs, labels, (50, 50))
+    assert (texts.count(), texts.where("toxic = 1").count()) == (50 + rare, rare) and rare > 0
     assert weights[0] > 10 and weights[1] == 1
 
 
-def test_every_supported_term_is_kept():
+def test_every_supported_term_is_kept(spark):
     # Insults made up for the test.
     source = random.Random(2)
     terms = {"".join(source.choice("qxzwjvy") for _ in range(9)) for _ in range(400)}
     toxic = [" ".join(f"{word} {term}" for word in WORDS[:8]) for term in sorted(terms)]
-    found = toxicity.learn_terms([*toxic, prose(1, 500)], [1] * len(toxic) + [0])
+    found = toxicity.learn_terms(spark.createDataFrame([*((text, 1) for text in toxic), (prose(1, 500), 0)], LABELLED).repartition(4))
     assert all(term.encode().startswith(tuple(found)) for term in terms)
 
 
