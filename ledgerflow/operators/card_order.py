@@ -73,7 +73,8 @@ def number_within_card(
 ) -> DataFrame:
     """1..n per card, by terminal ascending, then amount from largest (NaN first, as the
     largest value; unparsable amounts last)."""
-    return sequence_rows(txns, ["card_id"], within_card_order(tie), name, hot_rows=hot_rows, hot=hot, hot_keys=["card_id"])
+    order = within_card_order(tie)
+    return sequence_rows(txns, ["card_id"], order, name, hot_rows=hot_rows, hot=hot, values=["terminal_id", "amount"])
 
 
 def rank_smallest_first(
@@ -81,7 +82,14 @@ def rank_smallest_first(
 ) -> DataFrame:
     """1..n per card and terminal, smallest amount first; NaN after numbers, unparsable amounts last."""
     return sequence_rows(
-        txns, ["card_id", "terminal_id"], smallest_first_order(tie), name, hot_rows=hot_rows, hot=hot, hot_keys=["card_id"]
+        txns,
+        ["card_id", "terminal_id"],
+        smallest_first_order(tie),
+        name,
+        hot_rows=hot_rows,
+        hot=hot,
+        hot_keys=["card_id"],
+        values=["amount"],
     )
 
 
@@ -98,13 +106,14 @@ def rank_largest_first(
         hot_rows=hot_rows,
         hot=hot,
         hot_keys=["card_id"],
+        values=[RANKED_AMOUNT],
     )
 
 
 def position_within_card(txns: DataFrame, name: str = "pos", hot=_DETECT, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """1..n per card, by terminal ascending, then amount ascending (NaN after every number,
     unparsable amounts last)."""
-    return sequence_rows(txns, ["card_id"], position_order(), name, hot_rows=hot_rows, hot=hot, hot_keys=["card_id"])
+    return sequence_rows(txns, ["card_id"], position_order(), name, hot_rows=hot_rows, hot=hot, values=["terminal_id", "amount"])
 
 
 def sort_by_key(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:

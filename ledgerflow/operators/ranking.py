@@ -11,12 +11,10 @@ the share alone. The operators here therefore route each group by its size:
   group; both paths are exact, so a sampling miss costs time, never rows.
 * Other groups are bounded by ``hot_rows``: a window per group is fine, and
   counting and numbering windows on the same keys share one shuffle.
-* Hot groups are range-partitioned on ``keys + order``, which splits a group
-  over many tasks at sort-key boundaries. Each task numbers its slice locally;
-  a table of slice sizes per (task, group) gives each slice the number of rows
-  before it. Spark broadcasts that table only below its size threshold; the
-  join's keys hold the task, so no group meets in one task without it either.
-  The tagged slices are checkpointed so both uses see the same rows.
+* Hot groups are split by the values they are ordered by: rows are counted per
+  value, running sums over the values give each value the number of rows before
+  it, and rows of one value are numbered among themselves. All of it is a plain
+  plan: nothing is stored, and no job runs before the result is asked for.
 """
 
 from __future__ import annotations
@@ -24,12 +22,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType
 
-from ledgerflow.session import checkpoint_dir
-
 # Groups above this many rows are split over several tasks.
 DEFAULT_HOT_ROWS = 1_000_000
 # At most this many of the largest groups are treated as hot.
@@ -96,7 +94,8 @@ def find_hot_groups(
     if not rows:
         return None
     schema = sample.select(*keys).schema.add("__est_rows", LongType()).add("__min_rows", LongType())
-    return sample.sparkSession.createDataFrame(rows, schema)
+    # A local table: reading it back runs no job.
+    return sample.sparkSession.createDataFrame(pa.Table.from_pylist([r.asDict() for r in rows], schema=to_arrow_schema(schema)))
 
 
 class HotKeySample(NamedTuple):
@@ -193,7 +192,8 @@ def count_split_groups(
     # folded by the optimizer, which prunes the other branch instead of
     # recomputing it.
     counted = counted.withColumn(HOT_FLAG, F.lit(False))
-    if at_least is not None and "__min_rows" in hot.columns and hot.agg(F.min("__min_rows")).first()[0] > at_least:
+    sampled = [r[0] for r in hot.select("__min_rows").collect()] if at_least is not None and "__min_rows" in hot.columns else []
+    if sampled and min(sampled) > at_least:
         sizes = hot.select(*keys, F.col("__min_rows").alias(name))
     else:
         sizes = hot_part.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
@@ -211,9 +211,14 @@ def sequence_rows(
     hot_rows: int = DEFAULT_HOT_ROWS,
     hot: DataFrame | None | str = _DETECT,
     hot_keys: Sequence[str] | None = None,
+    values: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``name``: 1..n within each ``keys`` group in ``order``, without gaps.
 
+    ``values`` names the columns that ``order`` begins with, up to those that
+    only break ties: a hot group is split where they change. Without them it
+    stays in one piece, as do rows equal in all of them.
+
     ``hot`` is a table of hot groups from :func:`find_hot_groups`, keyed by
     ``hot_keys`` (a prefix of ``keys``, default all of them); by default it is
     found here. Rows equal in ``order`` are numbered among themselves in an
@@ -232,46 +237,19 @@ def sequence_rows(
     numbered = cold.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     if hot_part is None:
         return numbered
-    estimated = hot.agg(F.sum("__est_rows")).first()[0] if "__est_rows" in hot.columns else None
-    hot_numbered = _number_large_groups(hot_part.select(*original), keys, order, name, estimated, hot_rows)
+    hot_numbered = _number_by_value(hot_part.select(*original), keys, order, list(values), name)
     return numbered.select(*original, name).unionByName(hot_numbered.select(*original, name))
 
 
-def range_partitions(spark, estimated_rows: int | None, rows_per_task: int) -> int:
-    """Tasks for the hot rows: about half of ``rows_per_task`` rows each by the
-    estimate (room for an estimate from a sample that fell short); the session's
-    shuffle partitions when there is no estimate."""
-    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if not estimated_rows:
-        return base
-    return max(1, 2 * -(-int(estimated_rows) // max(rows_per_task, 1)))
-
-
-def _number_large_groups(
-    hot: DataFrame, keys: list[str], order: list[Column], name: str, estimated_rows: int | None, rows_per_task: int
-) -> DataFrame:
-    spark = hot.sparkSession
-    partitions = range_partitions(spark, estimated_rows, rows_per_task)
-    key_cols = [F.col(k) for k in keys]
-    # Range partitioning on the full sort key lets a single group span several
-    # tasks; inside a task, rows are sorted by group, then by the order. The
-    # tagged rows are checkpointed to the shared folder: the slice sizes and
-    # the numbering below must see the same tasks and positions, which a
-    # second evaluation (a re-sampled range, or a lost executor) would not
-    # guarantee.
-    ranged = hot.repartitionByRange(partitions, *key_cols, *order).sortWithinPartitions(*key_cols, *order)
-    tagged = ranged.withColumn("__task", F.spark_partition_id()).withColumn("__pos", F.monotonically_increasing_id())
-    checkpoint_dir(spark)
-    tagged = tagged.checkpoint(eager=True)
-    slices = tagged.groupBy("__task", *keys).agg(
-        F.count(F.lit(1)).alias("__slice_rows"), F.min("__pos").alias("__slice_first")
-    )
-    earlier = Window.partitionBy(*keys).orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.withColumn("__before", F.coalesce(F.sum("__slice_rows").over(earlier), F.lit(0)))
-    small = slices.select(
-        F.col("__task").alias("__hot___task"), *[F.col(k).alias(f"__hot_{k}") for k in keys], "__before", "__slice_first"
-    )
-    joined = tagged.join(small, _key_condition(tagged, small, ["__task", *keys]), "inner")
-    return joined.withColumn(
-        name, (F.col("__before") + F.col("__pos") - F.col("__slice_first") + F.lit(1)).cast("int")
-    )
+def _number_by_value(rows: DataFrame, keys: list[str], order: list[Column], values: list[str], name: str) -> DataFrame:
+    """Number rows through the counts of their values; no task sorts a whole group."""
+    split = [*keys, *values]
+    number = F.row_number().over(Window.partitionBy(*split).orderBy(*order[len(values) :]))
+    if not values:
+        return rows.withColumn(name, number)
+    earlier = Window.partitionBy(*keys).orderBy(*order[: len(values)]).rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy(*split).agg(F.count(F.lit(1)).alias("__rows"))
+    before = counts.withColumn("__before", F.coalesce(F.sum("__rows").over(earlier), F.lit(0))).drop("__rows")
+    offsets = _prefixed(before, split)
+    joined = rows.join(offsets, _key_condition(rows, offsets, split), "inner")
+    return joined.withColumn(name, (F.col("__before") + number).cast("int"))

@@ -51,6 +51,9 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
+# A stored row takes at least this much, however well its file is compressed: its transaction id is its own.
+LEAST_ROW_BYTES = 8
+
 # Tables with fewer files than this are sampled by rows, not by files.
 MIN_FILES_FOR_FILE_SAMPLE = 64
 
@@ -78,14 +81,14 @@ def hot_key_sample(spark: SparkSession, tables_dir: str, name: str, hot_rows: in
     """Where, and above what size, to look for hot keys in a table's lines.
 
     A key is hot when it holds more than ``hot_rows`` rows, whatever the size of
-    the table or the cluster: that many rows are one task's work. The row
-    count comes from the Parquet footers, without reading data: a table no
-    larger than the threshold needs no search at all; a larger one gets a file
-    sample when it has many files, else a row sample.
+    the table or the cluster: that many rows are one task's work. A table whose
+    files are too small to hold that many rows needs no search at all, which the
+    file listing tells; a larger one gets a file sample when it has many
+    files, else a row sample.
     """
     table = read_table(spark, tables_dir, name)
-    rows = table.count()
-    if rows <= hot_rows:
+    stored_bytes = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if stored_bytes < hot_rows * LEAST_ROW_BYTES:
         return HotKeySample(None, 1.0, hot_rows)
     files = sample_table(spark, tables_dir, name, hot_sample_fraction(hot_rows))
     if files is not None:

@@ -135,6 +135,7 @@ def read_text_files(spark: SparkSession, path: str, file_column: str = "src_file
         keys=[file_column],
         order=[F.col("__file_path"), F.col("__block_start"), F.col("__scan_pos")],
         name="line_no",
+        values=["__file_path", "__block_start"],
         **kwargs,
     )
     return numbered.select(file_column, F.col("line_no").cast("bigint"), "line")

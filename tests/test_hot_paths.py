@@ -72,12 +72,12 @@ def test_offsets_of_many_groups_are_not_broadcast_regardless_of_size(spark):
 
     from ledgerflow.operators.ranking import sequence_rows
 
-    rows = spark.range(20_000).select(F.lit("c").alias("card"), (F.col("id") % 5_000).alias("terminal"), F.col("id").alias("txn"))
+    rows = spark.range(20_000).select(F.lit("c").alias("card"), (F.col("id") % 5_000).alias("terminal"), F.col("id").alias("txn"), F.lit(0).alias("tie"))
     hot = spark.createDataFrame([("c", 20_000)], "card string, __est_rows long")
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
     try:
-        numbered = sequence_rows(rows, ["card", "terminal"], ["txn"], hot_rows=2_000, hot=hot, hot_keys=["card"])
+        numbered = sequence_rows(rows, ["card", "terminal"], ["txn", "tie"], hot_rows=2_000, hot=hot, hot_keys=["card"], values=["txn"])
         numbered = numbered.where(F.col("card") == "c")
         wrong = numbered.where(F.col("seq") != F.floor(F.col("txn") / 5_000) + 1)
         assert numbered.count() == 20_000 and wrong.count() == 0

@@ -65,10 +65,10 @@ def test_scans_read_only_the_line(spark, data_dir):
     assert "ReadSchema: struct<line:string>" in plan
 
 
-def test_hot_path_reads_the_input_once_more_for_hot_rows(spark, data_dir):
+def test_hot_path_reads_the_input_twice_more_for_hot_rows(spark, data_dir):
     raw = read_table(spark, f"{data_dir}/sf0.01", "credit_txn_log")
     df = credit.card_sequence(raw, hot_rows=100)
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    # The ordinary branch scans the table; the hot rows come from their checkpoint.
-    assert plan.count("FileScan parquet") == 1
+    # Ordinary rows are read once; hot rows once to count their values and once to be numbered.
+    assert plan.count("FileScan parquet") == 3

@@ -26,12 +26,13 @@ def _rows(seed):
 def test_equals_row_number_window(spark, hot_rows, keys):
     df = spark.createDataFrame(_rows(hot_rows), "card string, term string, amount double, id string")
     order = [F.col("term").asc(), F.col("amount").desc(), F.col("id")]
-    got = sequence_rows(df, keys, order, hot_rows=hot_rows)
+    values = [column for column in ("term", "amount") if column not in keys]
+    got = sequence_rows(df, keys, order[2 - len(values) :], hot_rows=hot_rows, values=values)
     want = df.withColumn("seq", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
-def test_hot_groups_numbered_from_a_checkpoint_without_python(spark):
+def test_hot_groups_numbered_by_scan_position_without_python(spark):
     df = spark.createDataFrame(_rows(3), "card string, term string, amount double, id string")
     # A nondeterministic column in the input: the numbering must still agree with itself.
     df = df.withColumn("scan_pos", F.monotonically_increasing_id())
@@ -50,11 +51,22 @@ def test_group_count_equals_count_window(spark, hot_rows):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
-def test_range_split_sized_from_the_estimate(spark):
-    from ledgerflow.operators.ranking import range_partitions
+def test_hot_cards_need_no_work_folder_and_no_job_but_the_sample(spark, monkeypatch):
+    from ledgerflow import session
+    from ledgerflow.plans import credit
 
-    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert range_partitions(spark, None, 1000) == base
-    assert range_partitions(spark, 1, 1000) == 2
-    assert range_partitions(spark, 10_000, 1000) == 20
-    assert range_partitions(spark, 10**12, 1_000_000) == 2_000_000
+    def refuse(_):
+        raise AssertionError("a hot card must not need the shared work folder")
+
+    monkeypatch.setattr(session, "checkpoint_dir", refuse)
+    raw = spark.range(4000).selectExpr("concat('H,', 1000 + id, ',', 10 + id % 40, ',T0', id % 3) AS line")
+    spark.sparkContext.setJobGroup("planning", "plans a ranking of a hot card")
+    try:
+        ranked = credit.credit_terminal_rank(raw, hot_rows=1000)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # Adaptive execution runs the one sample query as up to three jobs: its two stages and the collect.
+    assert len(jobs) <= 3
+    per_terminal = ranked.groupBy("terminal_id").agg(F.max("seq").alias("last"), F.count_distinct("seq").alias("seqs"))
+    assert sorted((r["last"], r["seqs"]) for r in per_terminal.collect()) == [(1333, 1333), (1333, 1333), (1334, 1334)]

@@ -81,3 +81,10 @@ def test_amount_quantiles_per_terminal(spark, tables):
             slack = 0.01 * n
             allowed = {values[i - 1] for i in range(1, n + 1) if abs(i - target) <= slack}
             assert getattr(got[terminal], name) in allowed
+
+
+def test_an_empty_table_has_no_words(spark):
+    from conftest import lines_df
+    from ledgerflow.plans import words
+
+    assert [float(v) for v in words.approx_distinct_words(lines_df(spark, [])).first()] == [0.0, 0.0]
