@@ -2,9 +2,10 @@
 
 Two generative models over hashed n-grams are compared: one of good text, one of
 all raw text. A document's importance is the ratio of its probabilities under
-the two, at most one. Documents of importance one are kept. The others are
-sampled without replacement in proportion to importance, by Gumbel top-k: each
-log importance gets Gumbel noise, and the largest are taken.
+the two. Documents are sampled without replacement in proportion to importance, by
+Gumbel top-k: each log importance gets Gumbel noise, and the largest are taken.
+As many are taken as importances, each at most one, add up to. Over a whole text
+the log ratio outweighs the noise, so chance decides only where the models hardly do.
 
 The n-grams are byte 4-grams, and 3-grams of word shapes: capitals, closing
 marks, and whether the word was used a moment before.
@@ -20,12 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.bytetext import Block, RangeHashes, text_blocks, words_of
-from ledgerflow.llm.staging import read_documents, running_totals
+from ledgerflow.llm.staging import read_documents, running_totals, stored
 
 BUCKETS = 1 << 13
 SHAPES = 1 << 12  # 16 shapes to the power of 3
 RECENT_WORDS = 4
 TOLERANCE = 0.05
+TARGET_DOCUMENTS = 20_000
 
 
 def ngram_features(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -85,7 +87,7 @@ def importance_model(target: DataFrame, raw: DataFrame, smoothing: float = 50.0)
 
 
 def log_importance(block: Block, ratios: np.ndarray) -> np.ndarray:
-    """Each row's log importance; ratios over one count as one. Rows without n-grams get 0.
+    """Each row's log importance. Rows without n-grams get 0.
 
     ``TOLERANCE`` per byte is forgiven: that much arises when the labelled texts
     happen to hold less of a language or topic than the whole table.
@@ -94,7 +96,7 @@ def log_importance(block: Block, ratios: np.ndarray) -> np.ndarray:
     for (grams, bounds), weight in zip(ngram_features(block), (0.25, 1.0), strict=True):
         sums = np.concatenate(([0.0], np.cumsum(ratios[grams])))
         total += weight * np.diff(sums[bounds])
-    return np.minimum(total, 0.0)
+    return total
 
 
 def scored_documents(docs: DataFrame, ratios: np.ndarray, seed: int = 5) -> DataFrame:
@@ -116,31 +118,30 @@ def scored_documents(docs: DataFrame, ratios: np.ndarray, seed: int = 5) -> Data
 
 
 def sampling_threshold(scored: DataFrame) -> float:
-    """The Gumbel key of the last document taken among those of importance below one.
-
-    As many of these are taken as their importances add up to. Documents of
-    importance one are certain to be taken and have no part in the draw.
-    """
-    drawn = scored.filter(F.col("log_importance") < 0)
-    wanted = drawn.agg(F.round(F.sum(F.exp("log_importance"))).alias("n")).first()["n"]
+    """The Gumbel key of the last document taken: as many are taken as importances, each at most one, add up to."""
+    wanted = scored.agg(F.round(F.sum(F.exp(F.least("log_importance", F.lit(0.0))))).alias("n")).first()["n"]
     if not wanted:
         return float("inf")
-    keys = drawn.select("gumbel_key", F.lit(1).cast("long").alias("one"))
+    keys = scored.select("gumbel_key", F.lit(1).cast("long").alias("one"))
     ranked = running_totals(keys, [F.col("gumbel_key").desc()], "one", "gumbel")
     return ranked.filter(F.col("before") == int(wanted) - 1).first()["gumbel_key"]
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents whose label says good quality: the target text. Documents labelled twice count once."""
-    good = labels.filter(F.col("quality") == 1).select(F.col("doc_id").alias("labelled")).distinct()
-    return docs.select("doc_id", "text").join(good, F.col("doc_id") == F.col("labelled"), "left_semi")
+    """Documents whose label says good quality: the target text. Documents labelled twice count once.
+
+    At most ``TARGET_DOCUMENTS`` are learned from, chosen by hash: their ids are
+    few enough to be sent to every task, so no text moves.
+    """
+    good = labels.filter((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select("doc_id").distinct()
+    some = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_DOCUMENTS)
+    return docs.select("doc_id", "text").join(F.broadcast(some), "doc_id", "left_semi")
 
 
 def resample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the resample takes, with all their columns.
 
-    Null and empty texts have importance 1, as do texts at least as likely under
-    the target. Equal rows are taken or left together. Without labelled target
+    Null and empty texts have importance 1 and are drawn like others. Equal rows are taken or left together. Without labelled target
     text nothing is rejected.
     """
     target = good_documents(docs, labels)
@@ -156,7 +157,7 @@ def resample(docs: DataFrame, labels: DataFrame) -> DataFrame:
         for batch in batches:
             text = batch.column(batch.schema.get_field_index("text"))
             kept = np.concatenate([log_importance(block, ratios) for block in text_blocks(text)] or [np.zeros(0)])
-            kept = (kept >= 0) | (kept >= batch.column(place).to_numpy(zero_copy_only=False) - 1e-9)
+            kept = kept >= batch.column(place).to_numpy(zero_copy_only=False) - 1e-9
             rows = batch.select(range(place))
             yield rows.filter(pa.array(kept))
 
@@ -166,6 +167,6 @@ def resample(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def resampled_documents_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log importance, and whether the resample takes it."""
     docs, labels = read_documents(spark, tables_dir), read_documents(spark, tables_dir, "labels")
-    scored = scored_documents(docs, importance_model(good_documents(docs, labels), docs))
-    kept = (F.col("log_importance") >= 0) | (F.col("gumbel_key") >= sampling_threshold(scored))
+    scored = stored(scored_documents(docs, importance_model(good_documents(docs, labels), docs)), "importance")
+    kept = F.col("gumbel_key") >= sampling_threshold(scored)
     return scored.withColumn("kept", kept).drop("gumbel_key")
