@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -75,9 +76,9 @@ class WordTokenizer:
                 unusual.append(word)
             else:
                 pieces_of[word] = _LATIN_PIECES.findall(text.lower())
-        for word in unusual:
-            ids = self._full.encode(word.decode(), add_special_tokens=False).ids
-            result[word] = np.array(ids, dtype="<u4").tobytes()
+        whole = self._full.encode_batch([word.decode() for word in unusual], add_special_tokens=False)
+        for word, encoded in zip(unusual, whole, strict=True):
+            result[word] = np.array(encoded.ids, dtype="<u4").tobytes()
         new = list({piece for pieces in pieces_of.values() for piece in pieces}.difference(self._pieces))
         found: dict[str, bytes] = {}
         for start in range(0, len(new), 1000):
@@ -96,11 +97,17 @@ class WordTokenizer:
         return result
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """A Python worker's own tokenizer: later tasks find the words of earlier ones."""
+    return WordTokenizer(path)
+
+
 def tokenize_documents(docs: DataFrame, tokenizer_file: str, end_id: int = END_OF_DOCUMENT) -> DataFrame:
     """``doc_id``, its ``ids`` (32-bit little-endian, closed by ``end_id``), and its place among its partition's tokens."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, total = WordTokenizer(tokenizer_file), 0
+        tokenizer, total = _tokenizer(tokenizer_file), 0
         part, end = TaskContext.get().partitionId(), np.array([end_id], dtype="<u4").tobytes()
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
