@@ -16,6 +16,7 @@ from ledgerflow.llm.staging import read_documents, running_totals
 
 MAX_COPIES = 3
 SEED = 17
+FULL_WORDS = 100
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -51,29 +52,39 @@ def source_targets(sizes: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
     reached = F.when(F.col("level") * F.col("weight") <= F.col("cap"), F.col("level"))
     level = F.coalesce(F.max(reached).over(everything), F.lit(float("inf")))
     return levels.withColumn("target", F.least(F.col("cap").cast("double"), F.col("weight") * level)).select(
-        "source", "place", "source_size", "starts_at", "target"
+        *sizes.columns, "place", "starts_at", "target"
     )
 
 
+def full_length_preference() -> Column:
+    """Chances rise with a document's size up to ``FULL_WORDS``, from half of those of longer ones: scraps teach little."""
+    return 0.5 + F.least(F.col("size"), F.lit(FULL_WORDS)) / (2 * FULL_WORDS)
+
+
 def mix_sources(docs: DataFrame, preference: Column | None = None) -> DataFrame:
     """Every document with ``size`` (words), its source's figures and the ``copies`` the mix takes.
 
-    ``preference`` (default: equal) multiplies a document's chance of being in the
-    sampled part; chances stay below one. Null texts have size 0, null sources
+    ``preference`` (of a row's columns and ``size``; default: :func:`full_length_preference`)
+    multiplies a document's chance of being in the sampled part. Chances are
+    scaled so that their words add up to what the source still needs, and stay
+    below one. Null texts have size 0, null sources
     form a source of their own. Equal rows get equal chances and may differ in
     copies only where the cut falls between them. The same rows always give the
     same mix. An empty table gives no rows.
     """
-    sized = docs.select(
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    sized = docs.withColumn("size", size).select(
         "doc_id",
         "source",
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        (F.lit(1.0) if preference is None else preference.cast("double")).alias("preference"),
+        "size",
+        (full_length_preference() if preference is None else preference).cast("double").alias("preference"),
         F.xxhash64("doc_id", "text", F.lit(SEED)).alias("draw"),
     )
-    sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+    preferred = F.sum(F.col("size") * F.col("preference")) / F.greatest(F.sum("size"), F.lit(1))
+    sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"), preferred.alias("usual")))
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    chance = F.least(F.greatest((F.col("ratio") - F.floor("ratio")) * F.col("preference"), F.lit(1e-9)), F.lit(1 - 1e-9))
+    share = (F.col("ratio") - F.floor("ratio")) * F.col("preference") / F.greatest("usual", F.lit(1e-9))
+    chance = F.least(F.greatest(share, F.lit(1e-9)), F.lit(1 - 1e-9))
     uniform = (F.shiftrightunsigned("draw", 11) + 0.5) / float(1 << 53)
     joined = (
         sized.withColumnRenamed("source", "own_source")
@@ -81,7 +92,7 @@ def mix_sources(docs: DataFrame, preference: Column | None = None) -> DataFrame:
         .withColumn("ratio", ratio)
         .withColumns({"chance": chance, "uniform": uniform})
         .withColumn("rank_key", F.col("uniform") / (1 - F.col("uniform")) * (1 - F.col("chance")) / F.col("chance"))
-        .select("doc_id", "source", "size", "source_size", "target", "ratio", "starts_at", "place", "rank_key", "draw")
+        .select("doc_id", "source", "size", "source_size", "target", "chance", "ratio", "starts_at", "place", "rank_key", "draw")
     )
     ordered = running_totals(joined, [F.col("place"), F.col("rank_key"), F.col("doc_id")], "size", "mix")
     rest = F.col("target") - F.floor("ratio") * F.col("source_size")
