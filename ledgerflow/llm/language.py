@@ -8,7 +8,6 @@ batches, and the windows' probabilities averaged.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,7 +27,6 @@ FILTERS = 12
 EMBEDDING = 8
 UNDETERMINED = "und"
 _BATCH_WINDOWS = 1024
-_LETTER = re.compile(r"[^\W\d_]")
 _ASCII_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 
 
@@ -167,7 +165,7 @@ def identify_languages(docs: DataFrame, net: ByteNetwork | None) -> DataFrame:
                 readable = np.diff(letters) > 0
                 for row in np.flatnonzero(~readable):
                     text = bytes(block.data[block.bounds[row] : block.bounds[row + 1]]).decode()
-                    readable[row] = _LETTER.search(text) is not None
+                    readable[row] = any(map(str.isalpha, text))
                 if net is None:
                     names, scores = [UNDETERMINED] * block.rows, np.zeros(block.rows)
                 else:

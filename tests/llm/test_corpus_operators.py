@@ -16,7 +16,7 @@ from ledgerflow.llm.bytetext import text_blocks
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "ne", "tu") for b in ("ra", "se", "vo", "pi") for c in ("n", "l", "", "s")]
 
 LABELLED = "text string, toxic int"
-DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long, score double, part int, ids string"
+DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long, score double, part int, copy_id string"
 
 
 @pytest.fixture(scope="session")
@@ -343,3 +343,20 @@ def test_rows_with_null_ids_and_repeated_rows_do_not_break_anything(spark, make_
     assert repeats.without_repeats(docs).agg(F.sum("n_removed")).first()[0] == 0
     assert outliers.judge_quality(docs).count() == mixing.mix_sources(docs).count() == 5
     assert mixing.repeat_to_mix(docs).columns == docs.columns
+
+
+def test_documents_are_mixed_as_often_as_their_chances_say(make_docs):
+    texts = [prose(n, 150 if n % 2 else 10) for n in range(4000)]
+    mixed = mixing.mix_sources(make_docs(texts, sources=["ab"[n % 10 == 0] for n in range(4000)])).where("source = 'a'")
+    by_size = mixed.withColumn("sampled", F.col("copies") - F.floor(F.col("target") / F.col("source_size")))
+    rows = by_size.groupBy(F.col("size") > 100).agg(F.avg("chance"), F.avg("sampled"), F.count("*")).collect()
+    chances = sorted(r[1] for r in rows)
+    assert len(rows) == 2 and chances[1] > 1.5 * chances[0] > 0
+    assert all(abs(r[1] - r[2]) < 4 * (r[1] * (1 - r[1]) / r[3]) ** 0.5 + 0.01 for r in rows)
+
+
+def test_signs_that_are_no_letters_have_no_language(spark, make_docs):
+    docs = make_docs(["some plain words of a language " * 4] * 5 + ["\u00bd \u00b2 12 _ !", "\u6f22"])
+    model = language.train_network([b"some plain words of a language", b"andere Worte einer Sprache"] * 20, ["en", "de"] * 20)
+    found = {r["doc_id"]: r["lang_pred"] for r in language.identify_languages(docs, model).collect()}
+    assert found[5] == "und" and found[6] != "und"
