@@ -11,7 +11,7 @@ sample of the lines (a file sample of large tables). The main plan is then
 scan -> parse once -> guarded filter -> exchange on ``card_id`` -> count
 window (the gate) -> gated filter -> numbering window, one shuffle in all.
 Hot cards, if any, skip both windows: their counts come from a map-side
-combined aggregate and their numbers from a range-partitioned sort (see
+combined aggregate and their numbers from counts per value (see
 :mod:`ledgerflow.operators.ranking`).
 """
 
