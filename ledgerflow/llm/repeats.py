@@ -1,28 +1,32 @@
 """Remove byte strings that repeat earlier text, keeping the first copy of each.
 
-A byte goes if a string of ``length`` bytes over it also starts earlier. This asks
-only whether strings of one fixed length are equal, not how long the longest
-earlier match is, so no suffix array is built: equal strings are brought together
-by hashes, only where matches are possible, and in parts that fit into a task:
+A byte goes if a string of ``length`` bytes over it also starts earlier, that is, if
+the longest previous factor of that start has at least ``length`` bytes. The suffixes
+of a whole corpus are never sorted at once; starts that can match meet in parts that
+fit into a task:
 
 1. Every ``length``-byte string holds one smallest hash of its short substrings,
    its anchor. Neighbouring strings mostly share it, so a text falls into runs of
    starts with one anchor each. Equal strings have equal anchors.
 2. Runs whose bytes equal an earlier run's are removed whole.
 3. Runs that share an anchor with different surroundings, the edges of repeated
-   passages, meet in one task, sorted by hash, and are decided string by string. If an anchor
-   has very many runs, the earliest string of each 128-bit fingerprint is found
-   instead and all others go, so that no task holds all copies.
+   passages, meet in one task. It sorts their suffixes; the nearest suffixes on both
+   sides that start earlier give each start's longest previous factor.
+4. An anchor with more runs than a task takes is dealt over several. Each task removes
+   what repeats within its share and passes on its first copies, under anchors of longer
+   substrings, which tell more surroundings apart. They meet in the next round, until
+   every group fits into one task. So no task ever sees all copies of a common passage.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +35,7 @@ from ledgerflow.llm.staging import mark_listed, read_documents, stored
 
 REPEAT_BYTES = 100
 ANCHOR_BYTES = 24
-CROWDED_RUNS = 500
-BUCKET_RUNS = 5000
+SHARE_RUNS = 5000
 _PLACE_BITS = np.uint64(23)
 
 
@@ -46,25 +49,31 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """``first`` and ``stop`` start of each run, its ``anchor`` hash and the hash of all its ``bytes``."""
+def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int, width: int = ANCHOR_BYTES, left_out: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """``first`` and ``stop`` start of each run, its ``anchor`` hash and the hash of all its ``bytes``.
+
+    Anchors are substrings of ``width`` bytes. Starts in ``left_out`` belong to no run.
+    """
     empty = np.zeros(0, dtype=np.int64)
     if len(data) < length:
         return empty, empty, empty.astype(np.uint64), empty.astype(np.uint64)
     hashes = RangeHashes(data)
-    places = np.arange(len(data) - ANCHOR_BYTES + 1)
-    grams = hashes.of(places, places + ANCHOR_BYTES)
+    places = np.arange(len(data) - width + 1)
+    grams = hashes.of(places, places + width)
     ranked = (grams >> _PLACE_BITS << _PLACE_BITS) | places.astype(np.uint64)
-    lowest = _sliding_minimum(ranked, length - ANCHOR_BYTES + 1)
+    lowest = _sliding_minimum(ranked, length - width + 1)
     anchors = (lowest & np.uint64((1 << int(_PLACE_BITS)) - 1)).astype(np.int64)
     inside = np.zeros(len(data) + 1, dtype=np.int32)
     long_enough = np.diff(bounds) >= length
     np.add.at(inside, bounds[:-1][long_enough], 1)
     np.subtract.at(inside, bounds[1:][long_enough] - length + 1, 1)
-    starts = np.flatnonzero(np.cumsum(inside)[: len(anchors)] > 0)
+    valid = np.cumsum(inside)[: len(anchors)] > 0
+    if left_out is not None:
+        valid[left_out] = False
+    starts = np.flatnonzero(valid)
     if not len(starts):
         return empty, empty, empty.astype(np.uint64), empty.astype(np.uint64)
-    changes = np.flatnonzero(np.diff(anchors[starts]) != 0) + 1
+    changes = np.flatnonzero((np.diff(anchors[starts]) != 0) | (np.diff(starts) > 1)) + 1
     first = starts[np.concatenate(([0], changes))]
     stop = starts[np.concatenate((changes - 1, [len(starts) - 1]))] + 1
     return first, stop, grams[anchors[first]], hashes.of(first, stop + length - 1)
@@ -120,30 +129,82 @@ def text_runs(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(find, f"doc_id {kind}, first int, stop int, anchor long, content long")
 
 
-def _strings_seen_earlier(runs: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Ranges of starts in ``runs`` whose strings also start earlier.
+def _nearest_smaller(values: np.ndarray, fresh: np.ndarray) -> np.ndarray:
+    """Index of the nearest smaller value before each one, -1 if none since the last ``fresh`` mark.
+
+    All places search at once. Where the value looked at is larger, whatever that
+    value skipped is larger too, so its own pointer is the next place to look.
+    """
+    near = np.where(fresh, -1, np.arange(len(values)) - 1)
+    open_ = np.flatnonzero(near >= 0)
+    while len(open_):
+        open_ = open_[values[near[open_]] > values[open_]]
+        near[open_] = near[near[open_]]
+        open_ = open_[near[open_] >= 0]
+    return near
+
+
+def previous_factors(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """The longest match of each start with an earlier one of ``starts``, which ascend; 0 where it is under ``length``.
 
-    Strings are sorted by hash, with equal ones in order of position. A string that
-    equals the one before it then has an earlier match.
+    Matches are measured up to twice ``length``, the reach of the sorted suffixes.
+    """
+    factors = np.zeros(len(starts), dtype=np.int64)
+    # Only strings whose hash occurs twice can have a match; the suffixes of all others need no sorting.
+    hashes = RangeHashes(data).of(starts, starts + length)
+    order = np.argsort(hashes)
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    paired = np.zeros(len(starts), dtype=bool)
+    paired[order[1:][same]] = paired[order[:-1][same]] = True
+    places = np.flatnonzero(paired)
+    if not len(places):
+        return factors
+    reach = 2 * length
+    padded = np.concatenate((data, np.zeros(reach, dtype=np.uint8)))
+    suffixes = np.lib.stride_tricks.sliding_window_view(padded, reach)[starts[places]]
+    column = pa.FixedSizeBinaryArray.from_buffers(pa.binary(reach), len(places), [None, pa.py_buffer(suffixes)])
+    order = pc.sort_indices(column).to_numpy().astype(np.int64)
+    ranked = suffixes[order]
+    # Suffixes that share ``length`` bytes are neighbours; no match crosses the end of such a stretch.
+    fresh = np.concatenate(([True], (ranked[1:, :length] != ranked[:-1, :length]).any(axis=1)))
+    before = _nearest_smaller(order, fresh)
+    after = len(order) - 1 - _nearest_smaller(order[::-1], np.concatenate((fresh[1:], [True]))[::-1])[::-1]
+    for near, found in ((before, before >= 0), (after, after < len(order))):
+        here = np.flatnonzero(found)
+        differs = ranked[here, length:] != ranked[near[here], length:]
+        shared = length + np.where(differs.any(axis=1), differs.argmax(axis=1), reach - length)
+        factors[places[order[here]]] = np.maximum(factors[places[order[here]]], shared)
+    return factors
+
+
+def _settle_share(runs: pd.DataFrame, length: int, width: int) -> pd.DataFrame:
+    """Ranges of starts in ``runs`` whose strings also start earlier in them, and runs to pass on.
+
+    Ranges have no ``anchor``. Runs of a group that other tasks share are passed on
+    without those ranges, under anchors of ``width`` bytes.
     """
     runs = runs.sort_values(["doc_id", "first"], kind="stable").drop_duplicates(["doc_id", "first"])
     data = np.frombuffer(b"".join(runs["bytes"]), dtype=np.uint8)
-    counts = runs["bytes"].str.len().to_numpy() - length + 1
+    sizes = runs["bytes"].str.len().to_numpy()
+    bounds = np.concatenate(([0], np.cumsum(sizes)))
+    counts = sizes - length + 1
     owner = np.repeat(np.arange(len(runs)), counts)
     inner = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    places = np.repeat(np.cumsum(counts + length - 1) - (counts + length - 1), counts) + inner
-    strings = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, length)[places])
-    keys = strings.view(f"V{length}").ravel()
-    # Equal strings have equal hashes; the order among different strings is free.
-    prefix = RangeHashes(data).of(places, places + length)
-    order = np.argsort(prefix, kind="stable")
-    ranked = keys[order]
-    later = np.zeros(len(order), dtype=bool)
-    later[order[1:]] = ranked[1:] == ranked[:-1]
-    hit = np.flatnonzero(later)
-    first = runs["first"].to_numpy()[owner[hit]] + inner[hit]
-    rows, first, stop = _merge(owner[hit], first, first + 1)
-    return pd.DataFrame({"doc_id": runs["doc_id"].to_numpy()[rows], "first": first, "stop": stop})
+    starts = bounds[owner] + inner
+    later = previous_factors(data, starts, length) >= length
+    firsts, ids = runs["first"].to_numpy(), runs["doc_id"].to_numpy()
+    found = firsts[owner[later]] + inner[later]
+    rows, first, stop = _merge(owner[later], found, found + 1)
+    settled = pd.DataFrame({"doc_id": ids[rows], "first": first, "stop": stop, "anchor": None, "bytes": None})
+    shared = runs["shared"].to_numpy()
+    if not shared.any():
+        return settled
+    first, stop, anchor, _ = anchored_runs(data, bounds, length, width, starts[later | ~shared[owner]])
+    rows = np.searchsorted(bounds, first, side="right") - 1
+    pieces = [data[lo : hi + length - 1].tobytes() for lo, hi in zip(first, stop, strict=True)]
+    offsets = firsts[rows] - bounds[rows]
+    passed = pd.DataFrame({"doc_id": ids[rows], "first": first + offsets, "stop": stop + offsets, "anchor": anchor.view(np.int64), "bytes": pieces})
+    return pd.concat([settled.astype(object), passed.astype(object)])
 
 
 def _with_runs(texts: DataFrame, runs: DataFrame) -> DataFrame:
@@ -152,28 +213,30 @@ def _with_runs(texts: DataFrame, runs: DataFrame) -> DataFrame:
     return texts.transform(mark_listed, wanted).filter("listed").drop("listed").join(wanted, "doc_id")
 
 
-def _later_copies(runs: DataFrame, strings: DataFrame) -> DataFrame:
-    """Ranges of starts in ``runs`` but for the earliest start of each ``print`` in ``strings``.
-
-    However many copies a string has, no task needs them together: the earliest
-    is a minimum, combined before the shuffle, and is taken out of its own document.
-    """
+def _settled_in_rounds(pieces: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """Ranges of starts whose strings also start earlier in ``pieces``, which are ``runs`` with their bytes."""
     kind = runs.schema["doc_id"].dataType.simpleString()
-    earliest = strings.groupBy("print").agg(F.min(F.struct("doc_id", "first")).alias("place")).select("place.doc_id", "place.first", F.lit(None).cast("int").alias("stop"))
-    placed = runs.select("doc_id", "first", "stop").union(earliest)
-    by_doc = placed.groupBy("doc_id").agg(F.collect_list(F.struct("first", "stop")).alias("places"))
-
-    def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                places = batch.column(1)[row].as_py()
-                starts = [start for p in places if p["stop"] is not None for start in range(p["first"], p["stop"])]
-                later = np.setdiff1d(np.array(starts, np.int32), np.array([p["first"] for p in places if p["stop"] is None], np.int32))
-                _, first, stop = _merge(np.zeros(len(later), np.int32), later, later + 1)
-                ids = pa.array([batch.column(0)[row].as_py()] * len(first), batch.schema.field(0).type)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(first, pa.int32()), pa.array(stop, pa.int32())], names=["doc_id", "first", "stop"])
-
-    return by_doc.mapInArrow(subtract, f"doc_id {kind}, first int, stop int")
+    schema = f"doc_id {kind}, first int, stop int, anchor long, bytes binary"
+    width, settled = ANCHOR_BYTES, []
+
+    def settler(width: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+        return lambda share: _settle_share(share, length, width)
+
+    while True:
+        width += (length - width + 1) // 2
+        crowds = runs.groupBy("anchor").count().filter(F.col("count") > SHARE_RUNS)
+        crowds = stored(crowds.select("anchor", F.ceil(F.col("count") / SHARE_RUNS).alias("shares")), "crowds")
+        share = F.pmod(F.xxhash64("doc_id", "first"), F.coalesce("shares", F.lit(1)))
+        bucket = F.pmod(F.xxhash64("anchor", share), F.lit(2 * runs.count() // SHARE_RUNS + 1))
+        dealt = pieces.join(crowds, "anchor", "left").select("doc_id", "first", "bytes", F.col("shares").isNotNull().alias("shared"), bucket.alias("bucket"))
+        results = dealt.groupBy("bucket").applyInPandas(settler(width), schema)
+        last = crowds.isEmpty()
+        if not last:
+            results = stored(results, "shares")
+        settled.append(results.filter("anchor IS NULL").select("doc_id", "first", "stop"))
+        if last:
+            return reduce(DataFrame.union, settled)
+        pieces = runs = results.filter("anchor IS NOT NULL")
 
 
 def repeated_ranges(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
@@ -183,42 +246,23 @@ def repeated_ranges(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     anchored = text_runs(docs, length).repartition("anchor")
     same_bytes = Window.partitionBy("anchor", "content").orderBy("doc_id", "first")
     meeting = Window.partitionBy("anchor")
-    ranked = anchored.withColumns(
-        {"copy": F.rank().over(same_bytes) > 1, "least": F.min("content").over(meeting), "most": F.max("content").over(meeting), "runs": F.count("*").over(meeting)}
-    )
+    ranked = anchored.withColumns({"copy": F.rank().over(same_bytes) > 1, "least": F.min("content").over(meeting), "most": F.max("content").over(meeting)})
     settled = F.col("content").isNull() | F.col("copy")
-    marked = stored(
-        ranked.withColumn("settled", settled).filter(F.col("settled") | (F.col("least") != F.col("most"))).select("doc_id", "first", "stop", "anchor", "settled", "runs"), "runs"
-    )
+    marked = ranked.withColumn("settled", settled).filter(F.col("settled") | (F.col("least") != F.col("most")))
+    marked = stored(marked.select("doc_id", "first", "stop", "anchor", "settled"), "runs")
     open_runs = marked.filter(~F.col("settled"))
-    crowded = F.col("runs") > CROWDED_RUNS
-    texts = docs.select("doc_id", "text")
-    few, many = (_with_runs(texts, open_runs.filter(part)) for part in (~crowded, crowded))
-    buckets = max(1, open_runs.filter(~crowded).count() // BUCKET_RUNS)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 data, runs = batch.column(1)[row].as_py().encode(), batch.column(2)[row].as_py()
                 keys = pa.array([batch.column(0)[row].as_py()] * len(runs), batch.schema.field(0).type)
-                bucket = np.array([run["anchor"] for run in runs], dtype=np.int64) % buckets
                 pieces = [data[run["first"] : run["stop"] + length - 1] for run in runs]
-                columns = [keys, pa.array([run["first"] for run in runs], pa.int32()), pa.array(bucket), pa.array(pieces, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "first", "bucket", "bytes"])
+                columns = [keys, pa.array([run["first"] for run in runs], pa.int32()), pa.array([run["anchor"] for run in runs], pa.int64()), pa.array(pieces, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "first", "anchor", "bytes"])
 
-    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                data = batch.column(1)[row].as_py().encode()
-                starts = [start for run in batch.column(2)[row].as_py() for start in range(run["first"], run["stop"])]
-                prints = [hashlib.blake2b(data[start : start + length], digest_size=16).digest() for start in starts]
-                keys = pa.array([batch.column(0)[row].as_py()] * len(starts), batch.schema.field(0).type)
-                yield pa.RecordBatch.from_arrays([keys, pa.array(starts, pa.int32()), pa.array(prints, pa.binary())], names=["doc_id", "first", "print"])
-
-    pieces = few.mapInArrow(cut, f"doc_id {kind}, first int, bucket long, bytes binary")
-    edges = pieces.groupBy("bucket").applyInPandas(lambda runs: _strings_seen_earlier(runs, length), f"doc_id {kind}, first int, stop int")
-    common = _later_copies(open_runs.filter(crowded), many.mapInArrow(fingerprint, f"doc_id {kind}, first int, print binary"))
-    return marked.filter("settled").select("doc_id", "first", "stop").union(edges).union(common)
+    pieces = _with_runs(docs.select("doc_id", "text"), open_runs).mapInArrow(cut, f"doc_id {kind}, first int, anchor long, bytes binary")
+    return marked.filter("settled").select("doc_id", "first", "stop").union(_settled_in_rounds(pieces, open_runs, length))
 
 
 def without_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:

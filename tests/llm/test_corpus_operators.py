@@ -107,18 +107,44 @@ def test_repeated_text_matches_a_scan_of_all_strings(make_docs):
 
 
 def test_no_task_holds_all_copies_of_a_common_passage(make_docs, monkeypatch):
-    decide = repeats._strings_seen_earlier
+    settle = repeats._settle_share
 
-    def decide_few(runs, length):
-        assert len(runs) <= 600, "all copies in one task"
-        return decide(runs, length)
+    def settle_few(runs, length, width):
+        assert len(runs) <= 300, "all copies in one task"
+        return settle(runs, length, width)
 
-    monkeypatch.setattr(repeats, "_strings_seen_earlier", decide_few)
-    monkeypatch.setattr(repeats, "CROWDED_RUNS", 100)
+    monkeypatch.setattr(repeats, "_settle_share", settle_few)
+    monkeypatch.setattr(repeats, "SHARE_RUNS", 50)
     texts = [*odd_texts(), *(prose(100 + n, 10) + prose(7, 40) + prose(500 + n, 10) for n in range(300))]
     assert remains(make_docs(texts)) == remains_by_scan(texts)
 
 
+def test_common_lines_too_short_to_go_are_told_apart_in_rounds(make_docs, monkeypatch):
+    monkeypatch.setattr(repeats, "SHARE_RUNS", 20)
+    line = prose(7, 30)[:85]
+    texts = [prose(100 + n % 90, 12) + line + prose(500 + n % 80, 12) for n in range(150)]
+    assert remains(make_docs(texts)) == remains_by_scan(texts)
+
+
+def test_previous_factors_are_the_longest_earlier_matches():
+    rng = np.random.default_rng(5)
+    for letters in (1, 2, 4):
+        data = rng.integers(0, letters, 150, dtype=np.uint8)
+        text, starts, length = data.tobytes() + bytes(12), np.arange(140), 6
+        expected = []
+        for at in starts:
+            sizes = [next((n for n in range(12) if text[at + n] != text[start + n]), 12) for start in range(at)]
+            expected.append(max((n for n in sizes if n >= length), default=0))
+        assert repeats.previous_factors(data, starts, length).tolist() == expected
+
+
+def test_a_text_beyond_one_block_is_judged_as_a_whole(make_docs):
+    text = np.random.default_rng(9).bytes(2_300_000).hex()
+    left = remains(make_docs([text + text[:1000], text[-150:]]))
+    assert left[0] == (text.encode(), len(text) + 1000, 1000, 1)
+    assert left[1] == (b"", 150, 150, 1)
+
+
 def test_packing_is_an_exact_round_trip(make_docs):
     from tokenizers import Tokenizer
 
