@@ -82,6 +82,16 @@ def test_a_chain_of_links_is_one_group(make_docs):
     assert [g[0] for g in groups] == [0]
 
 
+def test_dropping_near_duplicates_keeps_odd_rows_and_columns(spark):
+    first, other = prose(1, 60), prose(2, 60)
+    rows = [(5, first, "a", 1), (5, first, "a", 1), (7, first, "b", 2), (None, first, "c", 3), (None, first, "d", 4), (8, None, "e", 5), (9, None, "f", 6), (3, other, "g", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, word string, listed int")
+    kept = similarity.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert Counter(map(tuple, kept.collect())) == Counter(row for n, row in enumerate(rows) if n not in (1, 2))
+    assert similarity.without_near_duplicates(docs.limit(0)).count() == 0
+
+
 def remains_by_scan(texts: list) -> dict:
     seen, expected = set(), {}
     for number, text in enumerate(texts):
