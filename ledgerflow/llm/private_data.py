@@ -382,11 +382,14 @@ def _listing(column: str) -> Column:
     return F.array_join(F.transform(column, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
 
+def _spans_of_kind(column: str, number: int) -> Column:
+    # A second parameter, even with a default, would receive the span's index.
+    return F.size(F.filter(column, lambda s: s["kind"] == number)).cast("long")
+
+
 def private_data_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's personal data: counts and a checksum of the pattern spans, and a list of all spans."""
     docs = read_documents(spark, tables_dir)
     found = find_private_data(docs, fit_tagger(docs))
-    counts = [
-        F.size(F.filter("certain", lambda s, number=number: s["kind"] == number)).cast("long").alias(f"n_{kind}") for number, kind in enumerate(KINDS)
-    ]
+    counts = [_spans_of_kind("certain", number).alias(f"n_{kind}") for number, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(_listing("certain"), 256).alias("base_sha256"), _listing("spans").alias("spans"))

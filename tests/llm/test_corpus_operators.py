@@ -261,6 +261,15 @@ def test_personal_data_patterns_match_their_definitions():
         assert private_data.pattern_spans(text) == expected
 
 
+def test_each_kind_of_personal_data_is_counted_by_itself(spark, make_docs, scratch):
+    # Made up for the test: numbers and addresses of nobody.
+    texts = ["10.1.1.1 and 10.1.1.2, call +1 (555) 010-9999", "4111 1111 1111 1111", "a@b.example c@d.example e@f.example", "none", None]
+    make_docs(texts).write.parquet(f"{scratch}/documents.parquet")
+    rows = private_data.private_data_from_tables(spark, scratch).orderBy("doc_id").collect()
+    counts = [tuple(r[f"n_{kind}"] for kind in private_data.KINDS) for r in rows]
+    assert counts == [(0, 2, 0, 1), (0, 0, 1, 0), (3, 0, 0, 0), (0, 0, 0, 0), (0, 0, 0, 0)]
+
+
 def test_tagger_finds_rewritten_numbers_and_redaction_keeps_the_rest(make_docs):
     # Made up for the test: phone numbers and addresses of nobody.
     random_ = random.Random(8)
