@@ -5,8 +5,9 @@ batch replayed after a restart replaces its own earlier attempt and nothing is
 counted twice. Readers see the ``batch_id`` column through partition discovery.
 
 Keyed tables keep every version of a key: the current rows of a key are those
-of the latest batch that wrote the key. A batch that empties a key writes a
-tombstone row (``present`` false) so the key's earlier rows stop counting.
+of the latest batch that wrote the key. A batch writes a tombstone row
+(``present`` false) for every key it touches, so the earlier rows of a key that
+it empties stop counting.
 """
 
 from __future__ import annotations
@@ -45,12 +46,19 @@ def current_rows(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def with_tombstones(result: DataFrame, touched: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``result`` marked present, plus one tombstone per touched key with no result row."""
-    present = result.withColumn("present", F.lit(True))
-    emptied = touched.join(result.select(*keys).distinct(), list(keys), "left_anti")
+    """``result`` marked present, plus one tombstone per touched key.
+
+    A tombstone only says that the key has a new version; beside present rows it
+    changes nothing, so ``result`` need not be computed again to tell which keys are empty.
+    """
     tomb_cols = [F.col(k) if k in keys else F.lit(None).cast(result.schema[k].dataType).alias(k) for k in result.columns]
-    tombstones = emptied.select(*tomb_cols).withColumn("present", F.lit(False))
-    return present.unionByName(tombstones)
+    tombstones = touched.select(*tomb_cols).withColumn("present", F.lit(False))
+    return result.withColumn("present", F.lit(True)).unionByName(tombstones)
+
+
+def is_complete(spark: SparkSession, root: str, batch_id: int) -> bool:
+    """Whether the batch's folder was written to the end."""
+    return path_exists(spark, f"{batch_path(root, batch_id)}/_SUCCESS")
 
 
 # The place of compacted rows before every batch: a batch replayed after the switch comes later and counts.
