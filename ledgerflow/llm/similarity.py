@@ -3,7 +3,7 @@
 Documents are rows and word shingles are columns of a sparse incidence matrix;
 overlaps of document pairs are entries of its product with itself. Only columns
 that can decide a pair are multiplied: with all shingles in one fixed order
-(common ones last, the most frequent at the very end), two sets of similarity ``t`` share a shingle among the first
+(from rare to frequent), two sets of similarity ``t`` share a shingle among the first
 ``n - ceil(t n) + 1`` of each. Pairs whose overlap so far, plus all they could
 still share, stays below the size-derived bound are discarded; the rest are
 compared in full.
@@ -28,8 +28,7 @@ from ledgerflow.llm.staging import mark_listed, read_documents, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-SAMPLED_DOCUMENTS = 20_000
-COMMON_SHINGLES = 100_000
+BUCKET_BITS = 18
 
 
 def _needed(size: Column | int) -> Column:
@@ -41,32 +40,37 @@ def _as_long(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
 
-def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles of a sample, sorted by value, and each one's place from rare to frequent.
+def _buckets(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
-    They only fix the order in which shingles are compared; any order gives the
-    same result. Both the sample and the list are bounded.
+
+def shingle_places(docs: DataFrame) -> np.ndarray:
+    """The place of each bucket of shingles, from rare to frequent in all documents.
+
+    Every shingle of every document is counted, under the first bits of its hash:
+    a common one lifts its bucket above the others. The places only fix the order
+    in which shingles are compared; any order gives the same result.
     """
 
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
         for batch in batches:
             for block in text_blocks(batch.column(0)):
-                values = np.concatenate(shingle_sets(block, SHINGLE_WORDS))
-                yield pa.RecordBatch.from_arrays([pa.array(_as_long(values))], names=["shingle"])
+                totals += np.bincount(_buckets(np.concatenate(shingle_sets(block, SHINGLE_WORDS))), minlength=len(totals))
+        used = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], names=["bucket", "n"])
 
-    rows = docs.count()
-    share = min(1.0, SAMPLED_DOCUMENTS / max(rows, 1))
-    picked = docs.filter(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
-    counts = picked.select("text").mapInArrow(shingles, "shingle long").groupBy("shingle").count()
-    top = counts.filter(F.col("count") >= 3).orderBy(F.col("count").desc(), "shingle").limit(COMMON_SHINGLES)
-    values = np.array([r["shingle"] for r in top.collect()], dtype=np.int64)
-    by_value = np.argsort(values)
-    return values[by_value], len(values) - by_value
+    counts = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    totals = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
+    totals[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
+    places = np.empty(len(totals), dtype=np.int32)
+    places[np.argsort(totals, kind="stable")] = np.arange(len(totals), dtype=np.int32)
+    return places
 
 
 def shingle_sketches(docs: DataFrame) -> DataFrame:
     """Per document: ``n_shingles``, a ``signature`` of the whole set, and its ``prefix`` in the common order."""
-    common, places = common_shingles(docs)
+    places = shingle_places(docs)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,11 +82,7 @@ def shingle_sketches(docs: DataFrame) -> DataFrame:
                     sizes.append(count)
                     signatures.append(np.array([mix(shingles).sum(), (mix(shingles ^ np.uint64(0xA5A5)) * np.uint64(3)).sum()]).tobytes())
                     length = count + (-count * SIMILARITY_PERCENT // 100) + 1 if count else 0
-                    values = _as_long(shingles)
-                    if len(common) and count:
-                        found = np.minimum(np.searchsorted(common, values), len(common) - 1)
-                        late = common[found] == values
-                        values = np.concatenate((values[~late], values[late][np.argsort(places[found[late]])]))
+                    values = _as_long(shingles)[np.argsort(places[_buckets(shingles)], kind="stable")]
                     prefixes.append(values[:length])
                 ends = np.cumsum([0] + [len(p) for p in prefixes]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(prefixes)))

@@ -75,6 +75,16 @@ def test_near_duplicate_groups_match_all_pairs(make_docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(root))
 
 
+def test_shingles_are_ordered_by_their_count_in_all_documents(make_docs):
+    phrase = "five words that all share"
+    docs = make_docs([f"{phrase} {prose(n, 60)}" for n in range(200)])
+    shared = similarity.shingle_sets(next(text_blocks(pa.array([phrase]))))[0]
+    places = similarity.shingle_places(docs)
+    assert places[similarity._buckets(shared)].tolist() == [len(places) - 1]
+    prefixes = similarity.shingle_sketches(docs).select("prefix").collect()
+    assert not any(int(shared.view(np.int64)[0]) in r["prefix"] for r in prefixes)
+
+
 def test_a_chain_of_links_is_one_group(make_docs):
     words = prose(6, 200).split()
     texts = [" ".join(words[shift : shift + 100]) for shift in range(0, 60, 6)]
