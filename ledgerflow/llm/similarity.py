@@ -154,6 +154,11 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
         roots = stored(hooked.join(above, F.col("root") == F.col("parent"), "left").select("doc_id", F.coalesce("top", "root").alias("root")), "roots")
 
 
+def _close_sizes(one: str | Column, other: str | Column) -> Column:
+    """Whether sets of these sizes can be similar at all: the larger one needs that much of the smaller."""
+    return F.least(one, other) >= _needed(F.greatest(one, other))
+
+
 def _bound(count: str = "shared") -> Column:
     """Whether a pair that shares ``count`` prefix shingles can still be similar enough.
 
@@ -165,8 +170,8 @@ def _bound(count: str = "shared") -> Column:
 
 
 def _leader_pairs(postings: DataFrame) -> DataFrame:
-    """For each document, the shingles' first document that it shares most of its prefix with."""
-    led = postings.filter(F.col("leader.doc_id") < F.col("doc_id"))
+    """For each document, the shingles' first document that it shares most of its prefix with, among those of a close size."""
+    led = postings.filter((F.col("leader.doc_id") < F.col("doc_id")) & _close_sizes(F.col("leader.n_shingles"), F.col("n_shingles")))
     counts = led.groupBy(F.col("leader.doc_id").alias("left"), F.col("doc_id").alias("right")).agg(
         F.count("*").alias("shared"), F.first("leader.n_shingles").alias("left_size"), F.first("n_shingles").alias("right_size")
     )
@@ -223,7 +228,7 @@ def _product_pairs(docs: DataFrame, postings: DataFrame, balls: DataFrame) -> Da
     half = half.filter(F.col("apart") <= limit + F.col("reach") + F.col("left_away"))
     pairs = half.join(rights, F.col("right") == F.col("right_centre"))
     pairs = pairs.filter(F.col("apart") <= limit + F.col("left_away") + F.col("right_away"))
-    pairs = pairs.filter(F.least("left_size", "right_size") >= _needed(F.greatest("left_size", "right_size")))
+    pairs = pairs.filter(_close_sizes("left_size", "right_size"))
     pairs = pairs.withColumn("shared", F.size(F.array_intersect("left_prefix", "right_prefix"))).filter((F.col("shared") > 0) & _bound())
     return pairs.select(F.col("left_doc_id").alias("left"), F.col("right_doc_id").alias("right"))
 

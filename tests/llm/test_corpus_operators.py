@@ -85,6 +85,13 @@ def test_shingles_are_ordered_by_their_count_in_all_documents(make_docs):
     assert not any(int(shared.view(np.int64)[0]) in r["prefix"] for r in prefixes)
 
 
+def test_only_documents_of_close_sizes_are_compared(spark):
+    rows = [(2, 3, 70, (1, 8)), (3, 7, 70, (1, 8)), (3, 7, 71, (1, 8)), (3, 7, 72, (2, 3))]
+    postings = spark.createDataFrame(rows, "doc_id long, n_shingles long, shingle long, leader struct<doc_id:long,n_shingles:long>")
+    pairs = similarity._leader_pairs(postings).collect()
+    assert [(r["left"], r["right"]) for r in pairs] == [(1, 3)]
+
+
 def test_a_chain_of_links_is_one_group(make_docs):
     words = prose(6, 200).split()
     texts = [" ".join(words[shift : shift + 100]) for shift in range(0, 60, 6)]
