@@ -24,20 +24,43 @@ from ledgerflow.llm.staging import read_documents, shift_by_part, stored
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
-CACHED_WORDS = 500_000
+CACHED_PIECES = 200_000
 
 # The vocabulary's own split rule, spelled out for the Latin-1 letters and digits.
 _LATIN_PIECES = re.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼½¾]|[^\t-\r \x85\xa0a-zªµºß-öø-ÿ0-9²³¹¼½¾]+"
+    r"[a-zªµºß-öø-ÿ]+|'(?:[stmd]|re|ve|ll)|[^\t-\r \x85\xa0a-zªµºß-öø-ÿ0-9²³¹¼½¾]+|[0-9²³¹¼½¾]"
 )
+_UNUSUAL = re.compile(r"[^\x00-\xff]|<\|")
+_WORD_REST = re.compile(r"[^\t-\r ]*")
+_SPACES = frozenset("\t\n\v\f\r ")
+
+
+def _pieces_of(text: str, unusual: set[str]) -> list[str]:
+    """The pieces a text is cut into. Words outside Latin-1 or with special tokens stay whole and join ``unusual``."""
+    if "<|" not in text and len(text.encode("latin-1", "ignore")) == len(text):
+        return _LATIN_PIECES.findall(text.lower())
+    pieces, end = [], 0
+    for found in _UNUSUAL.finditer(text):
+        start = found.start()
+        if start < end:
+            continue
+        while start > end and text[start - 1] not in _SPACES:
+            start -= 1
+        pieces += _LATIN_PIECES.findall(text[end:start].lower())
+        end = _WORD_REST.match(text, found.start()).end()
+        word = text[start:end]
+        pieces.append(word)
+        unusual.add(word)
+    pieces += _LATIN_PIECES.findall(text[end:].lower())
+    return pieces
 
 
 class WordTokenizer:
     """Token ids of texts, for vocabularies that never join text across white space.
 
-    Frequent words are looked up; new ones are cut by the vocabulary's split
-    rule and their pieces encoded many at a time. Words outside Latin-1 and
-    special tokens go through the full tokenizer.
+    Texts are cut by the vocabulary's split rule. Frequent pieces are looked up;
+    new ones are encoded many at a time. Words outside Latin-1 and special
+    tokens go through the full tokenizer.
     """
 
     def __init__(self, path: str):
@@ -52,54 +75,39 @@ class WordTokenizer:
         self._ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         for token, number in vocabulary.items():
             self._ends[number] = token.endswith("</w>")
-        self._words: dict[bytes, bytes] = {}
-        self._pieces: dict[str, bytes] = {}
+        self._known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit integers."""
-        split = [(text or "").encode().split() for text in texts]
-        new = {word for words in split for word in words}.difference(self._words)
-        found = self._encode_words(new)
-        if len(self._words) + len(found) <= CACHED_WORDS:
-            self._words.update(found)
-            known = self._words
-        else:
-            known = {word: self._words[word] for words in split for word in words if word in self._words}
-            known.update(found)
-        return [b"".join(map(known.__getitem__, words)) for words in split]
-
-    def _encode_words(self, words: set[bytes]) -> dict[bytes, bytes]:
-        pieces_of, result, unusual = {}, {}, []
-        for word in words:
-            text = word.decode()
-            if b"<|" in word or max(text) > "ÿ":
-                unusual.append(word)
-            else:
-                pieces_of[word] = _LATIN_PIECES.findall(text.lower())
-        whole = self._full.encode_batch([word.decode() for word in unusual], add_special_tokens=False)
-        for word, encoded in zip(unusual, whole, strict=True):
-            result[word] = np.array(encoded.ids, dtype="<u4").tobytes()
-        new = list({piece for pieces in pieces_of.values() for piece in pieces}.difference(self._pieces))
-        found: dict[str, bytes] = {}
-        for start in range(0, len(new), 1000):
-            some = new[start : start + 1000]
-            ids = np.array(self._fast.encode(" ".join(some), add_special_tokens=False).ids, dtype="<u4")
-            stops = np.flatnonzero(self._ends[ids]) + 1
-            begin = 0
-            for piece, stop in zip(some, stops.tolist(), strict=True):
-                found[piece] = ids[begin:stop].tobytes()
-                begin = stop
-        if len(self._pieces) + len(found) <= CACHED_WORDS:
-            self._pieces.update(found)
-            found = {}
-        for word, pieces in pieces_of.items():
-            result[word] = b"".join([self._pieces.get(p) or found[p] for p in pieces])
-        return result
+        unusual: set[str] = set()
+        split = [_pieces_of(text or "", unusual) for text in texts]
+        new = set().union(*split).difference(self._known)
+        self._known.update(self._encode_pieces(list(new - unusual)))
+        self._known.update(self._encode_words(list(new & unusual)))
+        ids = [b"".join(map(self._known.__getitem__, pieces)) for pieces in split]
+        if len(self._known) > CACHED_PIECES:
+            for piece in new:
+                del self._known[piece]
+        return ids
+
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        for word, encoded in zip(words, self._full.encode_batch(words, add_special_tokens=False), strict=True):
+            yield word, np.array(encoded.ids, dtype="<u4").tobytes()
+
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
+        for start in range(0, len(pieces), 1000):
+            some = pieces[start : start + 1000]
+            (encoded,) = self._fast.encode_batch_fast([" ".join(some)], add_special_tokens=False)
+            ids = np.array(encoded.ids, dtype="<u4")
+            stops = ((np.flatnonzero(self._ends[ids]) + 1) * 4).tolist()
+            data = ids.tobytes()
+            for piece, begin, stop in zip(some, [0, *stops], stops, strict=False):
+                yield piece, data[begin:stop]
 
 
 @lru_cache(maxsize=1)
 def _tokenizer(path: str) -> WordTokenizer:
-    """A Python worker's own tokenizer: later tasks find the words of earlier ones."""
+    """A Python worker's own tokenizer: later tasks find the pieces of earlier ones."""
     return WordTokenizer(path)
 
 

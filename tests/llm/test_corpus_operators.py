@@ -191,6 +191,19 @@ def test_packing_is_an_exact_round_trip(make_docs):
     assert [n for _, n in sorted(sizes.items())][:-1] == [256] * (len(sizes) - 1)
 
 
+def test_token_ids_equal_the_plain_tokenizer_with_few_pieces_remembered(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_PIECES", 20)
+    tokenizer = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made-up text of signs that are cut or folded in special ways.
+    signs = [*"abZÉß'’\"<|>.,19²½ \n\t\x85\xa0\x1c漢İ", "<|endoftext|>", "'s", "'LL", "J\u030c", " ", " "]
+    chosen = random.Random(4)
+    for _ in range(20):
+        texts = ["".join(chosen.choices(signs, k=chosen.randint(0, 40))) for _ in range(50)]
+        plain = tokenizer._full.encode_batch(texts, add_special_tokens=False)
+        assert tokenizer.encode(texts) == [np.array(e.ids, dtype="<u4").tobytes() for e in plain]
+        assert len(tokenizer._known) <= 20
+
+
 def test_text_statistics_match_plain_counting(make_docs):
     found = {r["doc_id"]: r for r in outliers.judge_quality(make_docs(odd_texts())).collect()}
     for number, text in enumerate(odd_texts()):
