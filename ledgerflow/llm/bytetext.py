@@ -9,7 +9,8 @@ UTF-8 character.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -17,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 21
+SECTION_BYTES = 1 << 19
 _SEED = 20240229
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15 | 1)
 
@@ -40,6 +42,20 @@ class Block:
         return len(self.bounds) - 1
 
 
+@lru_cache(maxsize=1)
+def _malloc_trim() -> Callable[[int], int] | None:
+    return getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def release_free_memory() -> None:
+    """Return freed memory to the machine, where the C library can.
+
+    Python workers live on between tasks, and an executor's other steps lack what they hold.
+    """
+    if trim := _malloc_trim():
+        trim(0)
+
+
 def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
     """Cut a string column into blocks of at most ``limit`` bytes (or one row). Nulls are empty."""
     if isinstance(column, pa.ChunkedArray):
@@ -59,6 +75,7 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
         stop = min(max(stop, row + 1), len(column))
         yield Block(row, data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row])
         row = stop
+    release_free_memory()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -75,7 +92,7 @@ def _byte_values() -> np.ndarray:
     return np.random.default_rng(_SEED).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=3)
 def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = np.uint64(pow(int(_MULTIPLIER), -1, 1 << 64))
     tables = []
@@ -90,8 +107,8 @@ class RangeHashes:
     """64-bit hashes of any byte range, equal for equal bytes wherever they stand."""
 
     def __init__(self, data: np.ndarray):
-        size = max(BLOCK_BYTES, 1 << int(len(data)).bit_length()) + 1
-        self._powers, self._inverse = _powers(size)
+        size = SECTION_BYTES if len(data) < SECTION_BYTES else max(BLOCK_BYTES, 1 << int(len(data)).bit_length())
+        self._powers, self._inverse = _powers(size + 1)
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(_byte_values()[data] * self._powers[: len(data)], out=self._sums[1:])
 
@@ -118,6 +135,19 @@ def words_of(block: Block) -> Words:
     return Words(starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, block.bounds))
 
 
+def word_hashes(data: np.ndarray, words: Words) -> np.ndarray:
+    """Each word's hash in ``data``. Sections are hashed one by one: the sums take 8 bytes for each byte of text."""
+    hashes = np.empty(len(words.starts), dtype=np.uint64)
+    first = 0
+    while first < len(hashes):
+        begin = words.starts[first]
+        stop = max(int(np.searchsorted(words.ends, begin + SECTION_BYTES)), first + 1)
+        section = RangeHashes(data[begin : words.ends[stop - 1]])
+        hashes[first:stop] = section.of(words.starts[first:stop] - begin, words.ends[first:stop] - begin)
+        first = stop
+    return hashes
+
+
 def shingle_sets(block: Block, size: int = 5) -> list[np.ndarray]:
     """Each row's distinct word shingles as sorted 64-bit hashes, A-Z lower-cased.
 
@@ -125,7 +155,7 @@ def shingle_sets(block: Block, size: int = 5) -> list[np.ndarray]:
     sequence; a row without words has none.
     """
     words = words_of(block)
-    hashes = RangeHashes(LOWER[block.data]).of(words.starts, words.ends)
+    hashes = word_hashes(LOWER[block.data], words)
     joined = np.zeros(max(len(hashes) - size + 1, 0), dtype=np.uint64)
     for place in range(size):
         joined = joined * _MULTIPLIER + hashes[place : place + len(joined)]
@@ -136,7 +166,7 @@ def shingle_sets(block: Block, size: int = 5) -> list[np.ndarray]:
             own = np.sort(joined[lo : hi - size + 1])
             result.append(own[np.concatenate(([True], own[1:] != own[:-1]))])
         elif hi > lo:
-            powers = _powers(BLOCK_BYTES + 1)[0][: hi - lo]
+            powers = _powers(SECTION_BYTES + 1)[0][: hi - lo]
             result.append(mix(np.sum(hashes[lo:hi] * powers, keepdims=True) + np.uint64(hi - lo)))
         else:
             result.append(np.zeros(0, dtype=np.uint64))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.bytetext import Block, RangeHashes, text_blocks, words_of
+from ledgerflow.llm.bytetext import Block, text_blocks, word_hashes, words_of
 from ledgerflow.llm.staging import read_documents, running_totals, stored
 
 BUCKETS = 1 << 13
@@ -33,14 +33,18 @@ TARGET_DOCUMENTS = 20_000
 def ngram_features(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Bucket numbers of a block's n-grams and each row's bounds among them, per kind of n-gram."""
     data, bounds = block.data, block.bounds
-    wide = data.astype(np.uint32)
-    grams = wide[:-3] | wide[1:-2] << 8 | wide[2:-1] << 16 | wide[3:] << 24 if len(data) > 3 else wide[:0]
-    yield ((grams * np.uint32(2654435761)) >> np.uint32(19)).astype(np.int64), np.minimum(bounds, len(grams))
+    grams = np.zeros(max(len(data) - 3, 0), dtype=np.uint32)
+    for place in range(4):
+        grams |= data[place : place + len(grams)].astype(np.uint32) << np.uint32(8 * place)
+    grams *= np.uint32(2654435761)
+    grams >>= np.uint32(19)
+    yield grams.astype(np.uint16), np.minimum(bounds, len(grams))
+    del grams
     words = words_of(block)
     if not len(words.starts):
         yield np.zeros(0, np.int64), words.row_bounds
         return
-    hashes = RangeHashes(data).of(words.starts, words.ends)
+    hashes = word_hashes(data, words)
     recent = np.zeros(len(hashes), dtype=bool)
     for lag in range(1, RECENT_WORDS + 1):
         recent[lag:] |= hashes[lag:] == hashes[:-lag]
@@ -94,7 +98,9 @@ def log_importance(block: Block, ratios: np.ndarray) -> np.ndarray:
     """
     total = TOLERANCE * np.diff(block.bounds)
     for (grams, bounds), weight in zip(ngram_features(block), (0.25, 1.0), strict=True):
-        sums = np.concatenate(([0.0], np.cumsum(ratios[grams])))
+        sums = np.zeros(len(grams) + 1)
+        np.take(ratios, grams, out=sums[1:], mode="clip")
+        np.cumsum(sums, out=sums)
         total += weight * np.diff(sums[bounds])
     return total
 
@@ -155,11 +161,11 @@ def resample(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text = batch.column(batch.schema.get_field_index("text"))
-            kept = np.concatenate([log_importance(block, ratios) for block in text_blocks(text)] or [np.zeros(0)])
-            kept = kept >= batch.column(place).to_numpy(zero_copy_only=False) - 1e-9
-            rows = batch.select(range(place))
-            yield rows.filter(pa.array(kept))
+            # Rows leave block by block, so that no second copy of the whole batch is held.
+            for block in text_blocks(batch.column(batch.schema.get_field_index("text"))):
+                rows = batch.slice(block.first_row, block.rows)
+                kept = log_importance(block, ratios) >= rows.column(place).to_numpy(zero_copy_only=False) - 1e-9
+                yield rows.select(range(place)).filter(pa.array(kept))
 
     return docs.select("*", least.alias("__least__")).mapInArrow(select, docs.schema)
 

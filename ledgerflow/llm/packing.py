@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.bytetext import release_free_memory
 from ledgerflow.llm.staging import read_documents, shift_by_part, stored
 
 SEQUENCE_TOKENS = 4096
@@ -128,6 +129,7 @@ def tokenize_documents(docs: DataFrame, tokenizer_file: str, end_id: int = END_O
                     [batch.column(0), pa.array(ids, pa.binary()), pa.array(counts), pa.array(before), pa.array(np.full(len(ids), part, np.int32))],
                     names=["doc_id", "ids", "doc_tokens", "at", "part"],
                 )
+            release_free_memory()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, ids binary, doc_tokens long, at long, part int"

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.bytetext import release_free_memory
 from ledgerflow.llm.staging import read_documents
 
 KINDS = ("email", "ip", "card", "phone")
@@ -332,6 +333,7 @@ def fit_tagger(docs: DataFrame, limit: int = TRAINING_DOCUMENTS) -> Tagger | Non
 def _in_parts(batch: pa.RecordBatch, rows: int = 200) -> Iterator[pa.RecordBatch]:
     for start in range(0, batch.num_rows, rows):
         yield batch.slice(start, rows)
+    release_free_memory()
 
 
 def find_private_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import importance, language, mixing, neighbours, outliers, packing, private_data, repeats, similarity, toxicity
-from ledgerflow.llm.bytetext import text_blocks
+from ledgerflow.llm.bytetext import BLOCK_BYTES, RangeHashes, text_blocks, word_hashes, words_of
 
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "ne", "tu") for b in ("ra", "se", "vo", "pi") for c in ("n", "l", "", "s")]
 
@@ -85,6 +86,19 @@ def test_shingles_are_ordered_by_their_count_in_all_documents(make_docs):
     assert not any(int(shared.view(np.int64)[0]) in r["prefix"] for r in prefixes)
 
 
+def test_words_of_a_whole_block_are_hashed_in_little_memory():
+    text = prose(3, 1000) + " "
+    block = next(text_blocks(pa.array([text * (BLOCK_BYTES // len(text))])))
+    words = words_of(block)
+    expected = RangeHashes(block.data).of(words.starts, words.ends)
+    assert (word_hashes(block.data, words) == expected).all()
+    tracemalloc.start()
+    similarity.shingle_sets(block)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 16 * BLOCK_BYTES
+
+
 def test_only_documents_of_close_sizes_are_compared(spark):
     rows = [(2, 3, 70, (1, 8)), (3, 7, 70, (1, 8)), (3, 7, 71, (1, 8)), (3, 7, 72, (2, 3))]
     postings = spark.createDataFrame(rows, "doc_id long, n_shingles long, shingle long, leader struct<doc_id:long,n_shingles:long>")
